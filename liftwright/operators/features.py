@@ -245,14 +245,16 @@ ENRICHMENT_COLUMNS = [
 KIND_RECEIPT, KIND_PRODUCT, KIND_STORE, KIND_DAY, KIND_CATEGORY = range(5)
 
 
-def client_rollup(enriched: DataFrame, windows: Sequence[int] = DEFAULT_WINDOWS,
-                  client_col: str = "client_id", ts_col: str = "transaction_datetime",
-                  with_categories: bool = True) -> DataFrame:
-    """Per-client base aggregates of enriched history lines, in two levels.
-
-    Output: ``client_id``, the seven totals, the four distinct counts, the
-    first and last line time, the most frequent category's line count, flag
-    sums and the per-window spend, receipt and product counts.
+def item_level(enriched: DataFrame, windows: Sequence[int] = DEFAULT_WINDOWS,
+               client_col: str = "client_id", ts_col: str = "transaction_datetime",
+               with_categories: bool = True) -> DataFrame:
+    """First aggregation level: one row per ``(client, kind, item)``.
+
+    Each line becomes one row per countable item (receipt, product, store,
+    day and, optionally, category) through ``inline``; the group keeps the
+    item's smallest age in days and its line count. Receipt rows also carry
+    the line sums, flag counts, first and last times and windowed spend, so
+    the second level needs no other input.
     """
     windows = list(windows)
     items = [
@@ -278,22 +280,21 @@ def client_rollup(enriched: DataFrame, windows: Sequence[int] = DEFAULT_WINDOWS,
     def on_receipt(c: Column) -> Column:
         return F.when(receipt, c)
 
-    level1 = exploded.groupBy("client_id", "kind", "item").agg(
+    return exploded.groupBy("client_id", "kind", "item").agg(
         F.min("d").alias("d"),
         F.count(F.lit(1)).alias("n"),
-        F.sum(on_receipt(F.col("spent"))).alias("spent"),
-        F.sum(on_receipt(F.col("qty"))).alias("qty"),
-        F.sum(on_receipt(F.col("pts_in"))).alias("pts_in"),
-        F.sum(on_receipt(F.col("pts_out"))).alias("pts_out"),
-        F.sum(on_receipt(F.col("iss"))).alias("iss"),
-        F.sum(on_receipt(F.col("red"))).alias("red"),
-        F.sum(on_receipt(F.col("own"))).alias("own"),
-        F.sum(on_receipt(F.col("alc"))).alias("alc"),
+        *[F.sum(on_receipt(F.col(c))).alias(c) for c in ("spent", "qty", "pts_in", "pts_out", "iss", "red",
+                                                         "own", "alc")],
         F.min(on_receipt(F.col("ts"))).alias("first_ts"),
         F.max(on_receipt(F.col("ts"))).alias("last_ts"),
         *[F.sum(on_receipt(F.when(F.col("d") <= w, F.col("spent")))).alias(f"spent_{w}") for w in windows],
     )
 
+
+def client_level(items: DataFrame, windows: Sequence[int] = DEFAULT_WINDOWS) -> DataFrame:
+    """Second aggregation level: the per-client base aggregates from :func:`item_level` rows."""
+    receipt = F.col("kind") == KIND_RECEIPT
+
     def counted(kind: int, extra: Column | None = None) -> Column:
         cond = (F.col("kind") == kind) & F.col("item").isNotNull()
         if extra is not None:
@@ -319,7 +320,8 @@ def client_rollup(enriched: DataFrame, windows: Sequence[int] = DEFAULT_WINDOWS,
         F.max("last_ts").alias("last_ts"),
         F.coalesce(F.sum("own"), F.lit(0)).alias("own_lines"),
         F.coalesce(F.sum("alc"), F.lit(0)).alias("alcohol_lines"),
-        F.max(F.when((F.col("kind") == KIND_CATEGORY) & F.col("item").isNotNull(), F.col("n"))).alias("top_category_lines"),
+        F.max(F.when((F.col("kind") == KIND_CATEGORY) & F.col("item").isNotNull(), F.col("n")))
+        .alias("top_category_lines"),
     ]
     for w in windows:
         aggs += [
@@ -327,7 +329,19 @@ def client_rollup(enriched: DataFrame, windows: Sequence[int] = DEFAULT_WINDOWS,
             counted(KIND_RECEIPT, F.col("d") <= w).alias(f"trx_last_{w}d"),
             counted(KIND_PRODUCT, F.col("d") <= w).alias(f"unique_products_last_{w}d"),
         ]
-    return level1.groupBy("client_id").agg(*aggs)
+    return items.groupBy("client_id").agg(*aggs)
+
+
+def client_rollup(enriched: DataFrame, windows: Sequence[int] = DEFAULT_WINDOWS,
+                  client_col: str = "client_id", ts_col: str = "transaction_datetime",
+                  with_categories: bool = True) -> DataFrame:
+    """Per-client base aggregates of enriched history lines, in two aggregation levels.
+
+    Output: ``client_id``, the seven totals, the four distinct counts, the
+    first and last line time, the most frequent category's line count, flag
+    sums and the per-window spend, receipt and product counts.
+    """
+    return client_level(item_level(enriched, windows, client_col, ts_col, with_categories), windows)
 
 
 def profile_columns(base: DataFrame, T: dt.datetime | Column, windows: Sequence[int] = DEFAULT_WINDOWS) -> DataFrame:
@@ -387,7 +401,14 @@ def purchase_features(purchases: DataFrame, products: DataFrame, T: dt.datetime,
     windows = list(windows)
     hist = history_lines(purchases, T)
     enriched = purchase_enrichment(hist, products, T, broadcast_rows=broadcast_rows)
-    profile = profile_columns(client_rollup(enriched, windows), T, windows).checkpoint(eager=True)
+    return finish_profile(client_rollup(enriched, windows), T, windows, require_history, in_memory_limit)
+
+
+def finish_profile(base: DataFrame, T: dt.datetime, windows: Sequence[int] = DEFAULT_WINDOWS,
+                   require_history: bool = True,
+                   in_memory_limit: int = EXACT_PERCENTILE_IN_MEMORY_LIMIT) -> DataFrame:
+    """Derived features and segment flags from per-client base aggregates."""
+    profile = profile_columns(base, T, windows).checkpoint(eager=True)
     if require_history and profile.isEmpty():
         raise ValueError(f"no purchase line with a card precedes the campaign date {T}; "
                          "check the date or the purchase log")

@@ -152,3 +152,55 @@ def exact_quantiles(
             res.append(_interpolate(values[(c, lo + 1)], values[(c, hi + 1)], h - lo))
         out[c] = res
     return out
+
+
+def grouped_quantiles(
+    df: DataFrame,
+    group: Sequence[str],
+    value_col: str,
+    probabilities: Sequence[float],
+    tie_break: Sequence[str] = (),
+    in_memory_limit: int = EXACT_PERCENTILE_IN_MEMORY_LIMIT,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+    names: Sequence[str] | None = None,
+) -> DataFrame:
+    """Exact linearly interpolated quantiles of ``value_col`` per group, as a DataFrame.
+
+    One row per group with a non-null value, one column per probability
+    (named by ``names``). Nulls and NaN are skipped. When the largest group has
+    at most ``in_memory_limit`` values Spark's ``percentile`` runs per group;
+    otherwise every group is ranked with :func:`running_totals` and the two
+    order statistics around each position are joined back. Nothing is
+    collected to the driver.
+    """
+    group = list(group)
+    probabilities = [float(p) for p in probabilities]
+    names = list(names or [f"q{i}" for i in range(len(probabilities))])
+    v = F.col(value_col).cast("double")
+    clean = df.select(*group, *tie_break, F.when(~F.isnan(v), v).alias("_value")).where(F.col("_value").isNotNull())
+    sizes = clean.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+    largest = sizes.agg(F.max("_n")).first()[0] or 0
+    if largest <= in_memory_limit:
+        q = F.percentile("_value", probabilities)
+        out = clean.groupBy(*group).agg(q.alias("_q"))
+        return out.select(*group, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+    if not tie_break:
+        raise ValueError("distributed quantiles need a unique tie-break column")
+    ranked = running_totals(clean, [F.col("_value").asc(), *[F.col(t).asc() for t in tie_break]],
+                            group=group, rows_per_bucket=rows_per_bucket)
+    targets = sizes.select(*group, "_n", F.posexplode(F.array(*[F.lit(p) for p in probabilities])).alias("_i", "_p"))
+    h = F.col("_p") * (F.col("_n") - 1)
+    targets = targets.select(*group, "_i", (h - F.floor(h)).alias("_frac"),
+                             (F.floor(h) + 1).cast("bigint").alias("_lo"), (F.ceil(h) + 1).cast("bigint").alias("_hi"))
+    ends = targets.select(*group, "_i", "_frac", F.explode(F.array(
+        F.struct(F.lit(0).alias("_end"), F.col("_lo").alias(POSITION)),
+        F.struct(F.lit(1).alias("_end"), F.col("_hi").alias(POSITION)))).alias("_e")).select(
+        *group, "_i", "_frac", "_e._end", f"_e.{POSITION}")
+    picked = ranked.join(ends, on=[*group, POSITION], how="inner")
+    per_prob = picked.groupBy(*group, "_i").agg(
+        F.first("_frac").alias("_frac"),
+        F.max(F.when(F.col("_end") == 0, F.col("_value"))).alias("_a"),
+        F.max(F.when(F.col("_end") == 1, F.col("_value"))).alias("_b"))
+    per_prob = per_prob.select(*group, "_i", (F.col("_a") + (F.col("_b") - F.col("_a")) * F.col("_frac")).alias("_q"))
+    return per_prob.groupBy(*group).agg(*[F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(n)
+                                          for i, n in enumerate(names)])

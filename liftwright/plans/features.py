@@ -201,11 +201,16 @@ def read_feature_store(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet(spark, path, FEATURE_STORE_COLUMNS)
 
 
-def feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the store, write it partitioned by split to a new run folder and return the written copy."""
+def write_new_feature_store(spark: SparkSession, data_dir: str) -> str:
+    """Build the store and write it, partitioned by split, to a new run folder; return the folder."""
     path = new_run_dir(spark, "feature-store")
     write_feature_store(build_feature_store(spark, data_dir), path)
-    return read_feature_store(spark, path)
+    return path
+
+
+def feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the 52-column store, write it partitioned by split and return the written copy."""
+    return read_feature_store(spark, write_new_feature_store(spark, data_dir))
 
 
 def parquet_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

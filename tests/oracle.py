@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -44,7 +45,7 @@ def _close(a, b, rel: float, abs_tol: float) -> bool:
         return a is None and b is None
     if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
         return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_tol)
-    if hasattr(a, "date") and hasattr(b, "date"):
+    if isinstance(a, (dt.date, dt.datetime)) and isinstance(b, (dt.date, dt.datetime)):
         return pd.Timestamp(a) == pd.Timestamp(b)
     return a == b
 
