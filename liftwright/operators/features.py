@@ -245,16 +245,53 @@ ENRICHMENT_COLUMNS = [
 KIND_RECEIPT, KIND_PRODUCT, KIND_STORE, KIND_DAY, KIND_CATEGORY = range(5)
 
 
+def _line_values(enriched: DataFrame, client_col: str, ts_col: str) -> list[Column]:
+    return [
+        F.col(client_col).alias("client_id"), F.col("days_before_campaign").alias("d"), F.col(ts_col).alias("ts"),
+        as_exact("purchase_sum").alias("spent"), as_exact("product_quantity").alias("qty"),
+        as_exact("points_received").alias("pts_in"), as_exact("points_spent").alias("pts_out"),
+        as_exact("trn_sum_from_iss").alias("iss"), as_exact("trn_sum_from_red").alias("red"),
+        F.coalesce("is_own_trademark", F.lit(0)).cast("long").alias("own"),
+        F.coalesce("is_alcohol", F.lit(0)).cast("long").alias("alc"),
+    ]
+
+
+_SUMMED = ("spent", "qty", "pts_in", "pts_out", "iss", "red", "own", "alc")
+
+
+def _line_aggregates(windows: Sequence[int], only=None) -> list[Column]:
+    def pick(c: Column) -> Column:
+        return c if only is None else F.when(only, c)
+    return [
+        *[F.sum(pick(F.col(c))).alias(c) for c in _SUMMED],
+        F.min(pick(F.col("ts"))).alias("first_ts"),
+        F.max(pick(F.col("ts"))).alias("last_ts"),
+        *[F.sum(pick(F.when(F.col("d") <= w, F.col("spent")))).alias(f"spent_{w}") for w in windows],
+    ]
+
+
+def line_totals(enriched: DataFrame, windows: Sequence[int] = DEFAULT_WINDOWS, client_col: str = "client_id",
+                ts_col: str = "transaction_datetime") -> DataFrame:
+    """Per-client sums over lines: lines, money, points, flags, first and last time, windowed spend.
+
+    One aggregation with map-side partial sums, so a client holding a large
+    share of the lines still sends one row per map task.
+    """
+    windows = list(windows)
+    lines = enriched.select(*_line_values(enriched, client_col, ts_col))
+    return lines.groupBy("client_id").agg(F.count(F.lit(1)).alias("rows_cnt"), *_line_aggregates(windows))
+
+
 def item_level(enriched: DataFrame, windows: Sequence[int] = DEFAULT_WINDOWS,
                client_col: str = "client_id", ts_col: str = "transaction_datetime",
-               with_categories: bool = True) -> DataFrame:
+               with_categories: bool = True, carry_totals: bool = False) -> DataFrame:
     """First aggregation level: one row per ``(client, kind, item)``.
 
     Each line becomes one row per countable item (receipt, product, store,
     day and, optionally, category) through ``inline``; the group keeps the
-    item's smallest age in days and its line count. Receipt rows also carry
-    the line sums, flag counts, first and last times and windowed spend, so
-    the second level needs no other input.
+    item's smallest age in days and its line count. With ``carry_totals`` the
+    receipt rows also carry the per-line sums of :func:`line_totals`, so a
+    single aggregation state holds everything (used by the streaming job).
     """
     windows = list(windows)
     items = [
@@ -265,83 +302,79 @@ def item_level(enriched: DataFrame, windows: Sequence[int] = DEFAULT_WINDOWS,
     ]
     if with_categories:
         items.append(F.struct(F.lit(KIND_CATEGORY).alias("kind"), F.col("level_1").alias("item")))
-    days = F.col("days_before_campaign")
-    exploded = enriched.select(
-        F.col(client_col).alias("client_id"), days.alias("d"), F.col(ts_col).alias("ts"),
-        as_exact("purchase_sum").alias("spent"), as_exact("product_quantity").alias("qty"),
-        as_exact("points_received").alias("pts_in"), as_exact("points_spent").alias("pts_out"),
-        as_exact("trn_sum_from_iss").alias("iss"), as_exact("trn_sum_from_red").alias("red"),
-        F.coalesce("is_own_trademark", F.lit(0)).cast("long").alias("own"),
-        F.coalesce("is_alcohol", F.lit(0)).cast("long").alias("alc"),
-        F.inline(F.array(*items)),
-    )
-    receipt = F.col("kind") == KIND_RECEIPT
-
-    def on_receipt(c: Column) -> Column:
-        return F.when(receipt, c)
-
-    return exploded.groupBy("client_id", "kind", "item").agg(
-        F.min("d").alias("d"),
-        F.count(F.lit(1)).alias("n"),
-        *[F.sum(on_receipt(F.col(c))).alias(c) for c in ("spent", "qty", "pts_in", "pts_out", "iss", "red",
-                                                         "own", "alc")],
-        F.min(on_receipt(F.col("ts"))).alias("first_ts"),
-        F.max(on_receipt(F.col("ts"))).alias("last_ts"),
-        *[F.sum(on_receipt(F.when(F.col("d") <= w, F.col("spent")))).alias(f"spent_{w}") for w in windows],
-    )
+    values = _line_values(enriched, client_col, ts_col) if carry_totals else [
+        F.col(client_col).alias("client_id"), F.col("days_before_campaign").alias("d")]
+    exploded = enriched.select(*values, F.inline(F.array(*items)))
+    aggs = [F.min("d").alias("d"), F.count(F.lit(1)).alias("n")]
+    if carry_totals:
+        aggs += _line_aggregates(windows, only=F.col("kind") == KIND_RECEIPT)
+    return exploded.groupBy("client_id", "kind", "item").agg(*aggs)
 
 
-def client_level(items: DataFrame, windows: Sequence[int] = DEFAULT_WINDOWS) -> DataFrame:
-    """Second aggregation level: the per-client base aggregates from :func:`item_level` rows."""
-    receipt = F.col("kind") == KIND_RECEIPT
-
+def item_counts(items: DataFrame, windows: Sequence[int] = DEFAULT_WINDOWS) -> DataFrame:
+    """Second aggregation level of the item rows: exact distinct counts and the top category's lines."""
     def counted(kind: int, extra: Column | None = None) -> Column:
         cond = (F.col("kind") == kind) & F.col("item").isNotNull()
         if extra is not None:
             cond = cond & extra
         return F.count_if(cond)
 
-    def money(c: str) -> Column:
-        return F.coalesce(F.sum(c), F.lit(0)).cast("double")
-
     aggs = [
-        F.sum(F.when(receipt, F.col("n"))).cast("bigint").alias("rows_cnt"),
-        money("spent").alias("total_spent"),
-        money("qty").alias("total_quantity"),
-        money("pts_in").alias("total_points_received"),
-        money("pts_out").alias("total_points_spent"),
-        money("iss").alias("total_trn_sum_from_iss"),
-        money("red").alias("total_trn_sum_from_red"),
         counted(KIND_RECEIPT).alias("transaction_cnt"),
         counted(KIND_PRODUCT).alias("unique_product_cnt"),
         counted(KIND_STORE).alias("unique_store_cnt"),
         counted(KIND_DAY).alias("active_days"),
-        F.min("first_ts").alias("first_ts"),
-        F.max("last_ts").alias("last_ts"),
-        F.coalesce(F.sum("own"), F.lit(0)).alias("own_lines"),
-        F.coalesce(F.sum("alc"), F.lit(0)).alias("alcohol_lines"),
         F.max(F.when((F.col("kind") == KIND_CATEGORY) & F.col("item").isNotNull(), F.col("n")))
         .alias("top_category_lines"),
     ]
     for w in windows:
-        aggs += [
-            money(f"spent_{w}").alias(f"spent_last_{w}d"),
-            counted(KIND_RECEIPT, F.col("d") <= w).alias(f"trx_last_{w}d"),
-            counted(KIND_PRODUCT, F.col("d") <= w).alias(f"unique_products_last_{w}d"),
-        ]
+        aggs += [counted(KIND_RECEIPT, F.col("d") <= w).alias(f"trx_last_{w}d"),
+                 counted(KIND_PRODUCT, F.col("d") <= w).alias(f"unique_products_last_{w}d")]
     return items.groupBy("client_id").agg(*aggs)
 
 
+def _totals_columns(windows: Sequence[int]) -> list[Column]:
+    def money(c: str) -> Column:
+        return F.coalesce(F.col(c), F.lit(0)).cast("double")
+    return [
+        F.col("rows_cnt").cast("bigint").alias("rows_cnt"),
+        money("spent").alias("total_spent"), money("qty").alias("total_quantity"),
+        money("pts_in").alias("total_points_received"), money("pts_out").alias("total_points_spent"),
+        money("iss").alias("total_trn_sum_from_iss"), money("red").alias("total_trn_sum_from_red"),
+        F.col("first_ts"), F.col("last_ts"),
+        F.coalesce("own", F.lit(0)).alias("own_lines"), F.coalesce("alc", F.lit(0)).alias("alcohol_lines"),
+        *[money(f"spent_{w}").alias(f"spent_last_{w}d") for w in windows],
+    ]
+
+
+def client_level(items: DataFrame, windows: Sequence[int] = DEFAULT_WINDOWS) -> DataFrame:
+    """Per-client base aggregates from item rows that carry the line sums (``carry_totals``)."""
+    windows = list(windows)
+    receipt = F.col("kind") == KIND_RECEIPT
+    sums = items.groupBy("client_id").agg(
+        F.sum(F.when(receipt, F.col("n"))).alias("rows_cnt"),
+        *[F.sum(c).alias(c) for c in _SUMMED], F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"), *[F.sum(f"spent_{w}").alias(f"spent_{w}") for w in windows])
+    totals = sums.select("client_id", *_totals_columns(windows))
+    return totals.join(item_counts(items, windows), on="client_id", how="inner")
+
+
 def client_rollup(enriched: DataFrame, windows: Sequence[int] = DEFAULT_WINDOWS,
                   client_col: str = "client_id", ts_col: str = "transaction_datetime",
                   with_categories: bool = True) -> DataFrame:
-    """Per-client base aggregates of enriched history lines, in two aggregation levels.
-
-    Output: ``client_id``, the seven totals, the four distinct counts, the
-    first and last line time, the most frequent category's line count, flag
-    sums and the per-window spend, receipt and product counts.
+    """Per-client base aggregates of enriched history lines.
+
+    Line sums come from one per-client aggregation and exact distinct counts
+    from the two item levels; both outputs are hash-partitioned by client, so
+    joining them needs no further exchange. Output: ``client_id``, the seven
+    totals, the four distinct counts, the first and last line time, the most
+    frequent category's line count, flag sums and the per-window spend,
+    receipt and product counts.
     """
-    return client_level(item_level(enriched, windows, client_col, ts_col, with_categories), windows)
+    windows = list(windows)
+    totals = line_totals(enriched, windows, client_col, ts_col).select("client_id", *_totals_columns(windows))
+    counts = item_counts(item_level(enriched, windows, client_col, ts_col, with_categories), windows)
+    return totals.join(counts, on="client_id", how="inner")
 
 
 def profile_columns(base: DataFrame, T: dt.datetime | Column, windows: Sequence[int] = DEFAULT_WINDOWS) -> DataFrame:

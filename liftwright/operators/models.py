@@ -78,9 +78,22 @@ def mode_value(df: DataFrame, column: str) -> str | None:
     return None if top is None else top[column]
 
 
-def fill_stage(values: dict[str, object], suffix: str) -> SQLTransformer:
-    """A saveable stage adding ``<col><suffix> = coalesce(col, value)`` for each column."""
-    parts = [f"coalesce({_quoted(c)}, {_sql_literal(v)}) AS {_quoted(c + suffix)}" for c, v in values.items()]
+# Text categories are indexed with this prefix: MLlib names indicator slots after the
+# values and rejects an empty name, and a common prefix keeps the byte order.
+CATEGORY_PREFIX = "="
+
+
+def fill_stage(values: dict[str, object], suffix: str, text: Sequence[str] = ()) -> SQLTransformer:
+    """A saveable stage adding ``<col><suffix> = coalesce(col, value)`` for each column.
+
+    Text columns listed in ``text`` are also given :data:`CATEGORY_PREFIX`.
+    """
+    parts = []
+    for c, v in values.items():
+        filled = f"coalesce({_quoted(c)}, {_sql_literal(v)})"
+        if c in text:
+            filled = f"concat({_sql_literal(CATEGORY_PREFIX)}, {filled})"
+        parts.append(f"{filled} AS {_quoted(c + suffix)}")
     return SQLTransformer(statement="SELECT *, " + ", ".join(parts) + " FROM __THIS__")
 
 
@@ -199,8 +212,9 @@ class ArmModel:
         return PipelineModel(self.model.stages[:-1])
 
     def labels(self) -> dict[str, list[str]]:
+        """The categories of each text column, in indicator order."""
         idx = [s for s in self.model.stages if s.__class__.__name__ == "StringIndexerModel"]
-        return {c: list(m.labels) for c, m in zip(self.text, idx)}
+        return {c: [v[len(CATEGORY_PREFIX):] for v in m.labels] for c, m in zip(self.text, idx)}
 
     def terms(self) -> list[str]:
         names = list(self.numeric)
@@ -219,7 +233,7 @@ def preprocessing_pipeline(arm: int, numeric: Sequence[str], text: Sequence[str]
                            modes: dict) -> Pipeline:
     """The unfitted preprocessing of one arm: fills, indicators and the assembler."""
     sfx = f"__arm{arm}"
-    stages = [fill_stage({**medians, **modes}, sfx)]
+    stages = [fill_stage({**medians, **modes}, sfx, text)]
     encoded = []
     for c in text:
         stages.append(StringIndexer(inputCol=c + sfx, outputCol=f"{c}{sfx}_index", stringOrderType="alphabetAsc",
@@ -246,8 +260,8 @@ def scoring_stage(arm: int, numeric: Sequence[str], labels: dict[str, list[str]]
         i += 1
     for c, labs in labels.items():
         for v in labs:
-            terms.append(f"{_sql_literal(coefs[i])} * CASE WHEN {_quoted(c + sfx)} = {_sql_literal(v)} "
-                         f"THEN 1.0 ELSE 0.0 END")
+            terms.append(f"{_sql_literal(coefs[i])} * CASE WHEN {_quoted(c + sfx)} = "
+                         f"{_sql_literal(CATEGORY_PREFIX + v)} THEN 1.0 ELSE 0.0 END")
             i += 1
     z = " + ".join(terms)
     return SQLTransformer(statement=f"SELECT *, 1.0 / (1.0 + exp(-({z}))) AS {_quoted(f'p_arm{arm}')} "
@@ -276,7 +290,7 @@ def fit_arm(train: DataFrame, arm: int, numeric: Sequence[str], text: Sequence[s
               .checkpoint(eager=True))
     intercept, coefs, _ = fit_logistic(design, "x", "y", max_iter, tol)
     indexers = [s for s in prep.stages if s.__class__.__name__ == "StringIndexerModel"]
-    labels = {c: list(m.labels) for c, m in zip(text, indexers)}
+    labels = {c: [v[len(CATEGORY_PREFIX):] for v in m.labels] for c, m in zip(text, indexers)}
     stage = scoring_stage(arm, numeric, labels, intercept, coefs)
     return ArmModel(arm, PipelineModel(list(prep.stages) + [stage]), list(numeric), list(text),
                     intercept, [float(c) for c in coefs])
@@ -339,12 +353,13 @@ def category_indicators(fit_df: DataFrame, apply_df: DataFrame, column: str, id_
 
     An unseen value gives 0 for every category.
     """
+    prefixed = F.concat(F.lit(CATEGORY_PREFIX), F.col(column)).alias("_category")
     pipe = Pipeline(stages=[
-        StringIndexer(inputCol=column, outputCol="_index", stringOrderType="alphabetAsc", handleInvalid="keep"),
+        StringIndexer(inputCol="_category", outputCol="_index", stringOrderType="alphabetAsc", handleInvalid="keep"),
         OneHotEncoder(inputCol="_index", outputCol="_onehot", dropLast=True)])
-    model = pipe.fit(fit_df.where(F.col(column).isNotNull()))
-    labels = list(model.stages[0].labels)
-    enc = model.transform(apply_df)
+    model = pipe.fit(fit_df.where(F.col(column).isNotNull()).select(prefixed))
+    labels = [v[len(CATEGORY_PREFIX):] for v in model.stages[0].labels]
+    enc = model.transform(apply_df.select("*", prefixed))
     arr = vector_to_array("_onehot")
     return enc.select(id_col, F.posexplode(arr).alias("_pos", "value")).select(
         id_col, F.element_at(F.array(*[F.lit(v) for v in labels]), F.col("_pos") + 1).alias("category"),

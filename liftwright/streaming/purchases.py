@@ -68,7 +68,7 @@ def item_state(lines: DataFrame, products: DataFrame, T: dt.datetime, windows: S
     """Streaming first aggregation level of :func:`liftwright.operators.features.client_rollup`."""
     hist = fe.history_lines(lines, T)
     enriched = fe.purchase_enrichment(hist, products, T)
-    return fe.item_level(enriched, windows, with_categories=with_categories)
+    return fe.item_level(enriched, windows, with_categories=with_categories, carry_totals=True)
 
 
 def run_snapshots(state: DataFrame, finish: Callable[[DataFrame], DataFrame], output_dir: str,
