@@ -259,14 +259,12 @@ def _line_values(enriched: DataFrame, client_col: str, ts_col: str) -> list[Colu
 _SUMMED = ("spent", "qty", "pts_in", "pts_out", "iss", "red", "own", "alc")
 
 
-def _line_aggregates(windows: Sequence[int], only=None) -> list[Column]:
-    def pick(c: Column) -> Column:
-        return c if only is None else F.when(only, c)
+def _line_aggregates(windows: Sequence[int]) -> list[Column]:
     return [
-        *[F.sum(pick(F.col(c))).alias(c) for c in _SUMMED],
-        F.min(pick(F.col("ts"))).alias("first_ts"),
-        F.max(pick(F.col("ts"))).alias("last_ts"),
-        *[F.sum(pick(F.when(F.col("d") <= w, F.col("spent")))).alias(f"spent_{w}") for w in windows],
+        *[F.sum(c).alias(c) for c in _SUMMED],
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        *[F.sum(F.when(F.col("d") <= w, F.col("spent"))).alias(f"spent_{w}") for w in windows],
     ]
 
 
@@ -284,14 +282,13 @@ def line_totals(enriched: DataFrame, windows: Sequence[int] = DEFAULT_WINDOWS, c
 
 def item_level(enriched: DataFrame, windows: Sequence[int] = DEFAULT_WINDOWS,
                client_col: str = "client_id", ts_col: str = "transaction_datetime",
-               with_categories: bool = True, carry_totals: bool = False) -> DataFrame:
+               with_categories: bool = True) -> DataFrame:
     """First aggregation level: one row per ``(client, kind, item)``.
 
     Each line becomes one row per countable item (receipt, product, store,
     day and, optionally, category) through ``inline``; the group keeps the
-    item's smallest age in days and its line count. With ``carry_totals`` the
-    receipt rows also carry the per-line sums of :func:`line_totals`, so a
-    single aggregation state holds everything (used by the streaming job).
+    item's smallest age in days and its line count. Line sums are left to
+    :func:`line_totals`, so the groups here carry two small buffers only.
     """
     windows = list(windows)
     items = [
@@ -302,13 +299,9 @@ def item_level(enriched: DataFrame, windows: Sequence[int] = DEFAULT_WINDOWS,
     ]
     if with_categories:
         items.append(F.struct(F.lit(KIND_CATEGORY).alias("kind"), F.col("level_1").alias("item")))
-    values = _line_values(enriched, client_col, ts_col) if carry_totals else [
-        F.col(client_col).alias("client_id"), F.col("days_before_campaign").alias("d")]
-    exploded = enriched.select(*values, F.inline(F.array(*items)))
-    aggs = [F.min("d").alias("d"), F.count(F.lit(1)).alias("n")]
-    if carry_totals:
-        aggs += _line_aggregates(windows, only=F.col("kind") == KIND_RECEIPT)
-    return exploded.groupBy("client_id", "kind", "item").agg(*aggs)
+    exploded = enriched.select(F.col(client_col).alias("client_id"), F.col("days_before_campaign").alias("d"),
+                               F.inline(F.array(*items)))
+    return exploded.groupBy("client_id", "kind", "item").agg(F.min("d").alias("d"), F.count(F.lit(1)).alias("n"))
 
 
 def item_counts(items: DataFrame, windows: Sequence[int] = DEFAULT_WINDOWS) -> DataFrame:
@@ -333,7 +326,7 @@ def item_counts(items: DataFrame, windows: Sequence[int] = DEFAULT_WINDOWS) -> D
     return items.groupBy("client_id").agg(*aggs)
 
 
-def _totals_columns(windows: Sequence[int]) -> list[Column]:
+def totals_columns(windows: Sequence[int]) -> list[Column]:
     def money(c: str) -> Column:
         return F.coalesce(F.col(c), F.lit(0)).cast("double")
     return [
@@ -347,18 +340,6 @@ def _totals_columns(windows: Sequence[int]) -> list[Column]:
     ]
 
 
-def client_level(items: DataFrame, windows: Sequence[int] = DEFAULT_WINDOWS) -> DataFrame:
-    """Per-client base aggregates from item rows that carry the line sums (``carry_totals``)."""
-    windows = list(windows)
-    receipt = F.col("kind") == KIND_RECEIPT
-    sums = items.groupBy("client_id").agg(
-        F.sum(F.when(receipt, F.col("n"))).alias("rows_cnt"),
-        *[F.sum(c).alias(c) for c in _SUMMED], F.min("first_ts").alias("first_ts"),
-        F.max("last_ts").alias("last_ts"), *[F.sum(f"spent_{w}").alias(f"spent_{w}") for w in windows])
-    totals = sums.select("client_id", *_totals_columns(windows))
-    return totals.join(item_counts(items, windows), on="client_id", how="inner")
-
-
 def client_rollup(enriched: DataFrame, windows: Sequence[int] = DEFAULT_WINDOWS,
                   client_col: str = "client_id", ts_col: str = "transaction_datetime",
                   with_categories: bool = True) -> DataFrame:
@@ -372,7 +353,7 @@ def client_rollup(enriched: DataFrame, windows: Sequence[int] = DEFAULT_WINDOWS,
     receipt and product counts.
     """
     windows = list(windows)
-    totals = line_totals(enriched, windows, client_col, ts_col).select("client_id", *_totals_columns(windows))
+    totals = line_totals(enriched, windows, client_col, ts_col).select("client_id", *totals_columns(windows))
     counts = item_counts(item_level(enriched, windows, client_col, ts_col, with_categories), windows)
     return totals.join(counts, on="client_id", how="inner")
 

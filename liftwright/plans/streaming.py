@@ -30,28 +30,33 @@ def stream_purchase_totals(spark: SparkSession, lines_folder: str, members: Data
 
 def stream_recent_windows(spark: SparkSession, lines_folder: str, members: DataFrame, products: DataFrame,
                           output_dir: str, checkpoint_dir: str, windows=fe.DEFAULT_WINDOWS, file_glob=None,
-                          max_files_per_trigger=None, available_now: bool = True):
-    """Start the windowed spend / receipt / product stream; returns the running query."""
+                          max_files_per_trigger=None, available_now: bool = True) -> sp.QueryPair:
+    """Start the streams behind the windowed spend, receipt and product counts."""
     T = fe.campaign_instant(members)
     lines = sp.purchase_line_stream(spark, lines_folder, file_glob, max_files_per_trigger)
-    state = sp.item_state(lines, products, T, windows, with_categories=False)
+    return sp.run_profile_parts(lines, products, T, windows, output_dir, checkpoint_dir, with_categories=False,
+                                available_now=available_now)
 
-    def finish(batch: DataFrame) -> DataFrame:
-        return fe.client_level(batch, windows).select("client_id", *fe.window_columns(windows))
-    return sp.run_snapshots(state, finish, output_dir, checkpoint_dir, available_now)
+
+def recent_windows_snapshot(spark: SparkSession, output_dir: str, windows=fe.DEFAULT_WINDOWS) -> DataFrame:
+    return sp.latest_profile_base(spark, output_dir).select("client_id", *fe.window_columns(windows))
 
 
 def stream_purchase_features(spark: SparkSession, lines_folder: str, members: DataFrame, products: DataFrame,
                              output_dir: str, checkpoint_dir: str, windows=fe.DEFAULT_WINDOWS, file_glob=None,
-                             max_files_per_trigger=None, available_now: bool = True):
-    """Start the full purchase-profile stream; each snapshot has segment flags over all clients so far."""
+                             max_files_per_trigger=None, available_now: bool = True) -> sp.QueryPair:
+    """Start the streams behind the full purchase profile."""
     T = fe.campaign_instant(members)
     lines = sp.purchase_line_stream(spark, lines_folder, file_glob, max_files_per_trigger)
-    state = sp.item_state(lines, products, T, windows)
+    return sp.run_profile_parts(lines, products, T, windows, output_dir, checkpoint_dir,
+                                available_now=available_now)
+
 
-    def finish(batch: DataFrame) -> DataFrame:
-        return fe.finish_profile(fe.client_level(batch, windows), T, windows, require_history=False)
-    return sp.run_snapshots(state, finish, output_dir, checkpoint_dir, available_now)
+def purchase_features_snapshot(spark: SparkSession, output_dir: str, members: DataFrame,
+                               windows=fe.DEFAULT_WINDOWS) -> DataFrame:
+    """The full profile from the newest snapshots; segment flags over all clients seen so far."""
+    T = fe.campaign_instant(members)
+    return fe.finish_profile(sp.latest_profile_base(spark, output_dir), T, windows, require_history=False)
 
 
 def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -71,12 +76,12 @@ def recent_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     stream_recent_windows(spark, data_dir, read_table(spark, data_dir, "members"),
                           read_table(spark, data_dir, "product_catalog"), out, ckpt,
                           file_glob=PURCHASE_FILES).awaitTermination()
-    return sp.latest_snapshot(spark, out)
+    return recent_windows_snapshot(spark, out)
 
 
 def purchase_features_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = _folders(spark, "features-stream")
-    stream_purchase_features(spark, data_dir, read_table(spark, data_dir, "members"),
-                             read_table(spark, data_dir, "product_catalog"), out, ckpt,
+    members = read_table(spark, data_dir, "members")
+    stream_purchase_features(spark, data_dir, members, read_table(spark, data_dir, "product_catalog"), out, ckpt,
                              file_glob=PURCHASE_FILES).awaitTermination()
-    return sp.latest_snapshot(spark, out).select(*fe.purchase_feature_columns())
+    return purchase_features_snapshot(spark, out, members)

@@ -2,13 +2,14 @@
 
 The campaign instant ``T`` is fixed before the stream starts, so whether a
 line counts, and in which look-back windows, is known when it arrives; no
-watermark is needed and no line ever expires. Spark's streaming state holds
-the first aggregation level, keyed by ``(client, kind, item)`` exactly as in
-the batch job, so distinct receipts and products stay exact across batches
-and the state is spread by item rather than by client (the house card does
-not pile onto one task). Each micro-batch emits the complete first level
-(``complete`` output mode); ``foreachBatch`` then runs the second level as a
-batch job and writes a new snapshot folder ``batch=<id>``.
+watermark is needed and no line ever expires. Two streaming aggregations run
+side by side over the same files, as in the batch job: per-client line sums,
+and the first item level keyed by ``(client, kind, item)``, so distinct
+receipts and products stay exact across batches and that state is spread by
+item rather than by client (the house card does not pile onto one task).
+Each micro-batch emits its complete state (``complete`` output mode);
+``foreachBatch`` finishes it as a batch job and writes a new snapshot folder
+``batch=<id>``. Readers join the newest snapshots of the two parts.
 
 The checkpoint folder records progress and state: a stopped stream restarts
 from it without losing or double-counting lines, and a replayed batch writes
@@ -63,12 +64,54 @@ def finish_totals(state: DataFrame) -> DataFrame:
     return state.select("client_id", "rows_cnt", *[F.col(c).cast("double").alias(c) for c in fe.TOTAL_COLUMNS[1:]])
 
 
+def _enriched(lines: DataFrame, products: DataFrame, T: dt.datetime) -> DataFrame:
+    return fe.purchase_enrichment(fe.history_lines(lines, T), products, T)
+
+
+def line_state(lines: DataFrame, products: DataFrame, T: dt.datetime, windows: Sequence[int]) -> DataFrame:
+    """Streaming per-client line sums of :func:`liftwright.operators.features.line_totals`."""
+    return fe.line_totals(_enriched(lines, products, T), windows)
+
+
 def item_state(lines: DataFrame, products: DataFrame, T: dt.datetime, windows: Sequence[int],
                with_categories: bool = True) -> DataFrame:
-    """Streaming first aggregation level of :func:`liftwright.operators.features.client_rollup`."""
-    hist = fe.history_lines(lines, T)
-    enriched = fe.purchase_enrichment(hist, products, T)
-    return fe.item_level(enriched, windows, with_categories=with_categories, carry_totals=True)
+    """Streaming first item level of :func:`liftwright.operators.features.item_level`."""
+    return fe.item_level(_enriched(lines, products, T), windows, with_categories=with_categories)
+
+
+class QueryPair:
+    """Two streaming queries started and stopped together."""
+
+    def __init__(self, *queries):
+        self.queries = queries
+
+    def awaitTermination(self) -> None:
+        for q in self.queries:
+            q.awaitTermination()
+
+    def stop(self) -> None:
+        for q in self.queries:
+            q.stop()
+
+
+def run_profile_parts(lines: DataFrame, products: DataFrame, T: dt.datetime, windows: Sequence[int],
+                      output_dir: str, checkpoint_dir: str, with_categories: bool = True,
+                      available_now: bool = True) -> QueryPair:
+    """Start the line-sum and item streams, each with its own snapshots and checkpoint."""
+    windows = list(windows)
+    sums = run_snapshots(line_state(lines, products, T, windows),
+                         lambda b: b.select("client_id", *fe.totals_columns(windows)),
+                         f"{output_dir}/lines", f"{checkpoint_dir}/lines", available_now)
+    counts = run_snapshots(item_state(lines, products, T, windows, with_categories),
+                           lambda b: fe.item_counts(b, windows),
+                           f"{output_dir}/items", f"{checkpoint_dir}/items", available_now)
+    return QueryPair(sums, counts)
+
+
+def latest_profile_base(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Per-client base aggregates from the newest snapshots of both parts."""
+    return latest_snapshot(spark, f"{output_dir}/lines").join(
+        latest_snapshot(spark, f"{output_dir}/items"), on="client_id", how="inner")
 
 
 def run_snapshots(state: DataFrame, finish: Callable[[DataFrame], DataFrame], output_dir: str,

@@ -55,7 +55,7 @@ def test_totals_and_features_survive_a_restart(spark, odd, arrivals, scratch):
     T = fe.campaign_instant(members)
     lines = read_table(spark, odd, "purchase_lines")
     batch = fe.purchase_features(lines, products, T)
-    got_f = sp.latest_snapshot(spark, out_f)
+    got_f = st.purchase_features_snapshot(spark, out_f, members)
     cols = fe.purchase_feature_columns()
     assert _rows(got_f, cols) == _rows(batch, cols)
     got_t = sp.latest_snapshot(spark, out_t)
@@ -74,6 +74,6 @@ def test_windows_stream_counts_distinct_across_batches(spark, odd, arrivals, scr
     T = fe.campaign_instant(members)
     batch = fe.purchase_features(read_table(spark, odd, "purchase_lines"), products, T)
     cols = ["client_id", *fe.window_columns(fe.DEFAULT_WINDOWS)]
-    got = sp.latest_snapshot(spark, f"{scratch}/o")
+    got = st.recent_windows_snapshot(spark, f"{scratch}/o")
     assert _rows(got, cols) == _rows(batch, cols)
     assert np.isfinite(got.agg(F.sum("spent_last_90d")).first()[0])
