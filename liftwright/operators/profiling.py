@@ -65,16 +65,23 @@ def table_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def data_dictionary(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per column: ``table, column, dtype, missing, n_unique`` (exact, nulls excluded)."""
+    """One row per column: ``table, column, dtype, missing, n_unique`` (exact, nulls excluded).
+
+    Each column is grouped by its own values, so the scan reads that column
+    only and no row is expanded once per column (several ``count(DISTINCT)``
+    in one aggregation would do that); the null group gives the missing count.
+    """
     parts = []
     for name, df in tables.items():
-        stats = [F.struct(
-            F.lit(name).alias("table"), F.lit(c).alias("column"),
-            F.lit(df.schema[c].dataType.simpleString()).alias("dtype"),
-            F.count_if(is_missing(df, c)).cast("bigint").alias("missing"),
-            F.count_distinct(F.when(~is_missing(df, c), F.col(c))).cast("bigint").alias("n_unique"),
-        ) for c in df.columns]
-        parts.append(df.agg(F.array(*stats).alias("_s")).select(F.inline("_s")))
+        for c in df.columns:
+            values = df.groupBy(F.col(c).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+            gone = (F.col("_v").isNull() | F.isnan("_v")) if isinstance(
+                df.schema[c].dataType, (DoubleType, FloatType)) else F.col("_v").isNull()
+            parts.append(values.agg(
+                F.lit(name).alias("table"), F.lit(c).alias("column"),
+                F.lit(df.schema[c].dataType.simpleString()).alias("dtype"),
+                F.coalesce(F.sum(F.when(gone, F.col("_n"))), F.lit(0)).cast("bigint").alias("missing"),
+                F.count_if(~gone).cast("bigint").alias("n_unique")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
