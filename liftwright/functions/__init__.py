@@ -5,6 +5,7 @@ from liftwright.functions.dates import (
     DEFAULT_CAMPAIGN_DATE,
     as_column,
     midnight_after,
+    ntz_literal,
     parse_iso_timestamp,
     whole_days,
 )
@@ -28,6 +29,7 @@ __all__ = [
     "finite_or_null",
     "midnight_after",
     "nan_to_null",
+    "ntz_literal",
     "parse_iso_timestamp",
     "round_half_even",
     "safe_divide",

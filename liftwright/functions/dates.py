@@ -47,6 +47,19 @@ def whole_days(later: str | Column, earlier: str | Column) -> Column:
     return F.round(whole / F.lit(MICROS_PER_DAY)).cast("bigint")
 
 
+def ntz_literal(value: dt.datetime | dt.date | None) -> Column:
+    """A ``TIMESTAMP_NTZ`` literal of a wall-clock value, the same in every time zone.
+
+    ``F.lit`` of a Python datetime goes through the Python process's local zone
+    and then the session zone, which shifts the value when the two differ;
+    text cast to ``TIMESTAMP_NTZ`` does not.
+    """
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ") if isinstance(value, dt.datetime) else value.isoformat()).cast(
+        "timestamp_ntz")
+
+
 def midnight_after(ts: str | Column) -> Column:
     """Midnight of the calendar day after ``ts``, as ``TIMESTAMP_NTZ``."""
     return F.date_add(F.to_date(as_column(ts)), 1).cast("timestamp_ntz")

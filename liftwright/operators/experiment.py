@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from liftwright.functions import midnight_after, parse_iso_timestamp, whole_days
+from liftwright.functions import midnight_after, ntz_literal, parse_iso_timestamp, whole_days
 from liftwright.operators.ranking import EXACT_PERCENTILE_IN_MEMORY_LIMIT, grouped_quantiles
 
 BALANCE_FEATURES = ["age", "days_since_first_issue", "days_since_first_redeem", "has_redeem_history"]
@@ -31,7 +31,7 @@ def experiment_frame(labels: DataFrame, members: DataFrame, client_col: str = "c
         parse_iso_timestamp("first_redeem_date").alias("first_redeem_date"),
         "age", "gender")
     t_e = joined.agg(midnight_after(F.max("first_issue_date")).alias("t")).first()["t"]
-    t = F.lit(t_e).cast("timestamp_ntz")
+    t = ntz_literal(t_e)
     return joined.select(
         "*",
         whole_days(t, "first_issue_date").alias("days_since_first_issue"),

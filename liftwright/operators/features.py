@@ -32,6 +32,7 @@ from liftwright.functions import (
     DEFAULT_CAMPAIGN_DATE,
     as_exact,
     midnight_after,
+    ntz_literal,
     parse_iso_timestamp,
     safe_divide,
     safe_log1p,
@@ -93,7 +94,7 @@ def campaign_date(members: DataFrame, issue_col: str = "first_issue_date",
     """One row: midnight after the latest parseable issue time, else ``fallback``."""
     return members.agg(
         F.coalesce(midnight_after(F.max(parse_iso_timestamp(issue_col))),
-                   F.lit(fallback).cast("timestamp_ntz")).alias("campaign_date"))
+                   ntz_literal(fallback)).alias("campaign_date"))
 
 
 def campaign_instant(members: DataFrame, issue_col: str = "first_issue_date",
@@ -106,7 +107,7 @@ def campaign_instant(members: DataFrame, issue_col: str = "first_issue_date",
 
 
 def _lit_ts(T: dt.datetime | Column) -> Column:
-    return T if isinstance(T, Column) else F.lit(T).cast("timestamp_ntz")
+    return T if isinstance(T, Column) else ntz_literal(T)
 
 
 # ---------------------------------------------------------------- client features

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftwright.functions import exact_sum, whole_days
+from liftwright.functions import exact_sum, ntz_literal, whole_days
 from liftwright.operators import features as fe
 from liftwright.operators.store import (
     SPLIT_COL,
@@ -117,7 +117,7 @@ def purchase_recency(spark: SparkSession, data_dir: str) -> DataFrame:
     agg = hist.groupBy("client_id").agg(F.min("transaction_datetime").alias("first_ts"),
                                         F.max("transaction_datetime").alias("last_ts"))
     return agg.select("client_id",
-                      whole_days(F.lit(T).cast("timestamp_ntz"), "last_ts").alias("days_since_last_purchase"),
+                      whole_days(ntz_literal(T), "last_ts").alias("days_since_last_purchase"),
                       whole_days("last_ts", "first_ts").alias("period_days"))
 
 

@@ -132,3 +132,16 @@ def test_exact_percentile_paths_agree(tables, spark):
     small = fe.purchase_features(purchases, products, T)
     ranked = fe.purchase_features(purchases, products, T, in_memory_limit=0)
     assert sorted(map(tuple, small.collect())) == sorted(map(tuple, ranked.collect()))
+
+
+def test_results_ignore_the_session_time_zone(spark, tables):
+    members, products, purchases, _, _ = tables
+    base = sorted(map(tuple, fe.purchase_features(purchases, products, T).collect()))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert fe.campaign_instant(members) == T
+        shifted = sorted(map(tuple, fe.purchase_features(purchases, products, T).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert shifted == base
