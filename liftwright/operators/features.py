@@ -281,9 +281,7 @@ def line_totals(enriched: DataFrame, windows: Sequence[int] = DEFAULT_WINDOWS, c
     return lines.groupBy("client_id").agg(F.count(F.lit(1)).alias("rows_cnt"), *_line_aggregates(windows))
 
 
-def item_level(enriched: DataFrame, windows: Sequence[int] = DEFAULT_WINDOWS,
-               client_col: str = "client_id", ts_col: str = "transaction_datetime",
-               with_categories: bool = True) -> DataFrame:
+def item_level(enriched: DataFrame, client_col: str = "client_id", with_categories: bool = True) -> DataFrame:
     """First aggregation level: one row per ``(client, kind, item)``.
 
     Each line becomes one row per countable item (receipt, product, store,
@@ -291,7 +289,6 @@ def item_level(enriched: DataFrame, windows: Sequence[int] = DEFAULT_WINDOWS,
     item's smallest age in days and its line count. Line sums are left to
     :func:`line_totals`, so the groups here carry two small buffers only.
     """
-    windows = list(windows)
     items = [
         F.struct(F.lit(KIND_RECEIPT).alias("kind"), F.col("transaction_id").alias("item")),
         F.struct(F.lit(KIND_PRODUCT).alias("kind"), F.col("product_id").alias("item")),
@@ -355,7 +352,7 @@ def client_rollup(enriched: DataFrame, windows: Sequence[int] = DEFAULT_WINDOWS,
     """
     windows = list(windows)
     totals = line_totals(enriched, windows, client_col, ts_col).select("client_id", *totals_columns(windows))
-    counts = item_counts(item_level(enriched, windows, client_col, ts_col, with_categories), windows)
+    counts = item_counts(item_level(enriched, client_col, with_categories), windows)
     return totals.join(counts, on="client_id", how="inner")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftwright.operators import features as fe
-from liftwright.plans.features import _T, _enriched_history, _history
+from liftwright.plans.features import campaign_instant_of, enriched_history, history
 
 # Relative standard deviation of the distinct-count sketches.
 DISTINCT_RSD = 0.02
@@ -30,7 +30,7 @@ def approx_distincts(history: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame
 
 
 def approx_purchase_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx_distincts(_history(spark, data_dir, _T(spark, data_dir)))
+    return approx_distincts(history(spark, data_dir, campaign_instant_of(spark, data_dir)))
 
 
 def approx_segment_thresholds(profile: DataFrame, q: float = 0.75,
@@ -42,7 +42,7 @@ def approx_segment_thresholds(profile: DataFrame, q: float = 0.75,
 
 def approx_quantile_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four segment flags with thresholds from ``percentile_approx``."""
-    T = _T(spark, data_dir)
-    base = fe.client_rollup(_enriched_history(spark, data_dir, T), with_categories=False)
+    T = campaign_instant_of(spark, data_dir)
+    base = fe.client_rollup(enriched_history(spark, data_dir, T), with_categories=False)
     prof = fe.profile_columns(base, T).checkpoint(eager=True)
     return prof.select("client_id", *fe.segment_flags(prof, approx_segment_thresholds(prof)))

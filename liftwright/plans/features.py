@@ -31,16 +31,19 @@ def _members(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "members")
 
 
-def _T(spark: SparkSession, data_dir: str):
+def campaign_instant_of(spark: SparkSession, data_dir: str):
+    """The campaign instant of the members in ``data_dir``, as a Python value."""
     return fe.campaign_instant(_members(spark, data_dir))
 
 
-def _history(spark: SparkSession, data_dir: str, T) -> DataFrame:
+def history(spark: SparkSession, data_dir: str, T) -> DataFrame:
+    """Purchase lines with a card and a time strictly before ``T``."""
     return fe.history_lines(read_table(spark, data_dir, "purchase_lines"), T)
 
 
-def _enriched_history(spark: SparkSession, data_dir: str, T) -> DataFrame:
-    return fe.purchase_enrichment(_history(spark, data_dir, T), read_table(spark, data_dir, "product_catalog"), T)
+def enriched_history(spark: SparkSession, data_dir: str, T) -> DataFrame:
+    """History lines with catalog attributes, day, age in days and net points."""
+    return fe.purchase_enrichment(history(spark, data_dir, T), read_table(spark, data_dir, "product_catalog"), T)
 
 
 def campaign_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,12 +76,12 @@ def client_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def point_in_time_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    T = _T(spark, data_dir)
+    T = campaign_instant_of(spark, data_dir)
     return fe.point_in_time_filter(read_table(spark, data_dir, "purchase_lines"), T)
 
 
 def purchase_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    T = _T(spark, data_dir)
+    T = campaign_instant_of(spark, data_dir)
     lines = fe.point_in_time_filter(read_table(spark, data_dir, "purchase_lines"), T)
     enriched = fe.purchase_enrichment(lines, read_table(spark, data_dir, "product_catalog"), T)
     return enriched.select(*fe.ENRICHMENT_COLUMNS)
@@ -86,7 +89,7 @@ def purchase_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line count and exact sums per client; one aggregation, no item expansion."""
-    hist = _history(spark, data_dir, _T(spark, data_dir))
+    hist = history(spark, data_dir, campaign_instant_of(spark, data_dir))
     return hist.groupBy("client_id").agg(
         F.count(F.lit(1)).alias("rows_cnt"),
         exact_sum("purchase_sum").cast("double").alias("total_spent"),
@@ -101,8 +104,8 @@ def purchase_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _profile(spark: SparkSession, data_dir: str, windows=fe.DEFAULT_WINDOWS, with_categories=True):
-    T = _T(spark, data_dir)
-    base = fe.client_rollup(_enriched_history(spark, data_dir, T), windows, with_categories=with_categories)
+    T = campaign_instant_of(spark, data_dir)
+    base = fe.client_rollup(enriched_history(spark, data_dir, T), windows, with_categories=with_categories)
     return fe.profile_columns(base, T, windows)
 
 
@@ -112,8 +115,8 @@ def purchase_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_recency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days since the last line and between first and last; one aggregation."""
-    T = _T(spark, data_dir)
-    hist = _history(spark, data_dir, T)
+    T = campaign_instant_of(spark, data_dir)
+    hist = history(spark, data_dir, T)
     agg = hist.groupBy("client_id").agg(F.min("transaction_datetime").alias("first_ts"),
                                         F.max("transaction_datetime").alias("last_ts"))
     return agg.select("client_id",
@@ -127,8 +130,8 @@ def top_category_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_flag_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Own-brand and alcohol shares of the lines; one aggregation."""
-    T = _T(spark, data_dir)
-    enriched = _enriched_history(spark, data_dir, T)
+    T = campaign_instant_of(spark, data_dir)
+    enriched = enriched_history(spark, data_dir, T)
     agg = enriched.groupBy("client_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.coalesce("is_own_trademark", F.lit(0))).alias("own"),
@@ -167,7 +170,7 @@ def quantile_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full 38-column purchase profile per client as of the campaign date."""
-    T = _T(spark, data_dir)
+    T = campaign_instant_of(spark, data_dir)
     return fe.purchase_features(read_table(spark, data_dir, "purchase_lines"),
                                 read_table(spark, data_dir, "product_catalog"), T)
 

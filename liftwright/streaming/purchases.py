@@ -76,7 +76,7 @@ def line_state(lines: DataFrame, products: DataFrame, T: dt.datetime, windows: S
 def item_state(lines: DataFrame, products: DataFrame, T: dt.datetime, windows: Sequence[int],
                with_categories: bool = True) -> DataFrame:
     """Streaming first item level of :func:`liftwright.operators.features.item_level`."""
-    return fe.item_level(_enriched(lines, products, T), windows, with_categories=with_categories)
+    return fe.item_level(_enriched(lines, products, T), with_categories=with_categories)
 
 
 class QueryPair:
