@@ -22,6 +22,7 @@ MICROS_PER_DAY = 86_400_000_000
 
 
 def as_column(c: str | Column) -> Column:
+    """A column from a name, or the column itself."""
     return F.col(c) if isinstance(c, str) else c
 
 

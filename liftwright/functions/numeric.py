@@ -18,6 +18,7 @@ SUM_TYPE = f"decimal(22,{SUM_SCALE})"
 
 
 def nan_to_null(c: str | Column) -> Column:
+    """NaN as null; other values unchanged."""
     col = as_column(c)
     return F.when(~F.isnan(col), col)
 

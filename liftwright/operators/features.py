@@ -72,6 +72,7 @@ CLIENT_FEATURE_COLUMNS = [
 
 
 def window_columns(windows: Sequence[int]) -> list[str]:
+    """The three feature names of each look-back window, in output order."""
     cols = []
     for w in windows:
         cols += [f"spent_last_{w}d", f"trx_last_{w}d", f"unique_products_last_{w}d"]
@@ -325,6 +326,7 @@ def item_counts(items: DataFrame, windows: Sequence[int] = DEFAULT_WINDOWS) -> D
 
 
 def totals_columns(windows: Sequence[int]) -> list[Column]:
+    """Per-client totals as output columns, from the sums of :func:`line_totals`."""
     def money(c: str) -> Column:
         return F.coalesce(F.col(c), F.lit(0)).cast("double")
     return [

@@ -344,6 +344,7 @@ def save_models(models: dict[int, ArmModel], path: str) -> str:
 
 
 def load_models(path: str, numeric: Sequence[str], text: Sequence[str]) -> dict[int, ArmModel]:
+    """Load both arms' pipelines saved by :func:`save_models`."""
     return {arm: ArmModel(arm, PipelineModel.load(f"{path.rstrip('/')}/arm{arm}"), list(numeric), list(text))
             for arm in ARMS}
 

@@ -63,5 +63,6 @@ def split_filter(store: DataFrame, split: str = "train", split_col: str = SPLIT_
 
 
 def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
+    """Numeric column names in table order, minus ``exclude``."""
     exclude = set(exclude)
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType) and f.name not in exclude]

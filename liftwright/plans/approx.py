@@ -30,11 +30,13 @@ def approx_distincts(history: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame
 
 
 def approx_purchase_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct receipts, products, stores and days per client with history."""
     return approx_distincts(history(spark, data_dir, campaign_instant_of(spark, data_dir)))
 
 
 def approx_segment_thresholds(profile: DataFrame, q: float = 0.75,
                               accuracy: int = QUANTILE_ACCURACY) -> dict[str, float | None]:
+    """Approximate ``q`` quantile of each segment's source column over the profile."""
     row = profile.agg(*[F.percentile_approx(F.col(src).cast("double"), q, accuracy).alias(flag)
                         for flag, src in fe.SEGMENT_SOURCES.items()]).first()
     return {flag: row[flag] for flag in fe.SEGMENT_SOURCES}

@@ -27,50 +27,62 @@ def _train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def treatment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size and share of each arm of the training labels, a missing arm included."""
     return ex.treatment_distribution(_train(spark, data_dir))
 
 
 def conversion_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversion rate, labelled count and positives per arm."""
     return ex.conversion_by_group(_train(spark, data_dir))
 
 
 def observed_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Treated conversion minus control conversion: the campaign's average effect."""
     return ex.observed_uplift(_train(spark, data_dir))
 
 
 def standardized_mean_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standardised mean difference of age between the arms."""
     return ex.standardized_mean_diff(experiment_frame(spark, data_dir), "age")
 
 
 def smd_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balance check of the client features, largest absolute difference first."""
     return ex.smd_report(experiment_frame(spark, data_dir))
 
 
 def gender_by_treatment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training clients per arm and exact gender code."""
     return ex.category_by_treatment(experiment_frame(spark, data_dir), "gender")
 
 
 def age_summary_by_treatment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distribution of stated age per arm, absurd ages included."""
     return ex.grouped_summary(experiment_frame(spark, data_dir), "age")
 
 
 def experiment_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairwise correlations of client features, arm and outcome."""
     return correlation_matrix(experiment_frame(spark, data_dir), CORRELATION_FEATURES)
 
 
 def experiment_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histogram counts per arm of each balance feature on shared automatic bins."""
     return dist.histogram(experiment_frame(spark, data_dir), ex.BALANCE_FEATURES, "treatment_flg")
 
 
 def experiment_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smoothed density per arm of each balance feature on a shared grid."""
     return dist.kernel_density(experiment_frame(spark, data_dir), ex.BALANCE_FEATURES, "treatment_flg")
 
 
 def experiment_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot figures per arm of each balance feature."""
     return dist.box_stats(experiment_frame(spark, data_dir), ex.BALANCE_FEATURES, "treatment_flg")
 
 
 def conversion_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversion per arm with a 95% normal interval."""
     return dist.conversion_interval(_train(spark, data_dir))
 
 

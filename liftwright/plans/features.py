@@ -62,25 +62,30 @@ def purchase_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def client_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole days since card issue and first redemption as of the campaign date."""
     members = _members(spark, data_dir)
     return fe.client_tenure(members, fe.campaign_instant(members))
 
 
 def client_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median-filled age, missing-age flag and gender indicators per card holder."""
     return fe.client_demographics(_members(spark, data_dir))
 
 
 def client_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten model-ready card-holder attributes as of the campaign date."""
     members = _members(spark, data_dir)
     return fe.client_features(members, fe.campaign_instant(members))
 
 
 def point_in_time_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase lines strictly before the campaign date, unchanged."""
     T = campaign_instant_of(spark, data_dir)
     return fe.point_in_time_filter(read_table(spark, data_dir, "purchase_lines"), T)
 
 
 def purchase_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pre-campaign lines with category, flags, day, age in days and net points."""
     T = campaign_instant_of(spark, data_dir)
     lines = fe.point_in_time_filter(read_table(spark, data_dir, "purchase_lines"), T)
     enriched = fe.purchase_enrichment(lines, read_table(spark, data_dir, "product_catalog"), T)
@@ -110,6 +115,7 @@ def _profile(spark: SparkSession, data_dir: str, windows=fe.DEFAULT_WINDOWS, wit
 
 
 def purchase_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct receipts, products, stores and days per client."""
     return _profile(spark, data_dir, with_categories=False).select("client_id", *fe.DISTINCT_COLUMNS)
 
 
@@ -125,6 +131,7 @@ def purchase_recency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_category_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each client's lines in their most bought top-level category."""
     return _profile(spark, data_dir).select("client_id", "category_top1_share")
 
 
@@ -141,6 +148,7 @@ def product_flag_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_windows(spark: SparkSession, data_dir: str, windows=fe.DEFAULT_WINDOWS) -> DataFrame:
+    """Spend, receipts and distinct products per client in each look-back window."""
     prof = _profile(spark, data_dir, windows=windows, with_categories=False)
     return prof.select("client_id", *fe.window_columns(windows))
 
@@ -151,18 +159,22 @@ def recent_windows_custom(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def basket_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-line, per-receipt and per-day averages and product variety per client."""
     return _profile(spark, data_dir, with_categories=False).select("client_id", *fe.RATIO_COLUMNS)
 
 
 def log_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-scaled total spend and receipt count per client."""
     return _profile(spark, data_dir, with_categories=False).select("client_id", *fe.LOG_COLUMNS)
 
 
 def spend_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratio of 30-day to 90-day spend per client."""
     return _profile(spark, data_dir, with_categories=False).select("client_id", "spend_trend_30_to_90")
 
 
 def quantile_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flags for clients at or above the exact 75th percentile of four purchase measures."""
     prof = _profile(spark, data_dir, with_categories=False).checkpoint(eager=True)
     thresholds = fe.segment_thresholds(prof)
     return prof.select("client_id", *fe.segment_flags(prof, thresholds))
@@ -176,6 +188,7 @@ def purchase_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def population_union_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and test populations stacked and tagged by split."""
     return population_union(read_table(spark, data_dir, "campaign_train"),
                             read_table(spark, data_dir, "campaign_test"))
 
@@ -231,5 +244,6 @@ def train_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def experiment_frame_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The experiment frame with text nulls as 'missing' and number nulls as 0."""
     from liftwright.plans.experiment import experiment_frame
     return typed_fill(experiment_frame(spark, data_dir))

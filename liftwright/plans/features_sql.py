@@ -97,6 +97,7 @@ def _window_cols(windows) -> str:
 
 
 def purchase_profile_cte(windows=(7, 30, 90)) -> str:
+    """CTEs from history lines to the finished purchase features, for the given windows."""
     trend = ("CASE WHEN spent_last_90d <> 0 AND isfinite(spent_last_30d / spent_last_90d) "
              "THEN spent_last_30d / spent_last_90d END AS spend_trend_30_to_90,"
              if 30 in windows and 90 in windows else "")

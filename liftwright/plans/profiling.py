@@ -23,6 +23,7 @@ def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type, missing count and exact distinct count of every column of the small tables."""
     return pr.data_dictionary(_small(spark, data_dir))
 
 
@@ -38,14 +39,17 @@ def raw_table_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def members_missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of missing values per card-holder column, highest first."""
     return pr.missing_report(read_table(spark, data_dir, "members"))
 
 
 def product_missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of missing values per catalog column, highest first."""
     return pr.missing_report(read_table(spark, data_dir, "product_catalog"))
 
 
 def train_missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of missing values per training-label column, highest first."""
     return pr.missing_report(read_table(spark, data_dir, "campaign_train"))
 
 

@@ -37,6 +37,7 @@ DATA_DICTIONARY_SQL = "\nUNION ALL\n".join(
 
 
 def missing_report_sql(table: str, columns) -> str:
+    """SQL for the missing-value report of one table."""
     parts = [f"SELECT '{c}' AS feature, CAST(count(*) FILTER (WHERE {c} IS NULL) AS DOUBLE) / count(*) AS missing_ratio "
              f"FROM {table}" for c in columns]
     return ("SELECT feature, missing_ratio, round_even(missing_ratio * 100, 2) AS missing_pct FROM (\n"

@@ -26,14 +26,17 @@ def _train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of missing values per column of the finished store."""
     return pr.missing_report(feature_store(spark, data_dir))
 
 
 def constant_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numeric store columns holding at most one value, null counted as a value."""
     return pr.constant_features(feature_store(spark, data_dir))
 
 
 def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moments, extremes and exact quartiles of the key purchase features."""
     return pr.summary_stats(feature_store(spark, data_dir), KEY_FEATURES, tie_break=["client_id", "dataset_split"])
 
 
@@ -43,6 +46,7 @@ def approx_summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_client_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Description of every client attribute: moments for numbers, top value for text."""
     return pr.describe_all(client_features_job(spark, data_dir), tie_break=["client_id"])
 
 
@@ -55,22 +59,27 @@ def feature_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histogram counts of the key purchase features on automatic bins."""
     return dist.histogram(feature_store(spark, data_dir), KEY_FEATURES, tie_break=["client_id", "dataset_split"])
 
 
 def feature_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot figures per arm of the key purchase features of the train split."""
     return dist.box_stats(_train(spark, data_dir), KEY_FEATURES, "treatment_flg")
 
 
 def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairwise correlations of key purchase features and segment flags."""
     return pr.correlation_matrix(feature_store(spark, data_dir), KEY_FEATURES + SEGMENT_COLUMNS)
 
 
 def segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store clients in and out of each purchase segment."""
     return dist.segment_counts(feature_store(spark, data_dir), SEGMENT_COLUMNS)
 
 
 def segment_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Treated and control conversion and their difference inside each segment."""
     return dist.segment_uplift(_train(spark, data_dir), SEGMENT_COLUMNS)
 
 

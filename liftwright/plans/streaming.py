@@ -39,6 +39,7 @@ def stream_recent_windows(spark: SparkSession, lines_folder: str, members: DataF
 
 
 def recent_windows_snapshot(spark: SparkSession, output_dir: str, windows=fe.DEFAULT_WINDOWS) -> DataFrame:
+    """Window features from the newest snapshots of a windows stream."""
     return sp.latest_profile_base(spark, output_dir).select("client_id", *fe.window_columns(windows))
 
 
@@ -65,6 +66,7 @@ def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def purchase_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-client totals kept by a stream over the purchase-log files."""
     out, ckpt = _folders(spark, "totals-stream")
     stream_purchase_totals(spark, data_dir, read_table(spark, data_dir, "members"), out, ckpt,
                            file_glob=PURCHASE_FILES).awaitTermination()
@@ -72,6 +74,7 @@ def purchase_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Window features kept by a stream over the purchase-log files."""
     out, ckpt = _folders(spark, "windows-stream")
     stream_recent_windows(spark, data_dir, read_table(spark, data_dir, "members"),
                           read_table(spark, data_dir, "product_catalog"), out, ckpt,
@@ -80,6 +83,7 @@ def recent_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purchase_features_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full purchase profile kept by a stream over the purchase-log files."""
     out, ckpt = _folders(spark, "features-stream")
     members = read_table(spark, data_dir, "members")
     stream_purchase_features(spark, data_dir, members, read_table(spark, data_dir, "product_catalog"), out, ckpt,

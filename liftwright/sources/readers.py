@@ -39,6 +39,7 @@ def conform(df: DataFrame, schema: StructType, table: str = "input") -> DataFram
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """The Parquet path of table ``name`` in ``data_dir``."""
     return os.path.join(data_dir, f"{name}.parquet")
 
 

@@ -22,6 +22,7 @@ def write_csv_report(df: DataFrame, path: str, single_file_rows: int = SINGLE_FI
 
 
 def read_csv_report(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Read a CSV report back, with a schema when given."""
     reader = spark.read.option("header", True)
     if schema is not None:
         reader = reader.schema(schema)

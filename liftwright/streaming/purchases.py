@@ -61,6 +61,7 @@ def totals_state(lines: DataFrame, T: dt.datetime) -> DataFrame:
 
 
 def finish_totals(state: DataFrame) -> DataFrame:
+    """Totals state as output columns, sums rounded once to double."""
     return state.select("client_id", "rows_cnt", *[F.col(c).cast("double").alias(c) for c in fe.TOTAL_COLUMNS[1:]])
 
 
