@@ -25,7 +25,7 @@ from liftwright.session import ensure_checkpoint_dir
 ROWS_PER_BUCKET = 2_000_000
 MAX_BUCKETS = 20_000
 # Above this many values per column, exact quantiles use the distributed ranking.
-EXACT_PERCENTILE_IN_MEMORY_LIMIT = 5_000_000
+EXACT_PERCENTILE_IN_MEMORY_LIMIT = 1_000_000
 # The bucket-offset table is broadcast only below this many rows.
 BROADCAST_OFFSET_ROWS = 1_000_000
 
