@@ -34,3 +34,24 @@ def test_safe_division_and_log(spark):
     got = df.select(safe_divide("a", "b").alias("q"), safe_log1p("a").alias("l")).collect()
     assert got[0]["q"] is None and got[1]["q"] == 0.25
     assert got[2]["l"] is None and got[3]["l"] is None
+
+
+def test_whole_days_matches_python_floor(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    moments = st.datetimes(min_value=dt.datetime(1900, 1, 1), max_value=dt.datetime(2100, 1, 1))
+    pairs = []
+
+    @settings(max_examples=300, deadline=None)
+    @given(moments, moments)
+    def collect(a, b):
+        pairs.append((a.replace(microsecond=0), b.replace(microsecond=0)))
+
+    collect()
+    df = spark.createDataFrame(
+        [(a.isoformat(sep=" "), b.isoformat(sep=" ")) for a, b in pairs], "a string, b string"
+    ).select(F.col("a").cast("timestamp_ntz").alias("a"), F.col("b").cast("timestamp_ntz").alias("b"))
+    got = [r[0] for r in df.select(whole_days("a", "b")).collect()]
+    want = [(a - b) // dt.timedelta(days=1) for a, b in pairs]
+    assert got == want
