@@ -45,12 +45,18 @@ def recent_windows_snapshot(spark: SparkSession, output_dir: str, windows=fe.DEF
 
 def stream_purchase_features(spark: SparkSession, lines_folder: str, members: DataFrame, products: DataFrame,
                              output_dir: str, checkpoint_dir: str, windows=fe.DEFAULT_WINDOWS, file_glob=None,
-                             max_files_per_trigger=None, available_now: bool = True) -> sp.QueryPair:
-    """Start the streams behind the full purchase profile."""
+                             max_files_per_trigger=None, available_now: bool = True,
+                             processing_time: str | None = None) -> sp.QueryPair:
+    """Start the streams behind the full purchase profile.
+
+    With ``available_now`` the streams process the files present and stop;
+    otherwise they keep running on a ``processing_time`` trigger (one minute by
+    default) until stopped.
+    """
     T = fe.campaign_instant(members)
     lines = sp.purchase_line_stream(spark, lines_folder, file_glob, max_files_per_trigger)
     return sp.run_profile_parts(lines, products, T, windows, output_dir, checkpoint_dir,
-                                available_now=available_now)
+                                available_now=available_now, processing_time=processing_time)
 
 
 def purchase_features_snapshot(spark: SparkSession, output_dir: str, members: DataFrame,

@@ -90,6 +90,11 @@ class QueryPair:
         for q in self.queries:
             q.awaitTermination()
 
+    def processAllAvailable(self) -> None:
+        """Block until both queries have processed every file present now."""
+        for q in self.queries:
+            q.processAllAvailable()
+
     def stop(self) -> None:
         for q in self.queries:
             q.stop()
@@ -97,15 +102,15 @@ class QueryPair:
 
 def run_profile_parts(lines: DataFrame, products: DataFrame, T: dt.datetime, windows: Sequence[int],
                       output_dir: str, checkpoint_dir: str, with_categories: bool = True,
-                      available_now: bool = True) -> QueryPair:
+                      available_now: bool = True, processing_time: str | None = None) -> QueryPair:
     """Start the line-sum and item streams, each with its own snapshots and checkpoint."""
     windows = list(windows)
     sums = run_snapshots(line_state(lines, products, T, windows),
                          lambda b: b.select("client_id", *fe.totals_columns(windows)),
-                         f"{output_dir}/lines", f"{checkpoint_dir}/lines", available_now)
+                         f"{output_dir}/lines", f"{checkpoint_dir}/lines", available_now, processing_time)
     counts = run_snapshots(item_state(lines, products, T, windows, with_categories),
                            lambda b: fe.item_counts(b, windows),
-                           f"{output_dir}/items", f"{checkpoint_dir}/items", available_now)
+                           f"{output_dir}/items", f"{checkpoint_dir}/items", available_now, processing_time)
     return QueryPair(sums, counts)
 
 

@@ -77,3 +77,23 @@ def test_windows_stream_counts_distinct_across_batches(spark, odd, arrivals, scr
     got = st.recent_windows_snapshot(spark, f"{scratch}/o")
     assert _rows(got, cols) == _rows(batch, cols)
     assert np.isfinite(got.agg(F.sum("spent_last_90d")).first()[0])
+
+
+def test_running_stream_picks_up_new_files(spark, odd, arrivals, scratch):
+    members = read_table(spark, odd, "members")
+    products = read_table(spark, odd, "product_catalog")
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    _land(spark, arrivals, landing, [0, 1, 2])
+    pair = st.stream_purchase_features(spark, f"{landing}/*", members, products, f"{scratch}/o", f"{scratch}/c",
+                                       available_now=False, processing_time="1 second")
+    try:
+        pair.processAllAvailable()
+        _land(spark, arrivals, landing, [3, 4, 5])
+        pair.processAllAvailable()
+    finally:
+        pair.stop()
+    T = fe.campaign_instant(members)
+    batch = fe.purchase_features(read_table(spark, odd, "purchase_lines"), products, T)
+    cols = fe.purchase_feature_columns()
+    assert _rows(st.purchase_features_snapshot(spark, f"{scratch}/o", members), cols) == _rows(batch, cols)
