@@ -43,7 +43,7 @@ def uplift_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     _, test, models = fit_from_store(spark, data_dir)
     run = new_run_dir(spark, "uplift-submission")
     mo.save_models(models, f"{run}/models")
-    scores = mo.score(models, test).select("client_id", F.col("uplift").alias("uplift_score"))
+    scores = mo.score(models, test).select("client_id", F.col("uplift").alias("uplift_score")).checkpoint(eager=True)
     write_csv_report(scores, f"{run}/submission")
     return scores
 
