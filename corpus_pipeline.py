@@ -18,7 +18,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     ensure_checkpoint_dir(spark)
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
     model = toxicity.fit_toxicity(docs.where(~queries.held_out()).select("doc_id", "text").join(labels, "doc_id"))
-    return toxicity.score_toxicity(docs, model, out="_score").where("_score < 0.5").select(docs.columns)
+    toxic = toxicity.score_toxicity(docs, model).where("toxicity >= 0.5").select("doc_id")
+    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
