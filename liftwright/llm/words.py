@@ -19,7 +19,7 @@ import regex
 from tokenizers import Tokenizer
 
 # Texts are worked on in slices of about this many bytes, so memory follows the slice, not the batch.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 4 << 20
 # Words made of these characters read the same under every Unicode version; all others go through the library.
 PLAIN_WORDS = regex.compile("[!-~¡-¬®-ɏ\n]*")
 # Marks a unit that is one added token rather than text to merge.
@@ -106,7 +106,7 @@ class WordSplitter:
 class UnitTable:
     """Values of units seen so far by this worker, forgotten and rebuilt when it holds `limit` of them."""
 
-    def __init__(self, value: Callable[[str], object], limit: int = 300_000):
+    def __init__(self, value: Callable[[str], object], limit: int = 200_000):
         self.value, self.limit, self.seen = value, limit, {}
 
     def __getitem__(self, unit: str):
