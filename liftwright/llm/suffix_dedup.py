@@ -25,13 +25,22 @@ from liftwright.llm.words import slices
 from liftwright.session import new_run_dir
 
 HEAD = 32
+# Tables of up to this many short rows are sent to all tasks; larger ones are joined by a shuffle.
+SENT_ROWS = 1_000_000
 # Windows settled at once before they are looked at one by one.
 STEP = 16
 KEY = ["doc_a", "doc_b"]  # 96 bits that stand for a document: its id and text
+HEADS = ["head", "core"]
 UNIT = [*KEY, "anchor", "first", "last"]
 UNIT_SCHEMA = "doc_a bigint, doc_b int, anchor int, first int, last int"
 
 
+def _sized(rows: DataFrame) -> DataFrame:
+    """The rows, computed once, and sent to all tasks of the next join if they are few."""
+    rows = rows.checkpoint()
+    return F.broadcast(rows) if rows.count() <= SENT_ROWS else rows
+
+
 def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     text = F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")
     rows = docs.select(F.col(id_col).alias("id"), text)
@@ -82,7 +91,11 @@ def sampled(data: bytes, ends: np.ndarray, match: int) -> tuple[np.ndarray, np.n
 
 
 def suffixes(keyed: DataFrame, match: int) -> DataFrame:
-    """Sampled suffixes of all texts: the `HEAD` bytes they start with, a hash of all bytes in their windows, and where they are."""
+    """Sampled suffixes of all texts and where they are.
+
+    ``head`` is the first 8 bytes as a number that sorts like them, ``core`` a
+    hash of the first `HEAD` bytes, ``whole`` a hash of all bytes in the windows.
+    """
 
     def run(batches):
         for batch in batches:
@@ -95,13 +108,15 @@ def suffixes(keyed: DataFrame, match: int) -> DataFrame:
                 whole = [_signed(xxh3_64_intdigest(data[f : e + match], (a - f) << 16 | a - e)) for a, f, e in places]
                 at = anchor - (ends - np.diff(ends, prepend=0))[doc]
                 move = at - anchor
+                core = [_signed(xxh3_64_intdigest(data[a : a + HEAD])) for a in anchor.tolist()]
+                head = np.frombuffer(data, np.uint8)[anchor[:, None] + np.arange(8)].copy().view(">u8").ravel() ^ np.uint64(1 << 63)
                 yield pa.RecordBatch.from_pydict({
-                    "head": pa.array([data[a : a + HEAD] for a in anchor.tolist()], pa.binary()), "whole": pa.array(whole, pa.int64()),
+                    "head": head.astype(np.uint64).view(np.int64), "core": pa.array(core, pa.int64()), "whole": pa.array(whole, pa.int64()),
                     "doc_a": part.column(0).take(pa.array(doc)), "doc_b": part.column(1).take(pa.array(doc)),
                     "anchor": at.astype(np.int32), "first": (first + move).astype(np.int32), "last": (last + move).astype(np.int32),
                 })
 
-    return keyed.select(*KEY, "text").mapInArrow(run, f"head binary, whole bigint, {UNIT_SCHEMA}")
+    return keyed.select(*KEY, "text").mapInArrow(run, f"head bigint, core bigint, whole bigint, {UNIT_SCHEMA}")
 
 
 def _signed(value: int) -> int:
@@ -119,21 +134,21 @@ class SuffixIndex:
     def _write(self, rows: DataFrame) -> str:
         self.written += 1
         path = f"{self.folder}/array-{self.written:04d}"
-        rows.repartitionByRange("head").sortWithinPartitions("head").write.parquet(path)
+        rows.repartitionByRange("head", "core").sortWithinPartitions("head", "core").write.parquet(path)
         return path
 
     def add(self, keyed: DataFrame) -> DataFrame:
-        """Index a batch; returns the heads that it shares with a level or holds more than once."""
+        """Index a batch; returns the beginnings (head, core) that it shares with a level or holds more than once."""
         while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
             (size, a), (_, b) = self.levels[-2:]
             self.levels[-2:] = [(2 * size, self._write(self.spark.read.parquet(a, b)))]
         path = self._write(suffixes(keyed, self.match))
-        heads = self.spark.read.parquet(path).groupBy("head").count()
-        found = [heads.where("count > 1").select("head")]
+        own = self.spark.read.parquet(path).groupBy(*HEADS).count()
+        found = [own.where("count > 1").select(*HEADS)]
         for _, level in self.levels:
-            found.append(self.spark.read.parquet(level).select("head").join(heads, "head", "left_semi").distinct())
+            found.append(self.spark.read.parquet(level).select(*HEADS).distinct().join(own, HEADS, "left_semi"))
         self.levels.append((1, path))
-        return reduce(DataFrame.union, found)
+        return reduce(DataFrame.union, found).checkpoint()
 
     def suffixes(self) -> DataFrame:
         return self.spark.read.parquet(*(path for _, path in self.levels))
@@ -147,11 +162,13 @@ def _settle(units: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``whole`` occurs twice, all its windows repeat. If a core has several
     wholes, some windows may repeat: one unit of each whole stays open.
     """
+    several = units.groupBy("core").agg(F.sum("copies").alias("n")).where("n > 1").select("core")
+    units = units.join(_sized(several), "core", "left_semi").checkpoint()
     place = F.min(F.struct(*UNIT)).alias("unit")
-    grouped = units.groupBy("core", "whole").agg(F.sum("copies").alias("copies"), place)
-    repeated = units.join(grouped.where("copies > 1").select("core", "whole"), ["core", "whole"], "left_semi").select(*UNIT)
+    grouped = units.groupBy("core", "whole").agg(F.sum("copies").alias("copies"), place).checkpoint()
+    repeated = units.join(_sized(grouped.where("copies > 1").select("core", "whole")), ["core", "whole"], "left_semi")
     mixed = grouped.groupBy("core").count().where("count > 1").select("core")
-    return repeated, grouped.join(mixed, "core", "left_semi").select("unit.*", "copies")
+    return repeated.select(*UNIT), grouped.join(_sized(mixed), "core", "left_semi").select("unit.*", "copies")
 
 
 def _split(regions: DataFrame, match: int, step: int) -> DataFrame:
@@ -184,15 +201,15 @@ def repeated_starts(keyed: DataFrame, found: DataFrame, match: int, folder: str)
     to units that repeat as a whole. The rest lie where a repeat begins or ends;
     they are cut into runs of `STEP` windows and these, where still open, into single windows.
     """
-    whole, still = _settle(found.withColumnRenamed("head", "core").withColumn("copies", F.lit(1).cast("long")))
+    whole, still = _settle(found.drop("head").withColumn("copies", F.lit(1).cast("long")))
     size = F.col("last") - F.col("first") + match
     # Bytes, not characters: positions count bytes.
     region = F.substring(F.encode("text", "UTF-8"), F.col("first") + 1, size)
-    keyed.select(*KEY, "text").join(still, KEY).select(*UNIT, "copies", F.col("first").alias("origin"), region.alias("region")).distinct().write.parquet(f"{folder}/regions")
+    keyed.select(*KEY, "text").join(_sized(still), KEY).select(*UNIT, "copies", F.col("first").alias("origin"), region.alias("region")).distinct().write.parquet(f"{folder}/regions")
     regions = keyed.sparkSession.read.parquet(f"{folder}/regions")
     runs, still = _settle(_split(regions, match, STEP))
     texts = regions.select(*KEY, "anchor", "origin", "region")
-    single, _ = _settle(_split(still.join(texts, [*KEY, "anchor"]), match, 1))
+    single, _ = _settle(_split(texts.join(_sized(still), [*KEY, "anchor"]), match, 1))
     return reduce(DataFrame.union, [whole, runs, single])
 
 
@@ -213,8 +230,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     keyed = _keyed(docs, id_col, text_col)
     index = SuffixIndex(spark, folder, match)
     heads = [index.add(keyed.where(F.pmod("doc_a", F.lit(batches)) == i)) for i in range(batches)]
-    found = index.suffixes().join(reduce(DataFrame.union, heads).distinct(), "head", "left_semi")
-    starts = repeated_starts(keyed, found, match, folder)
+    found = index.suffixes().join(_sized(reduce(DataFrame.union, heads).distinct()), HEADS, "left_semi")
+    starts = repeated_starts(keyed, found, match, folder).checkpoint()
+    few = starts.count() <= SENT_ROWS
     spans = starts.groupBy(*KEY).agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
     def run(batches_):
@@ -225,7 +243,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 yield pa.RecordBatch.from_arrays([part.column(0), *columns], [id_col, "n_bytes", "n_removed", "n_spans", "kept"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return keyed.join(spans, KEY, "left").select("id", "text", "spans").mapInArrow(
+    return keyed.join(F.broadcast(spans) if few else spans, KEY, "left").select("id", "text", "spans").mapInArrow(
         run, f"`{id_col}` {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
 
 
