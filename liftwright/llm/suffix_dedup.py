@@ -134,7 +134,7 @@ class SuffixIndex:
     def _write(self, rows: DataFrame) -> str:
         self.written += 1
         path = f"{self.folder}/array-{self.written:04d}"
-        rows.repartitionByRange("head", "core").sortWithinPartitions("head", "core").write.parquet(path)
+        rows.repartitionByRange("head", "core", "doc_a").sortWithinPartitions("head", "core").write.parquet(path)
         return path
 
     def add(self, keyed: DataFrame) -> DataFrame:
@@ -163,7 +163,7 @@ def _settle(units: DataFrame) -> tuple[DataFrame, DataFrame]:
     wholes, some windows may repeat: one unit of each whole stays open.
     """
     several = units.groupBy("core").agg(F.sum("copies").alias("n")).where("n > 1").select("core")
-    units = units.join(_sized(several), "core", "left_semi").checkpoint()
+    units = units.join(_sized(several), "core", "left_semi")
     place = F.min(F.struct(*UNIT)).alias("unit")
     grouped = units.groupBy("core", "whole").agg(F.sum("copies").alias("copies"), place).checkpoint()
     repeated = units.join(_sized(grouped.where("copies > 1").select("core", "whole")), ["core", "whole"], "left_semi")
@@ -205,7 +205,7 @@ def repeated_starts(keyed: DataFrame, found: DataFrame, match: int, folder: str)
     size = F.col("last") - F.col("first") + match
     # Bytes, not characters: positions count bytes.
     region = F.substring(F.encode("text", "UTF-8"), F.col("first") + 1, size)
-    keyed.select(*KEY, "text").join(_sized(still), KEY).select(*UNIT, "copies", F.col("first").alias("origin"), region.alias("region")).distinct().write.parquet(f"{folder}/regions")
+    keyed.select(*KEY, "text").join(_sized(still), KEY).select(*UNIT, "copies", F.col("first").alias("origin"), region.alias("region")).write.parquet(f"{folder}/regions")
     regions = keyed.sparkSession.read.parquet(f"{folder}/regions")
     runs, still = _settle(_split(regions, match, STEP))
     texts = regions.select(*KEY, "anchor", "origin", "region")
