@@ -18,8 +18,6 @@ DEFAULT_CAMPAIGN_DATE = dt.datetime(2019, 3, 15)
 
 ISO_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2})?$"
 
-MICROS_PER_DAY = 86_400_000_000
-
 
 def as_column(c: str | Column) -> Column:
     """A column from a name, or the column itself."""
@@ -40,12 +38,12 @@ def whole_days(later: str | Column, earlier: str | Column) -> Column:
 
     One hour before gives 0 and one hour after gives -1, unlike ``datediff``
     (which counts midnights) or ``timestampdiff(DAY)`` (which truncates toward
-    zero). The remainder is removed in integer arithmetic first, so the final
-    division is by an exact multiple of a day.
+    zero and goes through the session time zone). Midnights between the dates,
+    less one if the later time of day is not reached, are the same in any zone.
     """
-    micros = F.timestamp_diff("MICROSECOND", as_column(earlier), as_column(later))
-    whole = micros - F.pmod(micros, F.lit(MICROS_PER_DAY))
-    return F.round(whole / F.lit(MICROS_PER_DAY)).cast("bigint")
+    later, earlier = as_column(later), as_column(earlier)
+    midnights = F.date_diff(F.to_date(later), F.to_date(earlier))
+    return (midnights - (later < earlier + F.make_dt_interval(midnights)).cast("int")).cast("bigint")
 
 
 def ntz_literal(value: dt.datetime | dt.date | None) -> Column:

@@ -11,6 +11,8 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,6 +76,9 @@ def histogram(df: DataFrame, features: Sequence[str], group_col: str | None = No
         else:
             params.append((r["feature"], r["lo"], r["hi"],
                            bins or _auto_bins(r["n"], r["lo"], r["hi"], r["q1"], r["q3"])))
+    if not params:
+        return long.select("feature", *([group_col] if group_col else []), *[F.lit(None).cast(t).alias(n) for n, t in (
+            ("bin", "int"), ("bin_start", "double"), ("bin_end", "double"), ("count", "bigint"))]).limit(0)
     ptab = F.broadcast(spark.createDataFrame(params, "feature string, lo double, hi double, bins int"))
     # The bin from the scaled position, then corrected against the exact edges.
     raw = F.floor((F.col("value") - F.col("lo")) * F.col("bins") / (F.col("hi") - F.col("lo"))).cast("int")
@@ -85,8 +90,12 @@ def histogram(df: DataFrame, features: Sequence[str], group_col: str | None = No
                           .otherwise(i)))
     keys = ["feature"] + ([group_col] if group_col else [])
     counts = binned.groupBy(*keys, (i + 1).alias("bin")).agg(F.count(F.lit(1)).alias("count"))
-    present = long.select(*keys).distinct()
-    grid = present.join(ptab, on="feature").select(
+    # Every group gets every feature's bins, also where it has no value.
+    present = ptab
+    if group_col:
+        bounds = F.array(*[F.struct(*[F.lit(v).alias(n) for v, n in zip(p, ("feature", "lo", "hi", "bins"))]) for p in params])
+        present = df.where(F.col(group_col).isNotNull()).select(group_col).distinct().select(group_col, F.inline(bounds))
+    grid = present.select(
         *keys, "lo", "hi", "bins", F.explode(F.sequence(F.lit(1), F.col("bins"))).alias("bin"))
     full = grid.join(counts, on=[*keys, "bin"], how="left")
     b = F.col("bin")
@@ -131,6 +140,35 @@ def kernel_density(df: DataFrame, features: Sequence[str], group_col: str,
             .orderBy("feature", group_col, "point"))
 
 
+def density_curve(df: DataFrame, features: Sequence[str], points: int = DENSITY_POINTS) -> DataFrame:
+    """Gaussian density per feature over all rows, at ``points`` points from its smallest to its largest value.
+
+    The bandwidth is ``s * n^(-1/5)``. Every task adds its values into one
+    vector of points, so only those vectors are shuffled. Features with fewer
+    than two values or no spread give no rows.
+    """
+    long = long_values(df, features)
+    stats = long.groupBy("feature").agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("value").alias("s"),
+                                        F.min("value").alias("lo"), F.max("value").alias("hi"))
+    curves = {r.feature: (r.n, r.s * r.n ** -0.2, np.linspace(r.lo, r.hi, points))
+              for r in stats.where("n >= 2 AND s > 0").collect()}
+
+    def run(batches):
+        sums = {f: np.zeros(points) for f in curves}
+        for batch in batches:
+            for feature, values in batch.groupby("feature")["value"]:
+                if feature in curves:
+                    n, h, x = curves[feature]
+                    for part in np.array_split(values.to_numpy(), len(values) // 5000 + 1):
+                        sums[feature] += np.exp(-0.5 * ((x - part[:, None]) / h) ** 2).sum(0) / (n * h * SQRT_2PI)
+        for feature, density in sums.items():
+            yield pd.DataFrame({"feature": feature, "point": np.arange(1, points + 1, dtype=np.int32),
+                                "x": curves[feature][2], "density": density})
+
+    parts = long.mapInPandas(run, "feature string, point int, x double, density double")
+    return parts.groupBy("feature", "point").agg(F.max("x").alias("x"), F.sum("density").alias("density"))
+
+
 def box_stats(df: DataFrame, features: Sequence[str], group_col: str,
               tie_break: Sequence[str] = ("client_id",),
               in_memory_limit: int = EXACT_PERCENTILE_IN_MEMORY_LIMIT) -> DataFrame:

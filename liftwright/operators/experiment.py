@@ -99,6 +99,17 @@ def smd_report(df: DataFrame, features: Sequence[str] = BALANCE_FEATURES, treatm
     return out.orderBy(F.col("abs_smd").desc_nulls_last(), "feature")
 
 
+def split_drift(df: DataFrame, features: Sequence[str], split_col: str, limit: float = SMD_LIMIT) -> DataFrame:
+    """Mean of every feature in the train and test splits and their standardised difference, flagged beyond ``limit``."""
+    side = F.when(F.col(split_col) == "train", 1).when(F.col(split_col) == "test", 0)
+    rows = df.withColumn("_side", side)
+    mean = lambda f, s: F.avg(F.when(F.col("_side") == s, F.col(f).cast("double")))
+    found = [F.struct(F.lit(f).alias("feature"), mean(f, 1).alias("train_mean"), mean(f, 0).alias("test_mean"),
+                      _smd_expr(f, "_side").alias("smd")) for f in features]
+    long = rows.agg(F.array(*found).alias("_s")).select(F.inline("_s")).withColumn("abs_smd", F.abs("smd"))
+    return long.withColumn("drifted", F.coalesce((F.col("abs_smd") > limit).cast("int"), F.lit(0)))
+
+
 def category_by_treatment(df: DataFrame, category_col: str, treatment_col: str = "treatment_flg") -> DataFrame:
     """Rows per (arm, category) with both non-null; text compares exactly."""
     return (df.where(F.col(treatment_col).isNotNull() & F.col(category_col).isNotNull())

@@ -104,10 +104,16 @@ def uplift_at_k(scored: DataFrame, k: float = 0.3, **kwargs) -> DataFrame:
     return uplift_at_ks(scored, [k], **kwargs)
 
 
-def observed_from_totals(scored: DataFrame, y_col: str = "y", t_col: str = "t") -> DataFrame:
-    """Yt - Yc * Nt / Nc over all rows: the last point of the Qini curve."""
-    t, y = F.col(t_col), F.col(y_col)
-    return scored.agg(
-        F.sum(F.when(t == 1, 1).otherwise(0)).alias("n_t"), F.sum(F.when(t == 0, 1).otherwise(0)).alias("n_c"),
-        F.sum(F.when(t == 1, y).otherwise(0)).alias("y_t"), F.sum(F.when(t == 0, y).otherwise(0)).alias("y_c"),
-    ).select(_qini().alias("qini"))
+def uplift_by_tenth(scored: DataFrame, id_col: str = "client_id") -> DataFrame:
+    """Size, arms, conversion per arm and their difference for each tenth of the ranking, best scores first.
+
+    Tenths differ by at most one row; with fewer than ten rows some are absent.
+    """
+    n = scored.count()
+    ranked = running_totals(scored.select(id_col, "score", "t", "y"), ranking_order("score", id_col))
+    tenth = F.floor((F.col(POSITION) * 10 + n - 1) / F.lit(max(n, 1))).cast("int")
+    t, y = F.col("t"), F.col("y")
+    rates = ranked.groupBy(tenth.alias("decile")).agg(
+        F.count(F.lit(1)).alias("clients"), F.count(F.when(t == 1, 1)).alias("treated_count"), F.count(F.when(t == 0, 1)).alias("control_count"),
+        F.avg(F.when(t == 1, y)).alias("treated_rate"), F.avg(F.when(t == 0, y)).alias("control_rate"))
+    return rates.withColumn("uplift", F.col("treated_rate") - F.col("control_rate"))

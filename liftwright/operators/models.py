@@ -185,7 +185,11 @@ def fit_logistic(rows: DataFrame, x_col: str, y_col: str = "target", max_iter: i
             if obj2 <= obj - 1e-4 * t * decrement or t < 1e-8:
                 break
             t *= 0.5
+        if obj2 > obj + 1e-9 * max(abs(obj), 1.0):
+            raise RuntimeError("the response model does not converge: no step lowers its objective")
         theta, f, g, h, obj = cand, f2, g2, h2, obj2
+    else:
+        raise RuntimeError(f"the response model has not converged after {max_iter} passes")
     return float(theta[0]), theta[1:], passes
 
 
@@ -337,16 +341,23 @@ def score(models: dict[int, ArmModel], df: DataFrame, keep: Sequence[str] = ("cl
 
 
 def save_models(models: dict[int, ArmModel], path: str) -> str:
-    """Save each arm's whole pipeline under ``path/arm<a>`` (replacing an earlier save there)."""
+    """Save each arm's whole pipeline under ``path/arm<a>`` and its column lists under ``path/columns``.
+
+    An earlier save there is replaced.
+    """
+    lists = [(arm, list(m.numeric), list(m.text)) for arm, m in models.items()]
+    SparkSession.getActiveSession().createDataFrame(lists, "arm int, numeric array<string>, text array<string>").coalesce(
+        1).write.mode("overwrite").json(f"{path.rstrip('/')}/columns")
     for arm, m in models.items():
         m.model.write().overwrite().save(f"{path.rstrip('/')}/arm{arm}")
     return path
 
 
-def load_models(path: str, numeric: Sequence[str], text: Sequence[str]) -> dict[int, ArmModel]:
-    """Load both arms' pipelines saved by :func:`save_models`."""
-    return {arm: ArmModel(arm, PipelineModel.load(f"{path.rstrip('/')}/arm{arm}"), list(numeric), list(text))
-            for arm in ARMS}
+def load_models(path: str, spark: SparkSession | None = None) -> dict[int, ArmModel]:
+    """Load both arms' pipelines saved by :func:`save_models`; the path is all it takes."""
+    root, spark = path.rstrip("/"), spark or SparkSession.getActiveSession()
+    saved = spark.read.schema("arm int, numeric array<string>, text array<string>").json(f"{root}/columns").collect()
+    return {r.arm: ArmModel(r.arm, PipelineModel.load(f"{root}/arm{r.arm}"), r.numeric, r.text) for r in saved}
 
 
 def category_indicators(fit_df: DataFrame, apply_df: DataFrame, column: str, id_col: str = "client_id") -> DataFrame:

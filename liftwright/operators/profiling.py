@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
 from liftwright.functions import round_half_even
-from liftwright.operators.ranking import EXACT_PERCENTILE_IN_MEMORY_LIMIT, exact_quantiles
+from liftwright.operators.ranking import approx_quantiles, EXACT_PERCENTILE_IN_MEMORY_LIMIT, exact_quantiles
 
 
 def is_missing(df: DataFrame, c: str) -> Column:
@@ -128,8 +128,8 @@ def summary_stats(df: DataFrame, columns: Sequence[str], feature_col: str = "fea
     """Per column over non-null values: count, mean, sample std, min, quartiles, max.
 
     Quartiles are exact (linear interpolation at ``q * (n - 1)``) unless
-    ``approx_accuracy`` is given, in which case ``percentile_approx`` with that
-    accuracy is used for large inputs.
+    ``approx_accuracy`` is given, in which case they come from bounded summaries of
+    that accuracy.
     """
     spark = df.sparkSession
     moments = []
@@ -137,15 +137,11 @@ def summary_stats(df: DataFrame, columns: Sequence[str], feature_col: str = "fea
         v = F.when(~is_missing(df, c), F.col(c).cast("double"))
         moments.append(F.struct(
             F.lit(c).alias(feature_col), F.count(v).cast("bigint").alias("count"), F.avg(v).alias("mean"),
-            F.stddev_samp(v).alias("std"), F.min(v).alias("min"), F.max(v).alias("max"),
-            *([F.percentile_approx(v, [0.25, 0.5, 0.75], approx_accuracy).alias("_q")]
-              if approx_accuracy else [])))
+            F.stddev_samp(v).alias("std"), F.min(v).alias("min"), F.max(v).alias("max")))
     stats = df.agg(F.array(*moments).alias("_s")).select(F.inline("_s"))
-    if approx_accuracy:
-        q = F.col("_q")
-        return stats.select(feature_col, "count", "mean", "std", "min", q[0].alias("p25"), q[1].alias("p50"),
-                            q[2].alias("p75"), "max")
-    qs = exact_quantiles(df, columns, [0.25, 0.5, 0.75], tie_break=tie_break, in_memory_limit=in_memory_limit)
+    quartiles = [0.25, 0.5, 0.75]
+    qs = (approx_quantiles(df, columns, quartiles, approx_accuracy) if approx_accuracy
+          else exact_quantiles(df, columns, quartiles, in_memory_limit=in_memory_limit))
     quart = spark.createDataFrame([(c, *qs[c]) for c in columns],
                                   f"{feature_col} string, p25 double, p50 double, p75 double")
     return stats.join(F.broadcast(quart), on=feature_col).select(feature_col, *SUMMARY_COLUMNS)

@@ -24,7 +24,7 @@ from liftwright.session import ensure_checkpoint_dir
 
 ROWS_PER_BUCKET = 2_000_000
 MAX_BUCKETS = 20_000
-# Above this many values per column, exact quantiles use the distributed ranking.
+# Above this many values over all columns, exact quantiles use the distributed ranking.
 EXACT_PERCENTILE_IN_MEMORY_LIMIT = 1_000_000
 # The bucket-offset table is broadcast only below this many rows.
 BROADCAST_OFFSET_ROWS = 1_000_000
@@ -89,6 +89,22 @@ def running_totals(
     return out
 
 
+def approx_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Sequence[float],
+                     accuracy: int) -> dict[str, list[float | None]]:
+    """Approximate linearly interpolated quantiles of each column, from bounded summaries.
+
+    ``percentile_approx`` returns one of the values, so it is asked for the two
+    values around each position, which are interpolated. Nulls and NaN are ignored.
+    """
+    clean = {c: F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")) for c in columns}
+    n = df.agg(*[F.count(v).alias(c) for c, v in clean.items()]).first().asDict()
+    spots = {c: [q * (n[c] - 1) for q in probabilities] for c in columns if n[c]}
+    around = {c: [(rank + 0.5) / n[c] for h in hs for rank in (math.floor(h), math.ceil(h))] for c, hs in spots.items()}
+    found = df.agg(F.lit(0), *[F.percentile_approx(clean[c], share, accuracy).alias(c) for c, share in around.items()]).first()
+    return {c: [_interpolate(found[c][2 * i], found[c][2 * i + 1], h - math.floor(h)) for i, h in enumerate(spots[c])]
+            if n[c] else [None] * len(probabilities) for c in columns}
+
+
 def _interpolate(lo_val: float, hi_val: float, frac: float) -> float:
     return lo_val + (hi_val - lo_val) * frac
 
@@ -104,29 +120,26 @@ def exact_quantiles(
     """Exact linearly interpolated quantiles (position ``q * (n - 1)``) of each column.
 
     Nulls and NaN are ignored. Small inputs use Spark's exact ``percentile``
-    aggregate in one pass; above ``in_memory_limit`` values a column's value
-    buffer would not fit one task, so the values are ranked with
-    :func:`running_totals` and the two order statistics around each position are
-    read back. Only the resulting numbers reach the driver.
+    aggregate in one pass; above ``in_memory_limit`` values over all columns the
+    value buffers would not fit one task, so equal values are counted, the
+    counts are summed in order with :func:`running_totals`, and the two order
+    statistics around each position are read back. Both ways give the same
+    result. Only the resulting numbers reach the driver. ``tie_break`` has no
+    effect: equal values are interchangeable.
     """
     columns = list(columns)
     probabilities = [float(p) for p in probabilities]
     clean = {c: F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")) for c in columns}
     counts_row = df.agg(*[F.count(clean[c]).alias(c) for c in columns]).first()
     counts = {c: int(counts_row[c]) for c in columns}
-    if max(counts.values(), default=0) <= in_memory_limit:
+    if sum(counts.values()) <= in_memory_limit:
         row = df.agg(*[F.percentile(clean[c], probabilities).alias(c) for c in columns]).first()
         return {c: (list(row[c]) if counts[c] else [None] * len(probabilities)) for c in columns}
 
-    tie = list(tie_break)
-    if not tie:
-        raise ValueError("distributed exact quantiles need a unique tie-break column")
     long = df.select(
         F.inline(F.array(*[F.struct(F.lit(c).alias("_feature"), clean[c].alias("_value")) for c in columns])),
-        *[F.col(t) for t in tie],
     ).where(F.col("_value").isNotNull())
-    ranked = running_totals(long, [F.col("_value").asc(), *[F.col(t).asc() for t in tie]],
-                            group=["_feature"], rows_per_bucket=rows_per_bucket)
+    ranked = _value_totals(long, ["_feature"], rows_per_bucket)
     wanted = []
     for c in columns:
         n = counts[c]
@@ -135,10 +148,10 @@ def exact_quantiles(
         for p in probabilities:
             h = p * (n - 1)
             wanted.extend([(c, math.floor(h) + 1), (c, math.ceil(h) + 1)])
-    keys = F.struct(F.col("_feature"), F.col(POSITION))
-    wanted_set = sorted(set(wanted))
-    picked = ranked.where(keys.isin(*[F.struct(F.lit(c), F.lit(pos).cast("bigint")) for c, pos in wanted_set]))
-    values = {(r["_feature"], r[POSITION]): r["_value"] for r in picked.collect()}
+    spots = F.array(*[F.struct(F.lit(c).alias("f"), F.lit(pos).cast("bigint").alias("p")) for c, pos in sorted(set(wanted))])
+    held = F.filter(spots, lambda s: (s["f"] == F.col("_feature")) & s["p"].between(F.col("_upto") - F.col("_copies") + 1, F.col("_upto")))
+    picked = ranked.select("_feature", "_value", F.explode(held).alias("_spot"))
+    values = {(r["_feature"], r["_spot"]["p"]): r["_value"] for r in picked.collect()}
     out: dict[str, list[float | None]] = {}
     for c in columns:
         n = counts[c]
@@ -154,6 +167,13 @@ def exact_quantiles(
     return out
 
 
+def _value_totals(long: DataFrame, group: Sequence[str], rows_per_bucket: int) -> DataFrame:
+    """Each distinct ``_value`` of a group with its ``_copies`` and ``_upto``, how many values are at most it."""
+    counted = long.groupBy(*group, "_value").agg(F.count(F.lit(1)).alias("_copies"))
+    return running_totals(counted, [F.col("_value").asc()], sums={"_upto": F.col("_copies")}, group=group,
+                          rows_per_bucket=rows_per_bucket)
+
+
 def grouped_quantiles(
     df: DataFrame,
     group: Sequence[str],
@@ -169,25 +189,22 @@ def grouped_quantiles(
     One row per group with a non-null value, one column per probability
     (named by ``names``). Nulls and NaN are skipped. When the largest group has
     at most ``in_memory_limit`` values Spark's ``percentile`` runs per group;
-    otherwise every group is ranked with :func:`running_totals` and the two
-    order statistics around each position are joined back. Nothing is
-    collected to the driver.
+    otherwise equal values are counted, the counts are summed in order and the
+    two order statistics around each position are joined back. Nothing is
+    collected to the driver. ``tie_break`` has no effect.
     """
     group = list(group)
     probabilities = [float(p) for p in probabilities]
     names = list(names or [f"q{i}" for i in range(len(probabilities))])
     v = F.col(value_col).cast("double")
-    clean = df.select(*group, *tie_break, F.when(~F.isnan(v), v).alias("_value")).where(F.col("_value").isNotNull())
+    clean = df.select(*group, F.when(~F.isnan(v), v).alias("_value")).where(F.col("_value").isNotNull())
     sizes = clean.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
     largest = sizes.agg(F.max("_n")).first()[0] or 0
     if largest <= in_memory_limit:
         q = F.percentile("_value", probabilities)
         out = clean.groupBy(*group).agg(q.alias("_q"))
         return out.select(*group, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
-    if not tie_break:
-        raise ValueError("distributed quantiles need a unique tie-break column")
-    ranked = running_totals(clean, [F.col("_value").asc(), *[F.col(t).asc() for t in tie_break]],
-                            group=group, rows_per_bucket=rows_per_bucket)
+    ranked = _value_totals(clean, group, rows_per_bucket).drop(POSITION)
     targets = sizes.select(*group, "_n", F.posexplode(F.array(*[F.lit(p) for p in probabilities])).alias("_i", "_p"))
     h = F.col("_p") * (F.col("_n") - 1)
     targets = targets.select(*group, "_i", (h - F.floor(h)).alias("_frac"),
@@ -196,7 +213,8 @@ def grouped_quantiles(
         F.struct(F.lit(0).alias("_end"), F.col("_lo").alias(POSITION)),
         F.struct(F.lit(1).alias("_end"), F.col("_hi").alias(POSITION)))).alias("_e")).select(
         *group, "_i", "_frac", "_e._end", f"_e.{POSITION}")
-    picked = ranked.join(ends, on=[*group, POSITION], how="inner")
+    spot = F.col(POSITION)
+    picked = ranked.join(ends, on=group).where((spot <= F.col("_upto")) & (spot > F.col("_upto") - F.col("_copies")))
     per_prob = picked.groupBy(*group, "_i").agg(
         F.first("_frac").alias("_frac"),
         F.max(F.when(F.col("_end") == 0, F.col("_value"))).alias("_a"),

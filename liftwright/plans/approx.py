@@ -1,8 +1,7 @@
 """Approximate purchase features for logs too large for exact distincts and percentiles.
 
-``approx_count_distinct`` keeps a HyperLogLog++ sketch per client instead of
-the exact per-item rows, and ``percentile_approx`` a bounded quantile summary
-instead of every value. Both run as one partially aggregated pass.
+A sketch per client replaces the exact per-item rows, and a bounded quantile
+summary replaces every value. Both run as one partially aggregated pass.
 """
 
 from __future__ import annotations
@@ -11,22 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftwright.operators import features as fe
+from liftwright.operators.ranking import approx_quantiles
 from liftwright.plans.features import campaign_instant_of, enriched_history, history
 
-# Relative standard deviation of the distinct-count sketches.
-DISTINCT_RSD = 0.02
+# Base-2 logarithm of the cells of a distinct-count sketch; 12 gives errors of about 2%.
+SKETCH_BITS = 12
 # Quantile summary accuracy: rank error at most 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distincts(history: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distincts(history: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
     """Estimated distinct receipts, products, stores and days per client, in one aggregation."""
+    counted = {"transaction_cnt": F.col("transaction_id"), "unique_product_cnt": F.col("product_id"),
+               "unique_store_cnt": F.col("store_id"), "active_days": F.to_date("transaction_datetime").cast("string")}
     return history.groupBy("client_id").agg(
-        F.approx_count_distinct("transaction_id", rsd).alias("transaction_cnt"),
-        F.approx_count_distinct("product_id", rsd).alias("unique_product_cnt"),
-        F.approx_count_distinct("store_id", rsd).alias("unique_store_cnt"),
-        F.approx_count_distinct(F.to_date("transaction_datetime"), rsd).alias("active_days"),
-    )
+        *[F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, bits)), F.lit(0)).alias(n) for n, c in counted.items()])
 
 
 def approx_purchase_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,9 +35,8 @@ def approx_purchase_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_segment_thresholds(profile: DataFrame, q: float = 0.75,
                               accuracy: int = QUANTILE_ACCURACY) -> dict[str, float | None]:
     """Approximate ``q`` quantile of each segment's source column over the profile."""
-    row = profile.agg(*[F.percentile_approx(F.col(src).cast("double"), q, accuracy).alias(flag)
-                        for flag, src in fe.SEGMENT_SOURCES.items()]).first()
-    return {flag: row[flag] for flag in fe.SEGMENT_SOURCES}
+    found = approx_quantiles(profile, list(fe.SEGMENT_SOURCES.values()), [q], accuracy)
+    return {flag: found[source][0] for flag, source in fe.SEGMENT_SOURCES.items()}
 
 
 def approx_quantile_segments(spark: SparkSession, data_dir: str) -> DataFrame:

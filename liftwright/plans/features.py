@@ -7,6 +7,9 @@ Each job takes the session and the folder holding ``members``,
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -193,13 +196,16 @@ def population_union_job(spark: SparkSession, data_dir: str) -> DataFrame:
                             read_table(spark, data_dir, "campaign_test"))
 
 
-def build_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 52-column store for both splits, as a lazy DataFrame (not written)."""
+def build_feature_store(spark: SparkSession, data_dir: str, T=None) -> DataFrame:
+    """The 52-column store for both splits, as a lazy DataFrame (not written).
+
+    Features are as of ``T``, by default the campaign date.
+    """
     tables = {n: read_table(spark, data_dir, n) for n in SCHEMAS}
     for name, df in tables.items():
         if name != "product_catalog":
             require_columns(df, ["client_id"], name)
-    T = fe.campaign_instant(tables["members"])
+    T = T or fe.campaign_instant(tables["members"])
     clients = fe.client_features(tables["members"], T)
     purchases = fe.purchase_features(tables["purchase_lines"], tables["product_catalog"], T)
     population = population_union(tables["campaign_train"], tables["campaign_test"])
@@ -217,16 +223,36 @@ def read_feature_store(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet(spark, path, FEATURE_STORE_COLUMNS)
 
 
-def write_new_feature_store(spark: SparkSession, data_dir: str) -> str:
-    """Build the store and write it, partitioned by split, to a new run folder; return the folder."""
-    path = new_run_dir(spark, "feature-store")
+def write_new_feature_store(spark: SparkSession, data_dir: str, output: str | None = None) -> str:
+    """Build the store and write it, partitioned by split, to ``output``, replacing what is there; return the folder.
+
+    Without ``output`` a new run folder is used.
+    """
+    path = output or new_run_dir(spark, "feature-store")
     write_feature_store(build_feature_store(spark, data_dir), path)
     return path
 
 
-def feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build the 52-column store, write it partitioned by split and return the written copy."""
-    return read_feature_store(spark, write_new_feature_store(spark, data_dir))
+    return read_feature_store(spark, write_new_feature_store(spark, data_dir, output))
+
+
+BACKFILL_DATES = (dt.datetime(2023, 5, 1), dt.datetime(2023, 6, 1), dt.datetime(2023, 7, 1))
+
+
+def feature_store_backfill(spark: SparkSession, data_dir: str, dates=BACKFILL_DATES, output: str | None = None) -> DataFrame:
+    """The feature store as of each of several dates, written partitioned by date and read back.
+
+    Each date is built on its own, so it does not depend on the others; a date
+    without purchase history raises an error. A rerun replaces what ``output``
+    holds; without it a new run folder is used.
+    """
+    stores = [build_feature_store(spark, data_dir, T).withColumn("campaign_date", ntz_literal(T)) for T in sorted(set(dates))]
+    path = output or new_run_dir(spark, "backfill")
+    write_parquet(reduce(DataFrame.unionByName, stores), path, partition_by="campaign_date")
+    date = F.col("campaign_date").cast("string").cast("timestamp_ntz").alias("campaign_date")
+    return spark.read.parquet(path).select(date, *FEATURE_STORE_COLUMNS)
 
 
 def parquet_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

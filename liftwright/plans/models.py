@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from liftwright.operators import metrics
 from liftwright.operators import models as mo
+from liftwright.operators.ranking import POSITION, running_totals
 from liftwright.operators.store import split_filter
 from liftwright.plans.features import read_feature_store, write_new_feature_store
 from liftwright.session import new_run_dir
@@ -38,22 +39,51 @@ def predict_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     return mo.score(models, train)
 
 
-def uplift_submission(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores for every test client; both models and the scores CSV are saved to a new run folder."""
+def uplift_submission(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Scores for every test client.
+
+    Both models go to ``output/models`` and the scores as CSV to
+    ``output/submission``, replacing what is there; without ``output`` a new run folder is used.
+    """
     _, test, models = fit_from_store(spark, data_dir)
-    run = new_run_dir(spark, "uplift-submission")
+    run = output or new_run_dir(spark, "uplift-submission")
     mo.save_models(models, f"{run}/models")
     scores = mo.score(models, test).select("client_id", F.col("uplift").alias("uplift_score")).checkpoint(eager=True)
-    write_csv_report(scores, f"{run}/submission")
+    write_csv_report(scores, f"{run}/submission", single_file=False)
     return scores
 
 
+def _outcomes(models, rows: DataFrame) -> DataFrame:
+    """client_id, outcome y, arm t and uplift score of labelled rows."""
+    return mo.score(models, rows, keep=("client_id", "treatment_flg", "target")).select(
+        "client_id", F.col("target").alias("y"), F.col("treatment_flg").alias("t"), F.col("uplift").alias("score")).checkpoint()
+
+
+def uplift_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed uplift of each tenth of the training clients, ranked by the fitted learner's score."""
+    train, _, models = fit_from_store(spark, data_dir)
+    return metrics.uplift_by_tenth(_outcomes(models, train))
+
+
+def uplift_cross_validation(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """uplift@30% and area under the Qini curve on clients the learner was not fitted on, fold by fold.
+
+    Clients are dealt to the folds in turn, in order of their ids.
+    """
+    train = split_filter(read_feature_store(spark, write_new_feature_store(spark, data_dir)), "train")
+    dealt = running_totals(train, [F.col("client_id")]).withColumn("_fold", (F.col(POSITION) - 1) % folds + 1).drop(POSITION).checkpoint()
+    rows = []
+    for fold in range(1, folds + 1):
+        models = mo.fit_two_models(dealt.where(F.col("_fold") != fold).drop("_fold"))
+        scored = _outcomes(models, dealt.where(F.col("_fold") == fold).drop("_fold"))
+        rows.append((fold, scored.count(), metrics.uplift_at_k(scored, 0.3).first()["uplift_at_k"], metrics.auuc(scored).first()["auuc"]))
+    return spark.createDataFrame(rows, "fold int, clients bigint, uplift_at_30 double, auuc double")
+
+
 def uplift_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """uplift@30% and the area under the Qini curve of the learner's scores on its training rows."""
     train, _, models = fit_from_store(spark, data_dir)
-    scored = mo.score(models, train, keep=("client_id", "treatment_flg", "target")).select(
-        "client_id", F.col("target").alias("y"), F.col("treatment_flg").alias("t"), F.col("uplift").alias("score"))
-    scored = scored.checkpoint(eager=True)
+    scored = _outcomes(models, train)
     at30 = metrics.uplift_at_k(scored, 0.3).select(F.col("uplift_at_k").alias("uplift_at_30"))
     area = metrics.auuc(scored)
     return _one_row(spark, at30, area)
@@ -85,12 +115,12 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     mo.save_models(models, f"{run}/models")
 
     fresh = spark.newSession()
-    loaded = mo.load_models(f"{run}/models", models[1].numeric, models[1].text)
+    loaded = mo.load_models(f"{run}/models", fresh)
     fresh_test = split_filter(read_feature_store(fresh, store_path), "test")
     after = mo.score(loaded, fresh_test).select("client_id", F.col("uplift").alias("uplift_score"))
     after.write.mode("overwrite").parquet(f"{run}/scores")
     scores = spark.read.parquet(f"{run}/scores")
-    write_csv_report(scores, f"{run}/scores_csv")
+    write_csv_report(scores, f"{run}/scores_csv", single_file=False)
     mismatched = (scores.join(before, on="client_id", how="full")
                   .where(~F.col("uplift_score").eqNullSafe(F.col("before"))).limit(1).count())
     if mismatched:

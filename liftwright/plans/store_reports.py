@@ -9,8 +9,9 @@ from liftwright.operators import distributions as dist
 from liftwright.operators import experiment as ex
 from liftwright.operators import profiling as pr
 from liftwright.operators.features import SEGMENT_COLUMNS
-from liftwright.operators.store import numeric_columns, split_filter
-from liftwright.plans.features import feature_store, client_features as client_features_job
+from liftwright.operators.store import SPLIT_COL, numeric_columns, split_filter
+from liftwright.plans.features import build_feature_store, feature_store, client_features as client_features_job
+from liftwright.session import ensure_checkpoint_dir
 
 KEY_FEATURES = ["total_spent", "transaction_cnt", "unique_product_cnt", "days_since_last_purchase",
                 "spent_last_30d", "spent_last_90d"]
@@ -21,28 +22,35 @@ SAMPLE_COLUMNS = ["client_id", "dataset_split", "treatment_flg", "target", "tota
 APPROX_ACCURACY = 10_000
 
 
-def _train(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split_filter(feature_store(spark, data_dir), "train")
+def _store(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The named store columns (all, if none are named), built once for a report; no store is written."""
+    ensure_checkpoint_dir(spark)
+    store = build_feature_store(spark, data_dir)
+    return (store.select(*columns) if columns else store).checkpoint()
+
+
+def _train(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return split_filter(_store(spark, data_dir, *columns), "train")
 
 
 def feature_missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of missing values per column of the finished store."""
-    return pr.missing_report(feature_store(spark, data_dir))
+    return pr.missing_report(_store(spark, data_dir))
 
 
 def constant_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric store columns holding at most one value, null counted as a value."""
-    return pr.constant_features(feature_store(spark, data_dir))
+    return pr.constant_features(_store(spark, data_dir))
 
 
 def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moments, extremes and exact quartiles of the key purchase features."""
-    return pr.summary_stats(feature_store(spark, data_dir), KEY_FEATURES, tie_break=["client_id", "dataset_split"])
+    return pr.summary_stats(_store(spark, data_dir, *KEY_FEATURES), KEY_FEATURES)
 
 
 def approx_summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """As summary_stats, with quartiles from one ``percentile_approx`` pass."""
-    return pr.summary_stats(feature_store(spark, data_dir), KEY_FEATURES, approx_accuracy=APPROX_ACCURACY)
+    """As summary_stats, with quartiles from bounded summaries."""
+    return pr.summary_stats(_store(spark, data_dir, *KEY_FEATURES), KEY_FEATURES, approx_accuracy=APPROX_ACCURACY)
 
 
 def describe_client_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +60,7 @@ def describe_client_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 50 store rows: train before test, each by client id."""
-    store = feature_store(spark, data_dir)
+    store = _store(spark, data_dir, *SAMPLE_COLUMNS)
     order = [F.when(F.col("dataset_split") == "train", 0).otherwise(1), F.col("client_id").asc(),
              F.col("treatment_flg").asc(), F.col("target").asc()]
     return pr.feature_sample(store, SAMPLE_COLUMNS, order, 50)
@@ -60,7 +68,7 @@ def feature_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histogram counts of the key purchase features on automatic bins."""
-    return dist.histogram(feature_store(spark, data_dir), KEY_FEATURES, tie_break=["client_id", "dataset_split"])
+    return dist.histogram(_store(spark, data_dir, *KEY_FEATURES), KEY_FEATURES)
 
 
 def feature_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,12 +78,12 @@ def feature_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairwise correlations of key purchase features and segment flags."""
-    return pr.correlation_matrix(feature_store(spark, data_dir), KEY_FEATURES + SEGMENT_COLUMNS)
+    return pr.correlation_matrix(_store(spark, data_dir, *KEY_FEATURES, *SEGMENT_COLUMNS), KEY_FEATURES + SEGMENT_COLUMNS)
 
 
 def segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store clients in and out of each purchase segment."""
-    return dist.segment_counts(feature_store(spark, data_dir), SEGMENT_COLUMNS)
+    return dist.segment_counts(_store(spark, data_dir, *SEGMENT_COLUMNS), SEGMENT_COLUMNS)
 
 
 def segment_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,3 +96,35 @@ def store_smd_report(spark: SparkSession, data_dir: str) -> DataFrame:
     train = _train(spark, data_dir)
     features = numeric_columns(train, exclude=("treatment_flg", "target"))
     return ex.smd_report(train, features, flag=True)
+
+
+def feature_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smoothed density curve of each key purchase feature over both splits."""
+    return dist.density_curve(_store(spark, data_dir, *KEY_FEATURES), KEY_FEATURES)
+
+
+def feature_drift_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standardised difference of every numeric store feature between the train and test splits."""
+    store = _store(spark, data_dir)
+    return ex.split_drift(store, numeric_columns(store, exclude=("treatment_flg", "target")), SPLIT_COL)
+
+
+def store_profile_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, repeats, missing and filled shares of every column of the written store, per split.
+
+    A split that lost a join shows as columns that hold nothing but fill values.
+    """
+    store = feature_store(spark, data_dir)
+    parts = []
+    for split in ("train", "test"):
+        rows = split_filter(store, split)
+        size = pr.table_overview(rows, split).where("rows > 0").select(F.col("table").alias(SPLIT_COL), "rows", "cols", "duplicates", "missing_total")
+        shares = []
+        for c in rows.columns:
+            missing = pr.is_missing(rows, c)
+            filled = missing | (F.col(c) == ("missing" if rows.schema[c].dataType.simpleString() == "string" else 0))
+            shares.append(F.struct(F.lit(c).alias("feature"), F.avg(missing.cast("int")).alias("missing_ratio"),
+                                   F.avg(filled.cast("int")).alias("filled_ratio")))
+        columns = rows.agg(F.array(*shares).alias("_s")).select(F.lit(split).alias(SPLIT_COL), F.inline("_s"))
+        parts.append(size.join(columns, SPLIT_COL).select(SPLIT_COL, "feature", "rows", "cols", "duplicates", "missing_total", "missing_ratio", "filled_ratio"))
+    return parts[0].union(parts[1])

@@ -16,6 +16,7 @@ from liftwright.session import new_run_dir
 from liftwright.sources import read_table
 from liftwright.streaming import purchases as sp
 
+# Matches the log as one Parquet file or as a folder of them.
 PURCHASE_FILES = "purchase_lines*.parquet"
 
 
@@ -74,17 +75,15 @@ def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
 def purchase_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-client totals kept by a stream over the purchase-log files."""
     out, ckpt = _folders(spark, "totals-stream")
-    stream_purchase_totals(spark, data_dir, read_table(spark, data_dir, "members"), out, ckpt,
-                           file_glob=PURCHASE_FILES).awaitTermination()
+    stream_purchase_totals(spark, f"{data_dir}/{PURCHASE_FILES}", read_table(spark, data_dir, "members"), out, ckpt).awaitTermination()
     return sp.latest_snapshot(spark, out)
 
 
 def recent_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Window features kept by a stream over the purchase-log files."""
     out, ckpt = _folders(spark, "windows-stream")
-    stream_recent_windows(spark, data_dir, read_table(spark, data_dir, "members"),
-                          read_table(spark, data_dir, "product_catalog"), out, ckpt,
-                          file_glob=PURCHASE_FILES).awaitTermination()
+    stream_recent_windows(spark, f"{data_dir}/{PURCHASE_FILES}", read_table(spark, data_dir, "members"),
+                          read_table(spark, data_dir, "product_catalog"), out, ckpt).awaitTermination()
     return recent_windows_snapshot(spark, out)
 
 
@@ -92,6 +91,5 @@ def purchase_features_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full purchase profile kept by a stream over the purchase-log files."""
     out, ckpt = _folders(spark, "features-stream")
     members = read_table(spark, data_dir, "members")
-    stream_purchase_features(spark, data_dir, members, read_table(spark, data_dir, "product_catalog"), out, ckpt,
-                             file_glob=PURCHASE_FILES).awaitTermination()
+    stream_purchase_features(spark, f"{data_dir}/{PURCHASE_FILES}", members, read_table(spark, data_dir, "product_catalog"), out, ckpt).awaitTermination()
     return purchase_features_snapshot(spark, out, members)

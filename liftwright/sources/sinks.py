@@ -4,20 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# A report bigger than this is written by many tasks instead of one file.
-SINGLE_FILE_REPORT_ROWS = 1_000_000
 
+def write_csv_report(df: DataFrame, path: str, single_file: bool = True) -> str:
+    """Write a table as CSV with a header, replacing what is there.
 
-def write_csv_report(df: DataFrame, path: str, single_file_rows: int = SINGLE_FILE_REPORT_ROWS) -> str:
-    """Write a table as CSV with a header; small reports become one file.
-
-    Collapsing to one task is only done after checking the row count, so a
-    large table (scores for every client, say) is still written in parallel.
+    Reports are small by nature and become one file; pass ``single_file=False``
+    for tables that grow with the data, such as scores for every client.
     """
-    out = df
-    if df.count() <= single_file_rows:
-        out = df.coalesce(1)
-    out.write.mode("overwrite").option("header", True).csv(path)
+    (df.coalesce(1) if single_file else df).write.mode("overwrite").option("header", True).csv(path)
     return path
 
 

@@ -2,6 +2,7 @@
 
 import pytest
 
+from liftwright.plans import data_checks as dc
 from liftwright.plans import experiment as ex
 from liftwright.plans import experiment_sql as exsql
 from liftwright.plans import features as fe
@@ -11,6 +12,8 @@ from liftwright.plans import profiling_sql as prsql
 from oracle import compare, run_sql
 
 CASES = {
+    "join_key_check": (dc.join_key_check, dc.JOIN_KEY_SQL),
+    "receipt_reconciliation": (dc.receipt_reconciliation, dc.RECEIPT_SQL),
     "campaign_date": (fe.campaign_date, fsql.CAMPAIGN_DATE_SQL),
     "members_scan": (fe.members_scan_job, fsql.MEMBERS_SCAN_SQL),
     "client_features": (fe.client_features, fsql.CLIENT_FEATURES_SQL),

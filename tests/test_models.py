@@ -78,7 +78,7 @@ def test_save_and_load_score_identically(spark, experiment, scratch):
     models = mo.fit_two_models(experiment)
     before = {r["client_id"]: r["uplift"] for r in mo.score(models, experiment).collect()}
     mo.save_models(models, f"{scratch}/models")
-    loaded = mo.load_models(f"{scratch}/models", models[1].numeric, models[1].text)
+    loaded = mo.load_models(f"{scratch}/models")
     after = {r["client_id"]: r["uplift"] for r in mo.score(loaded, spark.newSession().createDataFrame(
         experiment.toPandas())).collect()}
     assert before == after
