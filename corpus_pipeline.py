@@ -31,7 +31,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages of 400 or more bytes that occur more than once, and characters broken by a cut."""
     cut = suffix_dedup.remove_repeats(docs)
-    text = F.replace(F.decode("kept", "UTF-8"), F.lit("�"), F.lit(""))
+    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
     changed = cut.where("n_removed > 0").select("doc_id", text.alias("_text"))
     joined = docs.join(changed, "doc_id", "left").withColumn("text", F.coalesce("_text", "text"))
     return joined.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
