@@ -163,9 +163,8 @@ def _settle(units: DataFrame) -> tuple[DataFrame, DataFrame]:
     wholes, some windows may repeat: one unit of each whole stays open.
     """
     several = units.groupBy("core").agg(F.sum("copies").alias("n")).where("n > 1").select("core")
-    units = units.join(_sized(several), "core", "left_semi")
     place = F.min(F.struct(*UNIT)).alias("unit")
-    grouped = units.groupBy("core", "whole").agg(F.sum("copies").alias("copies"), place).checkpoint()
+    grouped = units.join(_sized(several), "core", "left_semi").groupBy("core", "whole").agg(F.sum("copies").alias("copies"), place).checkpoint()
     repeated = units.join(_sized(grouped.where("copies > 1").select("core", "whole")), ["core", "whole"], "left_semi")
     mixed = grouped.groupBy("core").count().where("count > 1").select("core")
     return repeated.select(*UNIT), grouped.join(_sized(mixed), "core", "left_semi").select("unit.*", "copies")
@@ -233,7 +232,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     found = index.suffixes().join(_sized(reduce(DataFrame.union, heads).distinct()), HEADS, "left_semi")
     starts = repeated_starts(keyed, found, match, folder).checkpoint()
     few = starts.count() <= SENT_ROWS
-    spans = starts.groupBy(*KEY).agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    spans = starts.groupBy(*KEY).agg(F.collect_list(F.shiftleft(F.col("first").cast("long"), 32) + F.col("last")).alias("spans"))  # one number for a run
 
     def run(batches_):
         for batch in batches_:
@@ -247,10 +246,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         run, f"`{id_col}` {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
 
 
-def _cut(data: bytes, spans: list[dict], match: int) -> tuple[int, int, int, bytes]:
-    """Sizes before and cut, number of runs cut, and what is left."""
+def _cut(data: bytes, spans: list[int], match: int) -> tuple[int, int, int, bytes]:
+    """Sizes before and cut, number of runs cut, and what is left; a span is first << 32 | last."""
     kept, at, runs = [], 0, 0
-    for first, last in sorted((s["first"], s["last"]) for s in spans):
+    for first, last in (divmod(s, 1 << 32) for s in sorted(spans)):
         if first > at or not runs:
             kept.append(data[at:first])
             runs += 1
