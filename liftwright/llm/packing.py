@@ -69,8 +69,8 @@ def pack(sizes: DataFrame, budget: int, buckets: int = 16, id_col: str = "doc_id
     """
     size = F.greatest(F.coalesce(F.col(size_col), F.lit(0)), F.lit(0)).cast("long")
     rows = sizes.select(F.col(id_col), size.alias(size_col))
-    histogram = rows.groupBy(_rounded(F.col(size_col)).alias("length")).count().orderBy("length").toPandas()
-    if histogram.empty:
+    histogram = rows.groupBy(_rounded(F.col(size_col)).alias("length")).count().orderBy("length").toArrow()
+    if not len(histogram):
         bounds = [0]
     else:
         bounds = bucket_bounds(histogram["length"].to_numpy(), histogram["count"].to_numpy(), buckets)

@@ -13,12 +13,14 @@ reaches is then settled exactly, in `repeated_starts`.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StructType
 from xxhash import xxh3_64_intdigest
 
 from liftwright.llm.words import slices
@@ -41,10 +43,11 @@ def _sized(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= SENT_ROWS else rows
 
 
-def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def _keyed(docs: DataFrame, id_col: str, text_col: str, keep: Sequence[str] = ()) -> DataFrame:
     text = F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")
-    rows = docs.select(F.col(id_col).alias("id"), text)
-    return rows.select(F.xxhash64("id", "text").alias("doc_a"), F.hash("text", "id").alias("doc_b"), "id", "text")
+    rest = {f"rest_{i}": F.col(c) for i, c in enumerate(keep)}
+    rows = docs.select(F.col(id_col).alias("id"), text, *[c.alias(n) for n, c in rest.items()])
+    return rows.select(F.xxhash64("id", "text").alias("doc_a"), F.hash("text", "id").alias("doc_b"), "id", "text", *rest)
 
 
 def _hashes(data: np.ndarray) -> np.ndarray:
@@ -159,13 +162,13 @@ def _settle(units: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     ``core`` stands for the bytes that all windows of a unit share, ``whole``
     for all bytes in them, ``copies`` for how many such units there are. If
-    ``whole`` occurs twice, all its windows repeat. If a core has several
-    wholes, some windows may repeat: one unit of each whole stays open.
+    ``whole`` occurs twice, all its windows repeat; equal wholes have equal
+    cores, so one number names a unit's bytes. If a core has several wholes, some windows may repeat: one unit of each whole stays open.
     """
     several = units.groupBy("core").agg(F.sum("copies").alias("n")).where("n > 1").select("core")
     place = F.min(F.struct(*UNIT)).alias("unit")
     grouped = units.join(_sized(several), "core", "left_semi").groupBy("core", "whole").agg(F.sum("copies").alias("copies"), place).checkpoint()
-    repeated = units.join(_sized(grouped.where("copies > 1").select("core", "whole")), ["core", "whole"], "left_semi")
+    repeated = units.join(_sized(grouped.where("copies > 1").select("whole")), "whole", "left_semi")
     mixed = grouped.groupBy("core").count().where("count > 1").select("core")
     return repeated.select(*UNIT), grouped.join(_sized(mixed), "core", "left_semi").select("unit.*", "copies")
 
@@ -212,7 +215,8 @@ def repeated_starts(keyed: DataFrame, found: DataFrame, match: int, folder: str)
     return reduce(DataFrame.union, [whole, runs, single])
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", match: int = 400, batches: int = 4) -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", match: int = 400, batches: int = 4,
+                   keep: Sequence[str] = ()) -> DataFrame:
     """Cut every byte that lies in a ``match``-byte string which also starts elsewhere, in any document or the same.
 
     Texts are UTF-8 bytes, null counts as empty; matches never cross documents.
@@ -220,16 +224,17 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     enter the index in ``batches`` batches. Returns per row ``id_col``,
     n_bytes, n_removed, n_spans (maximal runs cut) and kept, the remaining
     bytes, which may begin or end inside a character. A repeated row is another
-    document. Other columns are dropped.
+    document. Of the other columns, those named in ``keep`` follow unchanged.
     """
     if match < HEAD + STEP:
         raise ValueError(f"matches of under {HEAD + STEP} bytes cannot be sampled")
     spark = docs.sparkSession
     folder = new_run_dir(spark, "suffixes")
-    keyed = _keyed(docs, id_col, text_col)
+    keyed = _keyed(docs, id_col, text_col, keep)
     index = SuffixIndex(spark, folder, match)
     heads = [index.add(keyed.where(F.pmod("doc_a", F.lit(batches)) == i)) for i in range(batches)]
-    found = index.suffixes().join(_sized(reduce(DataFrame.union, heads).distinct()), HEADS, "left_semi")
+    # The core covers the head, so it is enough to find a suffix by.
+    found = index.suffixes().join(_sized(reduce(DataFrame.union, heads).select("core").distinct()), "core", "left_semi")
     starts = repeated_starts(keyed, found, match, folder).checkpoint()
     few = starts.count() <= SENT_ROWS
     spans = starts.groupBy(*KEY).agg(F.collect_list(F.shiftleft(F.col("first").cast("long"), 32) + F.col("last")).alias("spans"))  # one number for a run
@@ -239,11 +244,15 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             for part in slices(batch, "text"):
                 rows = [_cut((t or "").encode(), s or [], match) for t, s in zip(part.column(1).to_pylist(), part.column(2).to_pylist())]
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 3 + [pa.binary()])]
-                yield pa.RecordBatch.from_arrays([part.column(0), *columns], [id_col, "n_bytes", "n_removed", "n_spans", "kept"])
-
-    kind = docs.schema[id_col].dataType.simpleString()
-    return keyed.join(F.broadcast(spans) if few else spans, KEY, "left").select("id", "text", "spans").mapInArrow(
-        run, f"`{id_col}` {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
+                yield pa.RecordBatch.from_arrays([part.column(0), *columns, *part.columns[3:]], names)
+
+    schema = StructType().add(id_col, docs.schema[id_col].dataType)
+    schema = schema.add("n_bytes", LongType()).add("n_removed", LongType()).add("n_spans", LongType()).add("kept", BinaryType())
+    for column in keep:
+        schema = schema.add(column, docs.schema[column].dataType)
+    names = schema.names
+    rest = [f"rest_{i}" for i in range(len(keep))]
+    return keyed.join(F.broadcast(spans) if few else spans, KEY, "left").select("id", "text", "spans", *rest).mapInArrow(run, schema)
 
 
 def _cut(data: bytes, spans: list[int], match: int) -> tuple[int, int, int, bytes]:

@@ -109,8 +109,8 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
     seen = rows.select("label", F.explode("terms").alias("term")).groupBy("term").agg(F.count("label").alias("n"), F.sum("label").alias("a"))
     expected = F.col("n") * toxic / n
     chi = (F.col("a") - expected) ** 2 / (expected * (1 - F.col("n") / n) * (1 - toxic / n))
-    best = seen.where(F.col("n").between(3, n - 1)).orderBy(chi.desc(), "term").limit(selected).toPandas()
-    features = np.sort(best["term"].to_numpy())
+    best = seen.where(F.col("n").between(3, n - 1)).orderBy(chi.desc(), "term").limit(selected).toArrow()
+    features = np.sort(best.column("term").to_numpy())
     known = F.array(*[F.lit(int(f)) for f in features]).cast("array<int>")
     table = rows.select("label", F.array_intersect("terms", known).alias("terms")).toArrow()
     x = np.zeros((len(table), len(features)), np.float32)
