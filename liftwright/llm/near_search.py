@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from liftwright.llm.exact_search import blocks, matrices, query_rows
 
-# Rows from which the typical distance between neighbours is estimated.
+# Rows, about, from which each query's distance to its neighbours is estimated.
 FIT_ROWS = 2000
 
 
@@ -65,15 +65,30 @@ class Tables:
         return out
 
 
-def _typical_distance(vectors: DataFrame) -> float:
-    """Median distance from a row to its tenth neighbour among `FIT_ROWS` rows; 1 if there are too few."""
-    found = matrices(vectors.select("vector").where("vector is not null").limit(FIT_ROWS).toArrow().column(0).combine_chunks())
-    if not found:
-        return 1.0
-    _, x = max(found.values(), key=lambda f: len(f[0]))
+def _sample(vectors: DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Ids and vectors of about `FIT_ROWS` rows spread over the whole table, by length."""
+    usable = vectors.where("vector is not null")
+    picked = usable.where(F.pmod(F.xxhash64("id"), F.lit(max(usable.count(), 1))) < FIT_ROWS)
+    rows = query_rows(picked, "id", "vector").toArrow().combine_chunks()
+    found = matrices(rows.column("vector").combine_chunks())
+    return {n: (rows.column("id").to_numpy()[at[x.any(1)]], x[x.any(1)]) for n, (at, x) in found.items()}
+
+
+def reach(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, x: np.ndarray, k: int) -> np.ndarray:
+    """Distance from each query to its k-th neighbour among some rows of the table; infinite if they are too few.
+
+    Its k nearest of all rows lie no farther away. Distances that rounding may
+    have made are raised to a millionth of the query's length.
+    """
+    out = np.full(len(queries), np.inf)
     norms = (x * x).sum(1)
-    squares = np.sort(np.maximum(norms[:, None] + norms - 2 * x @ x.T, 0), axis=1)
-    return float(np.sqrt(np.median(squares[:, min(10, len(x) - 1)]))) or 1.0
+    for i in range(0, len(queries) if len(x) >= k else 0, 512):
+        some = queries[i : i + 512]
+        own = (some * some).sum(1)
+        squares = np.maximum(own[:, None] + norms - 2 * some @ x.T, 1e-12 * own[:, None])
+        squares[query_ids[i : i + 512, None] == ids] = np.inf
+        out[i : i + 512] = np.sqrt(np.partition(squares, k - 1, axis=1)[:, k - 1])
+    return out
 
 
 def near_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "vec_id", vector_col: str = "embedding",
@@ -82,9 +97,10 @@ def near_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col:
 
     Every task hashes its own rows into ``tables`` tables, visits the ``probes``
     most promising cells of each for every query, and measures the exact distance to all
-    rows found there; the nearest of all tasks are merged. Cells are ``width``
-    times as wide as a typical neighbour distance, taken from up to `FIT_ROWS`
-    rows. If the visited cells hold fewer than k rows in a task, it measures all its rows.
+    rows found there; the nearest of all tasks are merged. A query's cells are at least ``width``
+    times as wide as its distance to the k-th neighbour among about `FIT_ROWS` rows
+    from all over the table, so they fit where rows lie close together and where
+    they do not. If the visited cells hold fewer than k rows in a task, it measures all its rows.
 
     A row is no neighbour of a query of its own id, nor one of another length.
     Vectors that are null, empty, zero or hold null or non-finite components
@@ -94,14 +110,18 @@ def near_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col:
     """
     spark = vectors.sparkSession
     picked = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector")).where("id is not null")
-    cell = width * _typical_distance(picked)
+    sample = _sample(picked)
 
     def search(block: pa.Table) -> DataFrame:
         asked = {}
         for n, (at, x) in matrices(block.column("vector").combine_chunks()).items():
-            some = x.any(1)
-            if some.any():
-                asked[n] = block.column("id").to_numpy()[at[some]], x[some], Tables(n, tables, projections, cell).probes(x[some], probes)
+            at, x = at[x.any(1)], x[x.any(1)]
+            ids = block.column("id").to_numpy()[at]
+            # Widths are rounded up to quarter powers of two: queries of one width share their tables.
+            cells = 2 ** (np.ceil(4 * np.log2(width * reach(ids, x, *sample.get(n, (ids[:0], x[:0])), k))) / 4)
+            for cell in np.unique(cells).tolist():
+                own = cells == cell
+                asked.setdefault(n, []).append((cell, ids[own], x[own], Tables(n, tables, projections, cell).probes(x[own], probes)))
         sent = spark.sparkContext.broadcast(asked)
 
         def run(batches):
@@ -109,8 +129,8 @@ def near_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col:
                 own = batch.column(0).to_numpy(zero_copy_only=False)
                 for n, (at, x) in matrices(batch.column(1)).items():
                     some = x.any(1)
-                    if n in sent.value and some.any():
-                        yield from _search(own[at[some]], x[some], Tables(n, tables, projections, cell), *sent.value[n], k)
+                    for cell, *queries_ in sent.value.get(n, []) if some.any() else []:
+                        yield from _search(own[at[some]], x[some], Tables(n, tables, projections, cell), *queries_, k)
 
         return picked.mapInArrow(run, "query_id bigint, id bigint, score double")
 

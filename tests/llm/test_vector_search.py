@@ -41,6 +41,22 @@ def test_near_neighbours_reach_the_recall(table):
     assert len(found) == 90 and np.mean(found) >= 0.9
 
 
+def test_recall_holds_where_the_first_rows_are_dense(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(6000, 64))
+    x[:2500] *= 0.5
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>").coalesce(1)
+    got = near_search.near_neighbours(vectors, vectors.where("vec_id % 50 = 0"), k=10).toPandas()
+    found = {}
+    for q, rows in got.groupby("query_id"):
+        distance = ((x - x[q]) ** 2).sum(1)
+        distance[q] = np.inf
+        found[q] = len(set(np.argsort(distance)[:10]) & set(rows.vec_id)) / 10
+    assert len(found) == 120
+    assert np.mean([r for q, r in found.items() if q < 2500]) >= 0.9
+    assert np.mean([r for q, r in found.items() if q >= 2500]) >= 0.9
+
+
 def test_empty_tables(table):
     _, vectors = table
     none = vectors.limit(0)
