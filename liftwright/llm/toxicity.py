@@ -89,12 +89,13 @@ def _hashed_terms(docs: DataFrame, text_col: str, label_col: str) -> DataFrame:
 
 
 def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", selected: int = 400,
-                 fit_rows: int = FIT_ROWS) -> FactorizationMachine:
+                 fit_rows: int = FIT_ROWS, id_col: str = "doc_id") -> FactorizationMachine:
     """Fit a factorization machine to texts labelled 1 (toxic) or 0.
 
     The ``selected`` hashed terms that tell the labels apart best (by chi-square
     over the fitted rows) are its features. Rows without a label are ignored;
-    of more than ``fit_rows`` rows a sample of about that size is fitted. Both
+    of more than ``fit_rows`` rows a sample of about that size is fitted, drawn by
+    ``id_col`` and text so that copies of a text are thinned out like all other rows. Both
     labels must occur.
     """
     rows = labelled.where(F.col(label_col).isin(0, 1))
@@ -103,7 +104,7 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
         raise ValueError("fitting needs texts of both labels")
     total = sum(counts.values())
     if total > fit_rows:
-        rows = rows.where(F.pmod(F.xxhash64(text_col), F.lit(1_000_000)) < int(fit_rows / total * 1_000_000))
+        rows = rows.where(F.pmod(F.xxhash64(id_col, text_col), F.lit(total)) < fit_rows)
     rows = _hashed_terms(rows, text_col, label_col).checkpoint()
     n, toxic = rows.agg(F.count("label"), F.sum("label")).first()
     seen = rows.select("label", F.explode("terms").alias("term")).groupBy("term").agg(F.count("label").alias("n"), F.sum("label").alias("a"))

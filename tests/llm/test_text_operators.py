@@ -156,6 +156,15 @@ def test_chats_of_many_layouts(spark):
     assert all(mark not in chat.escape(mark) for mark in ("<|turn|>", "</s>", "<s>", "[INST]", "[/INST]"))
 
 
+def test_toxicity_sample_thins_out_copies(spark, monkeypatch):
+    # Made-up texts; a third are null and a third are copies of one text.
+    rows = [(i, [None, "blorg snark", f"plain {i % 7}"][i % 3], int(i % 3 == 1)) for i in range(6000)]
+    fitted = []
+    monkeypatch.setattr(toxicity, "fit_machine", lambda features, x, y: fitted.append(y))
+    toxicity.fit_toxicity(spark.createDataFrame(rows, "doc_id long, text string, toxic int"), fit_rows=600)
+    assert 450 < len(fitted[0]) < 750 and 0.25 < fitted[0].mean() < 0.42
+
+
 def test_toxicity_learns_words_that_matter_only_together(spark, docs):
     rng = random.Random(7)
     rows = []
