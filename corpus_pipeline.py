@@ -14,18 +14,17 @@ from liftwright.session import ensure_checkpoint_dir, new_run_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that a model fitted to the labels finds toxic."""
+    """Drop documents that a model fitted to the labels finds toxic; each row is judged by its own text, with or without an id."""
     ensure_checkpoint_dir(spark)
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
     model = toxicity.fit_toxicity(docs.where(~queries.held_out()).select("doc_id", "text").join(labels, "doc_id"))
-    toxic = toxicity.score_toxicity(docs, model).where("toxicity >= 0.5").select("doc_id")
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    rest = [c for c in docs.columns if c != "doc_id"]
+    return toxicity.score_toxicity(docs, model, out="_toxicity", keep=rest).where("_toxicity < 0.5").select(docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs, shingle=3, radius=2)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    """Keep one document of each group of near duplicates: the one with the smallest id, or one without an id if none has any."""
+    return simhash.drop_near_duplicates(docs, shingle=3, radius=2)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

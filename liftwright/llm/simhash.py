@@ -205,3 +205,26 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     found = prints.join(named, "fingerprint", "left")
     component = F.when(F.col(id_col).isNotNull(), F.col("component_id"))
     return found.select(id_col, "fingerprint", component.alias("component_id"))
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, radius: int = 2) -> DataFrame:
+    """One row of each group of near duplicates, with all its columns: that of the smallest id.
+
+    Groups are those of `near_duplicates`, but every row counts as a document of
+    its own: rows without an id are grouped too and stay only if no row of their group
+    has one, and rows under one id are told apart by their texts. Of rows with the same id
+    and text any one may stay.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    # 96 bits stand for a row's id and text.
+    own = {"_row_a": F.xxhash64(id_col, text_col), "_row_b": F.hash(text_col, id_col)}
+    row = F.struct(F.col(id_col).isNull().alias("last"), F.col(id_col).alias("id"), *[c.alias(n) for n, c in own.items()])
+    prints = fingerprints(docs.select(row.alias("row"), text_col), "row", text_col, shingle)
+    counted = prints.groupBy("fingerprint", "row").agg(F.count("*").alias("copies"))
+    first = F.min(F.struct("row", "copies")).alias("first")
+    nodes = counted.groupBy("fingerprint").agg(first).withColumn("node", F.col("fingerprint")).checkpoint()
+    linked = connected_components(links_within(nodes, radius))
+    grouped = nodes.join(linked, "node", "left").groupBy(F.coalesce("component", "node").alias("group")).agg(F.min("first").alias("first"))
+    kept = docs.withColumns(own).join(grouped.select("first.row._row_a", "first.row._row_b", "first.copies").checkpoint(), list(own))
+    several = kept.where("copies > 1").dropDuplicates(list(own))
+    return kept.where("copies = 1").union(several).select(docs.columns)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,6 +10,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructType
 from xxhash import xxh3_64_intdigest
 
 from liftwright.llm.words import per_word, slices
@@ -121,11 +123,11 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
 
 
 def score_toxicity(docs: DataFrame, machine: FactorizationMachine, id_col: str = "doc_id", text_col: str = "text",
-                   out: str = "toxicity") -> DataFrame:
+                   out: str = "toxicity", keep: Sequence[str] = ()) -> DataFrame:
     """``id_col`` and the probability (0 to 1) that the whole text is toxic.
 
     Null and empty texts get the score of a text without known terms. Repeated
-    rows stay; other columns are dropped.
+    rows stay. Of the other columns, those named in ``keep`` follow unchanged.
     """
     sent = docs.sparkSession.sparkContext.broadcast(machine)
 
@@ -147,7 +149,10 @@ def score_toxicity(docs: DataFrame, machine: FactorizationMachine, id_col: str =
                     x = np.zeros((len(own) - 1, len(place)), np.float32)
                     x[np.repeat(np.arange(len(x)), np.diff(own)), terms[own[0] : own[-1]]] = 1
                     scores.append(model.score(x).astype(np.float64))
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(np.concatenate(scores))], [id_col, out])
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(np.concatenate(scores)), *part.columns[2:]], schema.names)
 
-    picked = docs.select(F.col(id_col), F.col(text_col).cast("string").alias("_text"))
-    return picked.mapInArrow(run, f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, `{out}` double")
+    schema = StructType().add(id_col, docs.schema[id_col].dataType).add(out, DoubleType())
+    for column in keep:
+        schema = schema.add(column, docs.schema[column].dataType)
+    rest = [F.col(c).alias(f"_rest_{i}") for i, c in enumerate(keep)]
+    return docs.select(F.col(id_col), F.col(text_col).cast("string").alias("_text"), *rest).mapInArrow(run, schema)

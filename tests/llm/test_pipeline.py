@@ -1,4 +1,4 @@
-"""The pipeline's cuts leave readable text."""
+"""The pipeline's stages on rows made up for the tests."""
 
 import os
 import sys
@@ -15,3 +15,21 @@ def test_cuts_inside_characters_leave_valid_text(spark):
     got = {r.doc_id: r for r in corpus_pipeline.cut_repeats(spark, docs, "").collect()}
     assert len(got) == 3 and got[3].text is None
     assert all(got[i].n_chars == len(got[i].text) <= 1 for i in (1, 2))
+
+
+def test_rows_without_or_with_repeated_ids_are_judged_one_by_one(spark, scratch):
+    # Made-up texts; those with "snark" are labelled toxic.
+    known = [(i, f"{'snark' if i % 2 else 'plain'} text") for i in range(100, 300)]
+    rows = [(None, "snark text"), (None, "plain text"), (7, "snark text"), (7, "plain text")]
+    spark.createDataFrame([(i, i % 2) for i, _ in known], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    docs = spark.createDataFrame(known + rows, "doc_id long, text string")
+    left = [(r.doc_id, r.text) for r in corpus_pipeline.drop_toxic(spark, docs, scratch).collect()]
+    assert len(left) == 102 and {t for _, t in left} == {"plain text"} and (None, "plain text") in left and (7, "plain text") in left
+
+
+def test_one_row_of_each_group_of_copies_stays(spark):
+    rows = [(None, "only without an id"), (None, "only without an id"), (None, "shared text"), (5, "shared text"), (4, "shared text"),
+            (4, "shared text"), (4, "another text under the same id"), (9, "a text of its own")]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, lang string")
+    left = [tuple(r) for r in corpus_pipeline.drop_copies(spark, docs, "").collect()]
+    assert len(left) == 4 and set(left) == {(*rows[i], "x") for i in (0, 4, 6, 7)}
