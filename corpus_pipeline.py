@@ -31,10 +31,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     """Cut passages of 400 or more bytes that occur more than once, and characters broken by a cut."""
     rest = F.struct(*[c for c in docs.columns if c not in ("doc_id", "text")])
     rows = docs.select("doc_id", "text", rest.alias("rest"), F.col("text").isNull().alias("blank"))
-    cut = suffix_dedup.remove_repeats(rows, keep=["rest", "blank"])
-    left = F.col("kept").cast("string")
-    mended = F.when(F.col("n_removed") > 0, F.replace(F.make_valid_utf8(left), F.lit("�"), F.lit(""))).otherwise(left)
-    cut = cut.select("doc_id", F.when(~F.col("blank"), mended).alias("text"), "rest")
+    cut = suffix_dedup.remove_repeats(rows, keep=["rest", "blank"], characters=True)
+    cut = cut.select("doc_id", F.when(~F.col("blank"), F.col("kept").cast("string")).alias("text"), "rest")
     own = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return cut.select(*[own.get(c, F.col("rest").getField(c)).alias(c) for c in docs.columns])
 

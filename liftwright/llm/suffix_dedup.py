@@ -216,15 +216,15 @@ def repeated_starts(keyed: DataFrame, found: DataFrame, match: int, folder: str)
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", match: int = 400, batches: int = 4,
-                   keep: Sequence[str] = ()) -> DataFrame:
+                   keep: Sequence[str] = (), characters: bool = False) -> DataFrame:
     """Cut every byte that lies in a ``match``-byte string which also starts elsewhere, in any document or the same.
 
     Texts are UTF-8 bytes, null counts as empty; matches never cross documents.
     All copies are cut, the first too, judged on the texts as given. Documents
     enter the index in ``batches`` batches. Returns per row ``id_col``,
     n_bytes, n_removed, n_spans (maximal runs cut) and kept, the remaining
-    bytes, which may begin or end inside a character. A repeated row is another
-    document. Of the other columns, those named in ``keep`` follow unchanged.
+    bytes, which may begin or end inside a character; with ``characters``, one that is
+    cut in part goes as a whole. A repeated row is another document. Of the other columns, those named in ``keep`` follow unchanged.
     """
     if match < HEAD + STEP:
         raise ValueError(f"matches of under {HEAD + STEP} bytes cannot be sampled")
@@ -242,7 +242,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def run(batches_):
         for batch in batches_:
             for part in slices(batch, "text"):
-                rows = [_cut((t or "").encode(), s or [], match) for t, s in zip(part.column(1).to_pylist(), part.column(2).to_pylist())]
+                rows = [_cut((t or "").encode(), s or [], match, characters) for t, s in zip(part.column(1).to_pylist(), part.column(2).to_pylist())]
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 3 + [pa.binary()])]
                 yield pa.RecordBatch.from_arrays([part.column(0), *columns, *part.columns[3:]], names)
 
@@ -255,7 +255,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return keyed.join(F.broadcast(spans) if few else spans, KEY, "left").select("id", "text", "spans", *rest).mapInArrow(run, schema)
 
 
-def _cut(data: bytes, spans: list[int], match: int) -> tuple[int, int, int, bytes]:
+def _cut(data: bytes, spans: list[int], match: int, characters: bool = False) -> tuple[int, int, int, bytes]:
     """Sizes before and cut, number of runs cut, and what is left; a span is first << 32 | last."""
     kept, at, runs = [], 0, 0
     for first, last in (divmod(s, 1 << 32) for s in sorted(spans)):
@@ -263,5 +263,8 @@ def _cut(data: bytes, spans: list[int], match: int) -> tuple[int, int, int, byte
             kept.append(data[at:first])
             runs += 1
         at = max(at, last + match)
-    left = b"".join([*kept, data[at:]])
+    kept.append(data[at:])
+    if characters:  # pieces of valid text are broken at their ends only
+        kept = [piece.decode(errors="ignore").encode() for piece in kept]
+    left = b"".join(kept)
     return len(data), len(data) - len(left), runs, left

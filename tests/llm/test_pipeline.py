@@ -10,10 +10,11 @@ import corpus_pipeline
 
 def test_cuts_inside_characters_leave_valid_text(spark):
     # Made-up texts: the repeat begins and ends inside two-byte characters.
-    rows = [(1, "ê" + "é" * 3 + "ab" * 300, "a", "s", 0), (2, "à" + "é" * 3 + "ab" * 300, "b", "s", 0), (3, None, None, None, None)]
+    rows = [(1, "ê" + "é" * 3 + "ab" * 300, "a", "s", 0), (2, "à" + "é" * 3 + "ab" * 300, "b", "s", 0), (3, None, None, None, None),
+            (4, "\ufffd stays " + "ab" * 300, "a", "s", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     got = {r.doc_id: r for r in corpus_pipeline.cut_repeats(spark, docs, "").collect()}
-    assert len(got) == 3 and got[3].text is None
+    assert len(got) == 4 and got[3].text is None and got[4].text == "\ufffd stays "
     assert all(got[i].n_chars == len(got[i].text) <= 1 for i in (1, 2))
 
 

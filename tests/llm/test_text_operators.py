@@ -138,6 +138,13 @@ def test_repeats_are_cut_exactly(spark, docs, monkeypatch, sent):
         assert suffix_dedup.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_characters_cut_in_part_go_as_a_whole():
+    # Made-up text with a replacement character of its own; the cut runs from inside "é" to inside "中".
+    data = "\ufffdaé----中b\ufffd".encode()
+    assert suffix_dedup._cut(data, [5 << 32 | 5], 6, True)[3].decode() == "\ufffdab\ufffd"
+    assert suffix_dedup._cut(data, [5 << 32 | 5], 6)[3] == data[:5] + data[11:]
+
+
 def test_chats_of_many_layouts(spark):
     # Chat turns made up for the test; some hold control strings.
     records = [
