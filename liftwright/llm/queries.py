@@ -11,7 +11,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftwright.llm import chat, encode, exact_search, near_search, packing, simhash, suffix_dedup, token_counts, token_files, toxicity
+from liftwright.llm import (
+    centroids,
+    chat,
+    encode,
+    exact_search,
+    importance,
+    near_search,
+    packing,
+    sanitise,
+    simhash,
+    suffix_dedup,
+    token_counts,
+    token_files,
+    toxicity,
+)
 from liftwright.session import ensure_checkpoint_dir, new_run_dir
 
 VOCABULARY = "word_bpe_49k.json"
@@ -108,3 +122,40 @@ def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint of every document and the near-duplicate group it belongs to."""
     found = simhash.near_duplicates(_table(spark, data_dir, "documents"), shingle=3, radius=2)
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def _spans_of(*kinds: str) -> F.Column:
+    return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+
+def _span_list(spans: F.Column) -> F.Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def private_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data found in every document, and the words that would reveal it."""
+    ensure_checkpoint_dir(spark)
+    found = sanitise.sanitise(_table(spark, data_dir, "documents"))
+    counts = [F.size(_spans_of(k)).cast("long").alias(f"n_{k}") for k in sanitise.PATTERN_KINDS]
+    return found.select("doc_id", *counts, F.sha2(_span_list(_spans_of(*sanitise.PATTERN_KINDS)), 256).alias("base_sha256"), _span_list(F.col("spans")).alias("spans"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each 64-component vector's cluster of 40, with its distance and a digest of the cluster's centroid."""
+    ensure_checkpoint_dir(spark)
+    vectors = _table(spark, data_dir, "embeddings")
+    middle = centroids.fit_centroids(vectors, k=40, rounds=5, length=64)
+    assigned = centroids.assign_clusters(vectors, middle).checkpoint()
+    digests = spark.createDataFrame([(i, ",".join(map(str, c.tolist()))) for i, c in enumerate(middle)], "cluster int, components string")
+    sums = assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    total = assigned.agg(F.sum("distance").alias("inertia"))
+    clusters = digests.join(sums, "cluster").crossJoin(total)  # a row for each centroid
+    return assigned.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2("components", 256).alias("centroid_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance of every document for a collection like the benchmark texts, and the tenth of them that is drawn."""
+    ensure_checkpoint_dir(spark)
+    drawn = importance.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
