@@ -14,7 +14,6 @@ from liftwright.functions.numeric import (
     as_exact,
     exact_sum,
     finite_or_null,
-    nan_to_null,
     round_half_even,
     safe_divide,
     safe_log1p,
@@ -28,7 +27,6 @@ __all__ = [
     "exact_sum",
     "finite_or_null",
     "midnight_after",
-    "nan_to_null",
     "ntz_literal",
     "parse_iso_timestamp",
     "round_half_even",

@@ -17,12 +17,6 @@ SUM_SCALE = 6
 SUM_TYPE = f"decimal(22,{SUM_SCALE})"
 
 
-def nan_to_null(c: str | Column) -> Column:
-    """NaN as null; other values unchanged."""
-    col = as_column(c)
-    return F.when(~F.isnan(col), col)
-
-
 def finite_or_null(c: str | Column) -> Column:
     """Null for NaN and for plus or minus infinity."""
     col = as_column(c)

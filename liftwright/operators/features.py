@@ -3,21 +3,10 @@
 The campaign instant ``T`` is midnight of the day after the latest card issue.
 Every purchase feature sees only lines strictly before ``T``.
 
-The purchase log is the one large table. Its lines are filtered at the scan
-(``T`` is a literal, so the predicate reaches Parquet), enriched from the
-product catalog by a size-checked broadcast join, and reduced to one row per
-client in two aggregation levels:
-
-1. each line is expanded into one row per countable item (its receipt,
-   product, store, day and category) and grouped by ``(client, kind, item)``.
-   That shuffle is spread by item, so one client holding a tenth of all lines
-   (the shop's house card) still fans out over every task, and partial
-   aggregation has already collapsed repeats on the map side;
-2. the item rows are grouped by client, again with map-side partial
-   aggregation, so each map task sends at most one row per client.
-
-Distinct counts are exact (a count of item groups), windowed distinct counts
-use each item's most recent line, and money is summed exactly in decimal.
+The purchase log is the one large table. It is read once: its lines are
+filtered at the scan (``T`` is a literal, so the predicate reaches Parquet),
+summed by client and item, and only these sums meet the product catalog
+(see :mod:`liftwright.operators.ledger`).
 """
 
 from __future__ import annotations
@@ -30,7 +19,6 @@ from pyspark.sql import functions as F
 
 from liftwright.functions import (
     DEFAULT_CAMPAIGN_DATE,
-    as_exact,
     midnight_after,
     ntz_literal,
     parse_iso_timestamp,
@@ -38,6 +26,7 @@ from liftwright.functions import (
     safe_log1p,
     whole_days,
 )
+from liftwright.operators import ledger
 from liftwright.operators.ranking import EXACT_PERCENTILE_IN_MEMORY_LIMIT, exact_quantiles
 from liftwright.sources.readers import require_columns
 
@@ -200,13 +189,13 @@ def history_lines(purchases: DataFrame, T: dt.datetime | Column, client_col: str
 def catalog_side(products: DataFrame, product_col: str = "product_id",
                  attributes: Sequence[str] = ("level_1", "is_own_trademark", "is_alcohol"),
                  broadcast_rows: int = CATALOG_BROADCAST_ROWS) -> DataFrame:
-    """The catalog's join side: the id and whichever attributes exist.
+    """The catalog's join side: the id and the attributes, null where the catalog lacks one.
 
     It is broadcast only after its row count is checked against
     ``broadcast_rows``; a larger catalog is joined by shuffle instead.
     """
-    keep = [product_col] + [a for a in attributes if a in products.columns]
-    side = products.select(*keep)
+    absent = {a: F.lit(None).cast("string" if a == "level_1" else "int").alias(a) for a in attributes if a not in products.columns}
+    side = products.select(product_col, *[absent.get(a, a) for a in attributes])
     if products.count() <= broadcast_rows:
         side = F.broadcast(side)
     return side
@@ -222,9 +211,6 @@ def purchase_enrichment(lines: DataFrame, products: DataFrame, T: dt.datetime |
     side = catalog_side(products, product_col, broadcast_rows=broadcast_rows)
     t = _lit_ts(T)
     enriched = lines.join(side, on=product_col, how="left")
-    for a in ("level_1", "is_own_trademark", "is_alcohol"):
-        if a not in enriched.columns:
-            enriched = enriched.withColumn(a, F.lit(None).cast("string" if a == "level_1" else "int"))
     return enriched.select(
         *lines.columns,
         "level_1", "is_own_trademark", "is_alcohol",
@@ -243,123 +229,19 @@ ENRICHMENT_COLUMNS = [
     "points_received", "points_spent",
 ]
 
-# Item kinds of the first aggregation level.
-KIND_RECEIPT, KIND_PRODUCT, KIND_STORE, KIND_DAY, KIND_CATEGORY = range(5)
 
+def client_base(lines: DataFrame, T: dt.datetime, windows: Sequence[int] = DEFAULT_WINDOWS, products: DataFrame | None = None,
+                kinds: Sequence[int] = ledger.ALL_KINDS, broadcast_rows: int = CATALOG_BROADCAST_ROWS) -> DataFrame:
+    """Sums and distinct counts per client with a line before ``T``, from one scan of the lines.
 
-def _line_values(enriched: DataFrame, client_col: str, ts_col: str) -> list[Column]:
-    return [
-        F.col(client_col).alias("client_id"), F.col("days_before_campaign").alias("d"), F.col(ts_col).alias("ts"),
-        as_exact("purchase_sum").alias("spent"), as_exact("product_quantity").alias("qty"),
-        as_exact("points_received").alias("pts_in"), as_exact("points_spent").alias("pts_out"),
-        as_exact("trn_sum_from_iss").alias("iss"), as_exact("trn_sum_from_red").alias("red"),
-        F.coalesce("is_own_trademark", F.lit(0)).cast("long").alias("own"),
-        F.coalesce("is_alcohol", F.lit(0)).cast("long").alias("alc"),
-    ]
-
-
-_SUMMED = ("spent", "qty", "pts_in", "pts_out", "iss", "red", "own", "alc")
-
-
-def _line_aggregates(windows: Sequence[int]) -> list[Column]:
-    return [
-        *[F.sum(c).alias(c) for c in _SUMMED],
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
-        *[F.sum(F.when(F.col("d") <= w, F.col("spent"))).alias(f"spent_{w}") for w in windows],
-    ]
-
-
-def line_totals(enriched: DataFrame, windows: Sequence[int] = DEFAULT_WINDOWS, client_col: str = "client_id",
-                ts_col: str = "transaction_datetime") -> DataFrame:
-    """Per-client sums over lines: lines, money, points, flags, first and last time, windowed spend.
-
-    One aggregation with map-side partial sums, so a client holding a large
-    share of the lines still sends one row per map task.
+    Only the ``kinds`` of items that are asked for are counted, others come out as 0; the catalog is read only if ``products`` is given.
     """
-    windows = list(windows)
-    lines = enriched.select(*_line_values(enriched, client_col, ts_col))
-    return lines.groupBy("client_id").agg(F.count(F.lit(1)).alias("rows_cnt"), *_line_aggregates(windows))
-
-
-def item_level(enriched: DataFrame, client_col: str = "client_id", with_categories: bool = True) -> DataFrame:
-    """First aggregation level: one row per ``(client, kind, item)``.
-
-    Each line becomes one row per countable item (receipt, product, store,
-    day and, optionally, category) through ``inline``; the group keeps the
-    item's smallest age in days and its line count. Line sums are left to
-    :func:`line_totals`, so the groups here carry two small buffers only.
-    """
-    items = [
-        F.struct(F.lit(KIND_RECEIPT).alias("kind"), F.col("transaction_id").alias("item")),
-        F.struct(F.lit(KIND_PRODUCT).alias("kind"), F.col("product_id").alias("item")),
-        F.struct(F.lit(KIND_STORE).alias("kind"), F.col("store_id").alias("item")),
-        F.struct(F.lit(KIND_DAY).alias("kind"), F.col("date_only").cast("string").alias("item")),
-    ]
-    if with_categories:
-        items.append(F.struct(F.lit(KIND_CATEGORY).alias("kind"), F.col("level_1").alias("item")))
-    exploded = enriched.select(F.col(client_col).alias("client_id"), F.col("days_before_campaign").alias("d"),
-                               F.inline(F.array(*items)))
-    return exploded.groupBy("client_id", "kind", "item").agg(F.min("d").alias("d"), F.count(F.lit(1)).alias("n"))
-
-
-def item_counts(items: DataFrame, windows: Sequence[int] = DEFAULT_WINDOWS) -> DataFrame:
-    """Second aggregation level of the item rows: exact distinct counts and the top category's lines."""
-    def counted(kind: int, extra: Column | None = None) -> Column:
-        cond = (F.col("kind") == kind) & F.col("item").isNotNull()
-        if extra is not None:
-            cond = cond & extra
-        return F.count_if(cond)
-
-    aggs = [
-        counted(KIND_RECEIPT).alias("transaction_cnt"),
-        counted(KIND_PRODUCT).alias("unique_product_cnt"),
-        counted(KIND_STORE).alias("unique_store_cnt"),
-        counted(KIND_DAY).alias("active_days"),
-        F.max(F.when((F.col("kind") == KIND_CATEGORY) & F.col("item").isNotNull(), F.col("n")))
-        .alias("top_category_lines"),
-    ]
-    for w in windows:
-        aggs += [counted(KIND_RECEIPT, F.col("d") <= w).alias(f"trx_last_{w}d"),
-                 counted(KIND_PRODUCT, F.col("d") <= w).alias(f"unique_products_last_{w}d")]
-    return items.groupBy("client_id").agg(*aggs)
-
-
-def totals_columns(windows: Sequence[int]) -> list[Column]:
-    """Per-client totals as output columns, from the sums of :func:`line_totals`."""
-    def money(c: str) -> Column:
-        return F.coalesce(F.col(c), F.lit(0)).cast("double")
-    return [
-        F.col("rows_cnt").cast("bigint").alias("rows_cnt"),
-        money("spent").alias("total_spent"), money("qty").alias("total_quantity"),
-        money("pts_in").alias("total_points_received"), money("pts_out").alias("total_points_spent"),
-        money("iss").alias("total_trn_sum_from_iss"), money("red").alias("total_trn_sum_from_red"),
-        F.col("first_ts"), F.col("last_ts"),
-        F.coalesce("own", F.lit(0)).alias("own_lines"), F.coalesce("alc", F.lit(0)).alias("alcohol_lines"),
-        *[money(f"spent_{w}").alias(f"spent_last_{w}d") for w in windows],
-    ]
-
-
-def client_rollup(enriched: DataFrame, windows: Sequence[int] = DEFAULT_WINDOWS,
-                  client_col: str = "client_id", ts_col: str = "transaction_datetime",
-                  with_categories: bool = True) -> DataFrame:
-    """Per-client base aggregates of enriched history lines.
-
-    Line sums come from one per-client aggregation and exact distinct counts
-    from the two item levels; both outputs are hash-partitioned by client, so
-    joining them needs no further exchange. Output: ``client_id``, the seven
-    totals, the four distinct counts, the first and last line time, the most
-    frequent category's line count, flag sums and the per-window spend,
-    receipt and product counts.
-    """
-    windows = list(windows)
-    totals = line_totals(enriched, windows, client_col, ts_col).select("client_id", *totals_columns(windows))
-    counts = item_counts(item_level(enriched, client_col, with_categories), windows)
-    return totals.join(counts, on="client_id", how="inner")
+    items = ledger.item_totals(ledger.line_items(history_lines(lines, T), kinds), T, windows)
+    return ledger.client_totals(items, T, windows, None if products is None else catalog_side(products, broadcast_rows=broadcast_rows))
 
 
 def profile_columns(base: DataFrame, T: dt.datetime | Column, windows: Sequence[int] = DEFAULT_WINDOWS) -> DataFrame:
-    """Derived purchase features from :func:`client_rollup` output, without segment flags."""
+    """Derived purchase features from :func:`client_base` output, without segment flags."""
     t = _lit_ts(T)
     rows = F.col("rows_cnt")
     cols = [
@@ -413,9 +295,8 @@ def purchase_features(purchases: DataFrame, products: DataFrame, T: dt.datetime,
     then enter the final projection as literals.
     """
     windows = list(windows)
-    hist = history_lines(purchases, T)
-    enriched = purchase_enrichment(hist, products, T, broadcast_rows=broadcast_rows)
-    return finish_profile(client_rollup(enriched, windows), T, windows, require_history, in_memory_limit)
+    base = client_base(purchases, T, windows, products, broadcast_rows=broadcast_rows)
+    return finish_profile(base, T, windows, require_history, in_memory_limit)
 
 
 def finish_profile(base: DataFrame, T: dt.datetime, windows: Sequence[int] = DEFAULT_WINDOWS,

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftwright.operators import features as fe
+from liftwright.operators.ledger import PRODUCT, RECEIPT
 from liftwright.operators.ranking import approx_quantiles
-from liftwright.plans.features import campaign_instant_of, enriched_history, history
+from liftwright.plans.features import campaign_instant_of, history
+from liftwright.sources import read_table
 
 # Base-2 logarithm of the cells of a distinct-count sketch; 12 gives errors of about 2%.
 SKETCH_BITS = 12
@@ -42,6 +44,6 @@ def approx_segment_thresholds(profile: DataFrame, q: float = 0.75,
 def approx_quantile_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four segment flags with thresholds from ``percentile_approx``."""
     T = campaign_instant_of(spark, data_dir)
-    base = fe.client_rollup(enriched_history(spark, data_dir, T), with_categories=False)
-    prof = fe.profile_columns(base, T).checkpoint(eager=True)
+    base = fe.client_base(read_table(spark, data_dir, "purchase_lines"), T, kinds=(PRODUCT, RECEIPT))
+    prof = fe.profile_columns(base, T).select("client_id", *fe.SEGMENT_SOURCES.values()).checkpoint(eager=True)
     return prof.select("client_id", *fe.segment_flags(prof, approx_segment_thresholds(prof)))

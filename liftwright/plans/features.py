@@ -8,6 +8,7 @@ Each job takes the session and the folder holding ``members``,
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from liftwright.functions import exact_sum, ntz_literal, whole_days
 from liftwright.operators import features as fe
+from liftwright.operators.ledger import ALL_KINDS, DAY, LINE, PRODUCT, RECEIPT, client_totals, item_totals, ledger
 from liftwright.operators.store import (
     SPLIT_COL,
     assemble_feature_store,
@@ -22,8 +24,16 @@ from liftwright.operators.store import (
     split_filter,
     typed_fill,
 )
-from liftwright.session import new_run_dir
-from liftwright.sources import read_table, members_scan, purchase_scan, read_parquet, require_columns, write_parquet
+from liftwright.session import ensure_checkpoint_dir, new_run_dir
+from liftwright.sources import (
+    members_scan,
+    purchase_scan,
+    read_csv_table,
+    read_parquet,
+    read_table,
+    require_columns,
+    write_parquet,
+)
 from liftwright.sources.schemas import SCHEMAS
 
 FEATURE_STORE_COLUMNS = (["client_id", "treatment_flg", "target", SPLIT_COL]
@@ -111,15 +121,15 @@ def purchase_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _profile(spark: SparkSession, data_dir: str, windows=fe.DEFAULT_WINDOWS, with_categories=True):
+def _profile(spark: SparkSession, data_dir: str, *kinds: int, windows=fe.DEFAULT_WINDOWS, products: DataFrame | None = None) -> DataFrame:
+    """Purchase features that follow from these kinds of items; the others are not to be used."""
     T = campaign_instant_of(spark, data_dir)
-    base = fe.client_rollup(enriched_history(spark, data_dir, T), windows, with_categories=with_categories)
-    return fe.profile_columns(base, T, windows)
+    return fe.profile_columns(fe.client_base(read_table(spark, data_dir, "purchase_lines"), T, windows, products, kinds), T, windows)
 
 
 def purchase_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact distinct receipts, products, stores and days per client."""
-    return _profile(spark, data_dir, with_categories=False).select("client_id", *fe.DISTINCT_COLUMNS)
+    return _profile(spark, data_dir, *ALL_KINDS).select("client_id", *fe.DISTINCT_COLUMNS)
 
 
 def purchase_recency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +145,8 @@ def purchase_recency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_category_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each client's lines in their most bought top-level category."""
-    return _profile(spark, data_dir).select("client_id", "category_top1_share")
+    products = read_table(spark, data_dir, "product_catalog")
+    return _profile(spark, data_dir, PRODUCT, products=products).select("client_id", "category_top1_share")
 
 
 def product_flag_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +163,7 @@ def product_flag_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_windows(spark: SparkSession, data_dir: str, windows=fe.DEFAULT_WINDOWS) -> DataFrame:
     """Spend, receipts and distinct products per client in each look-back window."""
-    prof = _profile(spark, data_dir, windows=windows, with_categories=False)
+    prof = _profile(spark, data_dir, PRODUCT, RECEIPT, windows=windows)
     return prof.select("client_id", *fe.window_columns(windows))
 
 
@@ -163,22 +174,23 @@ def recent_windows_custom(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def basket_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-line, per-receipt and per-day averages and product variety per client."""
-    return _profile(spark, data_dir, with_categories=False).select("client_id", *fe.RATIO_COLUMNS)
+    return _profile(spark, data_dir, PRODUCT, RECEIPT, DAY).select("client_id", *fe.RATIO_COLUMNS)
 
 
 def log_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-scaled total spend and receipt count per client."""
-    return _profile(spark, data_dir, with_categories=False).select("client_id", *fe.LOG_COLUMNS)
+    return _profile(spark, data_dir, RECEIPT).select("client_id", *fe.LOG_COLUMNS)
 
 
 def spend_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratio of 30-day to 90-day spend per client."""
-    return _profile(spark, data_dir, with_categories=False).select("client_id", "spend_trend_30_to_90")
+    return _profile(spark, data_dir, LINE).select("client_id", "spend_trend_30_to_90")
 
 
 def quantile_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flags for clients at or above the exact 75th percentile of four purchase measures."""
-    prof = _profile(spark, data_dir, with_categories=False).checkpoint(eager=True)
+    measures = _profile(spark, data_dir, PRODUCT, RECEIPT).select("client_id", *fe.SEGMENT_SOURCES.values())
+    prof = measures.checkpoint(eager=True)
     thresholds = fe.segment_thresholds(prof)
     return prof.select("client_id", *fe.segment_flags(prof, thresholds))
 
@@ -196,21 +208,26 @@ def population_union_job(spark: SparkSession, data_dir: str) -> DataFrame:
                             read_table(spark, data_dir, "campaign_test"))
 
 
-def build_feature_store(spark: SparkSession, data_dir: str, T=None) -> DataFrame:
-    """The 52-column store for both splits, as a lazy DataFrame (not written).
+def assemble_store(tables: Mapping[str, DataFrame], T: dt.datetime | None = None, purchases: DataFrame | None = None,
+                   age_median: float | None = None) -> DataFrame:
+    """The 52-column store for both splits from the five raw tables, as a lazy DataFrame.
 
-    Features are as of ``T``, by default the campaign date.
+    Features are as of ``T``, by default the campaign date. Purchase features and the median age are computed unless given.
     """
-    tables = {n: read_table(spark, data_dir, n) for n in SCHEMAS}
     for name, df in tables.items():
         if name != "product_catalog":
             require_columns(df, ["client_id"], name)
     T = T or fe.campaign_instant(tables["members"])
-    clients = fe.client_features(tables["members"], T)
-    purchases = fe.purchase_features(tables["purchase_lines"], tables["product_catalog"], T)
+    clients = fe.client_features(tables["members"], T, age_median=age_median)
+    if purchases is None:
+        purchases = fe.purchase_features(tables["purchase_lines"], tables["product_catalog"], T)
     population = population_union(tables["campaign_train"], tables["campaign_test"])
-    store = assemble_feature_store(population, clients, purchases)
-    return store.select(*FEATURE_STORE_COLUMNS)
+    return assemble_feature_store(population, clients, purchases).select(*FEATURE_STORE_COLUMNS)
+
+
+def build_feature_store(spark: SparkSession, data_dir: str, T: dt.datetime | None = None) -> DataFrame:
+    """`assemble_store` over the tables of a folder."""
+    return assemble_store({n: read_table(spark, data_dir, n) for n in SCHEMAS}, T)
 
 
 def write_feature_store(store: DataFrame, path: str) -> str:
@@ -241,20 +258,54 @@ def feature_store(spark: SparkSession, data_dir: str, output: str | None = None)
 BACKFILL_DATES = (dt.datetime(2023, 5, 1), dt.datetime(2023, 6, 1), dt.datetime(2023, 7, 1))
 
 
+def stores_as_of(tables: Mapping[str, DataFrame], dates: Sequence[dt.datetime], windows: Sequence[int] = fe.DEFAULT_WINDOWS) -> list[DataFrame]:
+    """The feature store as of each date, in order of dates, with the date as campaign_date.
+
+    The purchase log is read once for all dates: its lines are summed between the
+    dates, and each date adds up the sums before it. A date without purchase history raises an error.
+    """
+    ensure_checkpoint_dir(tables["purchase_lines"].sparkSession)
+    dates = sorted(set(dates))
+    sums = ledger(tables["purchase_lines"], dates, windows).checkpoint()
+    catalog = fe.catalog_side(tables["product_catalog"])
+    median = fe.median_age(tables["members"])
+    stores = []
+    for T in dates:
+        base = client_totals(item_totals(sums, T, windows), T, windows, catalog)
+        store = assemble_store(tables, T, fe.finish_profile(base, T, windows), median)
+        stores.append(store.withColumn("campaign_date", ntz_literal(T)))
+    return stores
+
+
 def feature_store_backfill(spark: SparkSession, data_dir: str, dates=BACKFILL_DATES, output: str | None = None) -> DataFrame:
     """The feature store as of each of several dates, written partitioned by date and read back.
 
-    Each date is built on its own, so it does not depend on the others; a date
-    without purchase history raises an error. A rerun replaces what ``output``
-    holds; without it a new run folder is used.
+    A rerun replaces what ``output`` holds; without it a new run folder is used.
     """
-    stores = [build_feature_store(spark, data_dir, T).withColumn("campaign_date", ntz_literal(T)) for T in sorted(set(dates))]
+    stores = stores_as_of({n: read_table(spark, data_dir, n) for n in SCHEMAS}, dates)
     path = output or new_run_dir(spark, "backfill")
     write_parquet(reduce(DataFrame.unionByName, stores), path, partition_by="campaign_date")
     date = F.col("campaign_date").cast("string").cast("timestamp_ntz").alias("campaign_date")
     return spark.read.parquet(path).select(date, *FEATURE_STORE_COLUMNS)
 
 
+def feature_store_from_csv(spark: SparkSession, paths: Mapping[str, str], output: str, names: Mapping[str, str] | None = None) -> DataFrame:
+    """Build the feature store from CSV files and write it to ``output``, partitioned by split; return the written copy.
+
+    ``paths`` gives a file or folder for each raw table. ``names`` maps standard
+    column names, such as client_id or purchase_sum, to those in the files; store columns
+    that come from such a column keep the caller's name. A rerun replaces what ``output`` holds. See
+    :func:`liftwright.sources.read_csv_table` for how fields are read.
+    """
+    names = names or {}
+    columns = [names.get(c, c) for c in FEATURE_STORE_COLUMNS]
+    if repeated := {c for c in columns if columns.count(c) > 1}:
+        raise ValueError(f"store columns need names of their own, but {sorted(repeated)} would occur twice")
+    store = assemble_store({n: read_csv_table(spark, paths[n], n, names) for n in SCHEMAS})
+    write_parquet(store.toDF(*columns), output, partition_by=names.get(SPLIT_COL, SPLIT_COL))
+    return read_parquet(spark, output, [f"`{c}`" for c in columns])
+
+
 def parquet_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the store twice to one place (the second write replaces the first) and read it back."""
     store = build_feature_store(spark, data_dir).checkpoint(eager=True)

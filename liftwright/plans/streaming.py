@@ -2,16 +2,20 @@
 
 The registered jobs stream the ``purchase_lines`` Parquet file(s) of the data
 folder with an available-now trigger, checkpointing to a new run folder under
-the shared checkpoint folder, and return the newest snapshot. A long-running
+the shared checkpoint folder, and return what follows from all lines read. A long-running
 deployment calls :func:`stream_purchase_features` with its own folders and a
-processing-time trigger instead.
+processing-time trigger instead, and reads with :func:`purchase_features_snapshot` at any time.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from liftwright.operators import features as fe
+from liftwright.operators.ledger import ALL_KINDS, LINE, PRODUCT, RECEIPT, client_totals, item_totals
 from liftwright.session import new_run_dir
 from liftwright.sources import read_table
 from liftwright.streaming import purchases as sp
@@ -20,76 +24,82 @@ from liftwright.streaming import purchases as sp
 PURCHASE_FILES = "purchase_lines*.parquet"
 
 
-def stream_purchase_totals(spark: SparkSession, lines_folder: str, members: DataFrame, output_dir: str,
-                           checkpoint_dir: str, file_glob: str | None = None, max_files_per_trigger=None,
-                           available_now: bool = True):
-    """Start the per-client totals stream; returns the running query."""
-    T = fe.campaign_instant(members)
+def _start(spark: SparkSession, lines_folder: str, members: DataFrame, output_dir: str, checkpoint_dir: str, windows: Sequence[int],
+           kinds: Sequence[int], file_glob: str | None, max_files_per_trigger: int | None, **trigger) -> StreamingQuery:
     lines = sp.purchase_line_stream(spark, lines_folder, file_glob, max_files_per_trigger)
-    return sp.run_snapshots(sp.totals_state(lines, T), sp.finish_totals, output_dir, checkpoint_dir, available_now)
+    return sp.run_ledger(lines, [fe.campaign_instant(members)], windows, output_dir, checkpoint_dir, kinds, **trigger)
 
 
-def stream_recent_windows(spark: SparkSession, lines_folder: str, members: DataFrame, products: DataFrame,
-                          output_dir: str, checkpoint_dir: str, windows=fe.DEFAULT_WINDOWS, file_glob=None,
-                          max_files_per_trigger=None, available_now: bool = True) -> sp.QueryPair:
-    """Start the streams behind the windowed spend, receipt and product counts."""
+def _clients(spark: SparkSession, output_dir: str, members: DataFrame, windows: Sequence[int], catalog: DataFrame | None = None) -> DataFrame:
     T = fe.campaign_instant(members)
-    lines = sp.purchase_line_stream(spark, lines_folder, file_glob, max_files_per_trigger)
-    return sp.run_profile_parts(lines, products, T, windows, output_dir, checkpoint_dir, with_categories=False,
-                                available_now=available_now)
+    return client_totals(item_totals(sp.read_ledger(spark, output_dir), T, windows), T, windows, catalog)
+
+
+def stream_purchase_totals(spark: SparkSession, lines_folder: str, members: DataFrame, output_dir: str, checkpoint_dir: str,
+                           file_glob: str | None = None, max_files_per_trigger: int | None = None, **trigger) -> StreamingQuery:
+    """Start the per-client totals stream; returns the running query."""
+    return _start(spark, lines_folder, members, output_dir, checkpoint_dir, (), (LINE,), file_glob, max_files_per_trigger, **trigger)
+
 
+def purchase_totals_snapshot(spark: SparkSession, output_dir: str, members: DataFrame) -> DataFrame:
+    """Totals per client over all lines that a totals stream has read."""
+    return _clients(spark, output_dir, members, ()).select("client_id", *fe.TOTAL_COLUMNS)
 
-def recent_windows_snapshot(spark: SparkSession, output_dir: str, windows=fe.DEFAULT_WINDOWS) -> DataFrame:
-    """Window features from the newest snapshots of a windows stream."""
-    return sp.latest_profile_base(spark, output_dir).select("client_id", *fe.window_columns(windows))
 
+def stream_recent_windows(spark: SparkSession, lines_folder: str, members: DataFrame, output_dir: str, checkpoint_dir: str,
+                          windows: Sequence[int] = fe.DEFAULT_WINDOWS, file_glob: str | None = None,
+                          max_files_per_trigger: int | None = None, **trigger) -> StreamingQuery:
+    """Start the stream behind the windowed spend, receipt and product counts."""
+    return _start(spark, lines_folder, members, output_dir, checkpoint_dir, windows, (PRODUCT, RECEIPT), file_glob, max_files_per_trigger, **trigger)
 
-def stream_purchase_features(spark: SparkSession, lines_folder: str, members: DataFrame, products: DataFrame,
-                             output_dir: str, checkpoint_dir: str, windows=fe.DEFAULT_WINDOWS, file_glob=None,
-                             max_files_per_trigger=None, available_now: bool = True,
-                             processing_time: str | None = None) -> sp.QueryPair:
-    """Start the streams behind the full purchase profile.
 
-    With ``available_now`` the streams process the files present and stop;
-    otherwise they keep running on a ``processing_time`` trigger (one minute by
-    default) until stopped.
+def recent_windows_snapshot(spark: SparkSession, output_dir: str, members: DataFrame, windows: Sequence[int] = fe.DEFAULT_WINDOWS) -> DataFrame:
+    """Window features over all lines that a windows stream has read."""
+    return _clients(spark, output_dir, members, windows).select("client_id", *fe.window_columns(windows))
+
+
+def stream_purchase_features(spark: SparkSession, lines_folder: str, members: DataFrame, output_dir: str, checkpoint_dir: str,
+                             windows: Sequence[int] = fe.DEFAULT_WINDOWS, file_glob: str | None = None,
+                             max_files_per_trigger: int | None = None, **trigger) -> StreamingQuery:
+    """Start the stream behind the full purchase profile.
+
+    By default the stream processes the files present and stops; with
+    ``available_now=False`` it keeps running on a ``processing_time`` trigger (one minute by default) until stopped.
     """
-    T = fe.campaign_instant(members)
-    lines = sp.purchase_line_stream(spark, lines_folder, file_glob, max_files_per_trigger)
-    return sp.run_profile_parts(lines, products, T, windows, output_dir, checkpoint_dir,
-                                available_now=available_now, processing_time=processing_time)
+    return _start(spark, lines_folder, members, output_dir, checkpoint_dir, windows, ALL_KINDS, file_glob, max_files_per_trigger, **trigger)
 
 
-def purchase_features_snapshot(spark: SparkSession, output_dir: str, members: DataFrame,
-                               windows=fe.DEFAULT_WINDOWS) -> DataFrame:
-    """The full profile from the newest snapshots; segment flags over all clients seen so far."""
-    T = fe.campaign_instant(members)
-    return fe.finish_profile(sp.latest_profile_base(spark, output_dir), T, windows, require_history=False)
+def purchase_features_snapshot(spark: SparkSession, output_dir: str, members: DataFrame, products: DataFrame,
+                               windows: Sequence[int] = fe.DEFAULT_WINDOWS) -> DataFrame:
+    """The full profile over all lines that a features stream has read; segment flags over all clients seen so far."""
+    base = _clients(spark, output_dir, members, windows, fe.catalog_side(products))
+    return fe.finish_profile(base, fe.campaign_instant(members), windows, require_history=False)
 
 
 def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
     run = new_run_dir(spark, name)
-    return f"{run}/snapshots", f"{run}/checkpoint"
+    return f"{run}/ledger", f"{run}/checkpoint"
 
 
 def purchase_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-client totals kept by a stream over the purchase-log files."""
     out, ckpt = _folders(spark, "totals-stream")
-    stream_purchase_totals(spark, f"{data_dir}/{PURCHASE_FILES}", read_table(spark, data_dir, "members"), out, ckpt).awaitTermination()
-    return sp.latest_snapshot(spark, out)
+    members = read_table(spark, data_dir, "members")
+    stream_purchase_totals(spark, f"{data_dir}/{PURCHASE_FILES}", members, out, ckpt).awaitTermination()
+    return purchase_totals_snapshot(spark, out, members)
 
 
 def recent_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Window features kept by a stream over the purchase-log files."""
     out, ckpt = _folders(spark, "windows-stream")
-    stream_recent_windows(spark, f"{data_dir}/{PURCHASE_FILES}", read_table(spark, data_dir, "members"),
-                          read_table(spark, data_dir, "product_catalog"), out, ckpt).awaitTermination()
-    return recent_windows_snapshot(spark, out)
+    members = read_table(spark, data_dir, "members")
+    stream_recent_windows(spark, f"{data_dir}/{PURCHASE_FILES}", members, out, ckpt).awaitTermination()
+    return recent_windows_snapshot(spark, out, members)
 
 
 def purchase_features_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full purchase profile kept by a stream over the purchase-log files."""
     out, ckpt = _folders(spark, "features-stream")
     members = read_table(spark, data_dir, "members")
-    stream_purchase_features(spark, f"{data_dir}/{PURCHASE_FILES}", members, read_table(spark, data_dir, "product_catalog"), out, ckpt).awaitTermination()
-    return purchase_features_snapshot(spark, out, members)
+    stream_purchase_features(spark, f"{data_dir}/{PURCHASE_FILES}", members, out, ckpt).awaitTermination()
+    return purchase_features_snapshot(spark, out, members, read_table(spark, data_dir, "product_catalog"))

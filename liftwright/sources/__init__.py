@@ -3,7 +3,6 @@
 from liftwright.sources.readers import (
     MissingColumnError,
     conform,
-    load_tables,
     members_scan,
     purchase_scan,
     read_csv_table,
@@ -18,7 +17,6 @@ __all__ = [
     "SCHEMAS",
     "SMALL_TABLES",
     "conform",
-    "load_tables",
     "members_scan",
     "purchase_scan",
     "read_csv_report",

@@ -8,16 +8,20 @@ dropped so later scans read only what is needed.
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StringType, StructType, TimestampNTZType
 
 from liftwright.functions import parse_iso_timestamp
 from liftwright.sources.schemas import MEMBERS, PURCHASE_LINES, SCHEMAS
 
-# Text read from CSV that means "missing".
-CSV_NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None")
+# A CSV field that is exactly one of these is missing: the texts that pandas reads as missing by default.
+CSV_NULL_TOKENS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None",
+    "n/a", "nan", "null",
+)
 
 
 class MissingColumnError(KeyError):
@@ -53,26 +57,31 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return conform(df, SCHEMAS[name], name)
 
 
-def read_csv_table(spark: SparkSession, path: str, name: str, header: bool = True) -> DataFrame:
-    """Read a raw table from CSV with its declared schema, no type inference.
+def read_csv_table(spark: SparkSession, path: str, name: str, names: Mapping[str, str] | None = None, multiline: bool = True) -> DataFrame:
+    """Read raw table ``name`` from CSV with a header, in its declared types and under its standard column names.
 
-    A CSV schema binds by position, so the header is read first and the
-    declared types are applied by column name afterwards.
+    ``names`` maps standard names to those in the file, for columns that go by
+    another; the order of columns does not matter and other columns are ignored. Quoted fields are read whole, with commas,
+    doubled quotes, line breaks and outer spaces (where lines end in CR LF, breaks inside fields become LF). Text that does not fit a number or timestamp column becomes null.
+    With ``multiline`` off a file can be split between tasks, which a large log in few
+    files needs; its fields must then hold no line breaks.
     """
-    raw = (spark.read.option("header", header).option("mode", "PERMISSIVE")
-           .option("nullValue", "").csv(path))
+    names = names or {}
+    options = {"header": True, "quote": '"', "escape": '"', "multiLine": multiline, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    raw = spark.read.options(**options).csv(path)
     schema = SCHEMAS[name]
-    require_columns(raw, schema.fieldNames(), name)
+    require_columns(raw, [names.get(c, c) for c in schema.fieldNames()], f"{name} ({path})")
     cols = []
     for f in schema.fields:
-        text = F.col(f.name)
-        text = F.when(~F.trim(text).isin(*CSV_NULL_TOKENS), text)
-        if f.dataType.simpleString() == "timestamp_ntz":
-            cols.append(parse_iso_timestamp(text).alias(f.name))
-        elif f.dataType.simpleString() == "string":
-            cols.append(text.alias(f.name))
-        else:
-            cols.append(text.try_cast(f.dataType).alias(f.name))
+        text = F.col("`" + names.get(f.name, f.name).replace("`", "``") + "`")
+        text = F.when(~text.isin(*CSV_NULL_TOKENS), text)
+        if isinstance(f.dataType, TimestampNTZType):
+            text = parse_iso_timestamp(text)
+        elif isinstance(f.dataType, IntegralType):  # whole numbers may be written as 1.0
+            text = F.coalesce(text.try_cast(f.dataType), text.try_cast("double").try_cast(f.dataType))
+        elif not isinstance(f.dataType, StringType):
+            text = text.try_cast(f.dataType)
+        cols.append(text.alias(f.name))
     return raw.select(*cols)
 
 
@@ -95,8 +104,3 @@ def purchase_scan(purchases: DataFrame) -> DataFrame:
     """The purchase log by its thirteen named columns, in declared types."""
     return conform(purchases, PURCHASE_LINES, "purchase_lines")
 
-
-def load_tables(spark: SparkSession, data_dir: str, names=None) -> dict[str, DataFrame]:
-    """A named table set ``{name: DataFrame}`` for the raw tables in ``data_dir``."""
-    names = names or list(SCHEMAS)
-    return {n: read_table(spark, data_dir, n) for n in names}

@@ -1,36 +1,29 @@
-"""Per-client purchase features kept current while purchase lines stream in.
-
-The campaign instant ``T`` is fixed before the stream starts, so whether a
-line counts, and in which look-back windows, is known when it arrives; no
-watermark is needed and no line ever expires. Two streaming aggregations run
-side by side over the same files, as in the batch job: per-client line sums,
-and the first item level keyed by ``(client, kind, item)``, so distinct
-receipts and products stay exact across batches and that state is spread by
-item rather than by client (the house card does not pile onto one task).
-Each micro-batch emits its complete state (``complete`` output mode);
-``foreachBatch`` finishes it as a batch job and writes a new snapshot folder
-``batch=<id>``. Readers join the newest snapshots of the two parts.
-
-The checkpoint folder records progress and state: a stopped stream restarts
-from it without losing or double-counting lines, and a replayed batch writes
-the same snapshot again. Snapshots are only ever added; readers take the
-newest complete one.
+"""Sums of a purchase log kept current while lines stream in.
+
+The dates and look-back windows of interest are fixed before the stream
+starts, so each batch of lines can be summed on its own into ledger rows (see
+:mod:`liftwright.operators.ledger`) and written as a new part. A batch
+touches only the clients and items in it. Readers add up all parts, so
+late lines count and results are those of a single scan over all lines read so far.
+
+So that parts stay few, two neighbours of equal size are merged into one:
+each row is rewritten only a logarithmic number of times. A part is named for the
+first and last batch it covers and counts once it is complete, so a replayed
+batch or a merge that was cut short changes nothing. The checkpoint folder
+records which files are done. Merged parts are never deleted here, as readers may still use them; `outdated_parts` lists them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from liftwright.functions import as_exact
-from liftwright.operators import features as fe
+from liftwright.operators.ledger import ALL_KINDS, LEDGER_SCHEMA, ledger, merge_ledgers
 from liftwright.sources.schemas import PURCHASE_LINES
 
-SNAPSHOT_PREFIX = "batch="
-
 
 def purchase_line_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
@@ -46,120 +39,59 @@ def purchase_line_stream(spark: SparkSession, folder: str, file_glob: str | None
     return reader.parquet(folder)
 
 
-def totals_state(lines: DataFrame, T: dt.datetime) -> DataFrame:
-    """Streaming per-client totals of the history lines (one state row per client)."""
-    hist = fe.history_lines(lines, T)
-    return hist.groupBy("client_id").agg(
-        F.count(F.lit(1)).alias("rows_cnt"),
-        F.sum(as_exact("purchase_sum")).alias("total_spent"),
-        F.sum(as_exact("product_quantity")).alias("total_quantity"),
-        F.sum(as_exact("regular_points_received") + as_exact("express_points_received")).alias("total_points_received"),
-        F.sum(as_exact("regular_points_spent") + as_exact("express_points_spent")).alias("total_points_spent"),
-        F.sum(as_exact("trn_sum_from_iss")).alias("total_trn_sum_from_iss"),
-        F.sum(as_exact("trn_sum_from_red")).alias("total_trn_sum_from_red"),
-    )
-
-
-def finish_totals(state: DataFrame) -> DataFrame:
-    """Totals state as output columns, sums rounded once to double."""
-    return state.select("client_id", "rows_cnt", *[F.col(c).cast("double").alias(c) for c in fe.TOTAL_COLUMNS[1:]])
-
-
-def _enriched(lines: DataFrame, products: DataFrame, T: dt.datetime) -> DataFrame:
-    return fe.purchase_enrichment(fe.history_lines(lines, T), products, T)
-
-
-def line_state(lines: DataFrame, products: DataFrame, T: dt.datetime, windows: Sequence[int]) -> DataFrame:
-    """Streaming per-client line sums of :func:`liftwright.operators.features.line_totals`."""
-    return fe.line_totals(_enriched(lines, products, T), windows)
-
-
-def item_state(lines: DataFrame, products: DataFrame, T: dt.datetime, windows: Sequence[int],
-               with_categories: bool = True) -> DataFrame:
-    """Streaming first item level of :func:`liftwright.operators.features.item_level`."""
-    return fe.item_level(_enriched(lines, products, T), with_categories=with_categories)
-
-
-class QueryPair:
-    """Two streaming queries started and stopped together."""
+def _complete_parts(spark: SparkSession, folder: str) -> list[tuple[int, int]]:
+    """First and last batch of every complete part."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/part-*/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+    return [tuple(map(int, s.getPath().getParent().getName().split("-")[1:])) for s in found]
 
-    def __init__(self, *queries):
-        self.queries = queries
 
-    def awaitTermination(self) -> None:
-        for q in self.queries:
-            q.awaitTermination()
+def _path(folder: str, part: tuple[int, int]) -> str:
+    return f"{folder.rstrip('/')}/part-{part[0]:012d}-{part[1]:012d}"
 
-    def processAllAvailable(self) -> None:
-        """Block until both queries have processed every file present now."""
-        for q in self.queries:
-            q.processAllAvailable()
 
-    def stop(self) -> None:
-        for q in self.queries:
-            q.stop()
+def current_parts(spark: SparkSession, folder: str) -> list[tuple[int, int]]:
+    """The fewest complete parts that cover every batch once, in order."""
+    chosen: list[tuple[int, int]] = []
+    for first, last in sorted(_complete_parts(spark, folder), key=lambda p: (p[0], -p[1])):
+        if not chosen or first > chosen[-1][1]:
+            chosen.append((first, last))
+    return chosen
 
 
-def run_profile_parts(lines: DataFrame, products: DataFrame, T: dt.datetime, windows: Sequence[int],
-                      output_dir: str, checkpoint_dir: str, with_categories: bool = True,
-                      available_now: bool = True, processing_time: str | None = None) -> QueryPair:
-    """Start the line-sum and item streams, each with its own snapshots and checkpoint."""
-    windows = list(windows)
-    sums = run_snapshots(line_state(lines, products, T, windows),
-                         lambda b: b.select("client_id", *fe.totals_columns(windows)),
-                         f"{output_dir}/lines", f"{checkpoint_dir}/lines", available_now, processing_time)
-    counts = run_snapshots(item_state(lines, products, T, windows, with_categories),
-                           lambda b: fe.item_counts(b, windows),
-                           f"{output_dir}/items", f"{checkpoint_dir}/items", available_now, processing_time)
-    return QueryPair(sums, counts)
+def outdated_parts(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of parts that a merged part has replaced; they can go when no reader uses them any more."""
+    current = current_parts(spark, folder)
+    return [_path(folder, p) for p in sorted(_complete_parts(spark, folder)) if p not in current]
 
 
-def latest_profile_base(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Per-client base aggregates from the newest snapshots of both parts."""
-    return latest_snapshot(spark, f"{output_dir}/lines").join(
-        latest_snapshot(spark, f"{output_dir}/items"), on="client_id", how="inner")
+def read_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Ledger rows of all batches written so far; a key may occur once in each part."""
+    parts = current_parts(spark, folder)
+    if not parts:
+        raise FileNotFoundError(f"no batch has been written to {folder} yet")
+    return spark.read.schema(LEDGER_SCHEMA).parquet(*[_path(folder, p) for p in parts])
 
 
-def run_snapshots(state: DataFrame, finish: Callable[[DataFrame], DataFrame], output_dir: str,
-                  checkpoint_dir: str, available_now: bool = True, processing_time: str | None = None):
-    """Start the stream: each batch's complete state is finished and written as a snapshot.
+def run_ledger(lines: DataFrame, dates: Sequence[dt.datetime], windows: Sequence[int], output_dir: str, checkpoint_dir: str,
+               kinds: Sequence[int] = ALL_KINDS, available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+    """Start the stream that sums each batch of lines into a part of ``output_dir``; returns the running query.
 
     With ``available_now`` the query processes what is there and stops; else it
-    runs on a ``processing_time`` trigger until stopped. Returns the query.
+    runs on a ``processing_time`` trigger until stopped. A restart must name the same dates, windows and kinds.
     """
-    def write_snapshot(batch: DataFrame, batch_id: int) -> None:
-        target = f"{output_dir.rstrip('/')}/{SNAPSHOT_PREFIX}{batch_id:012d}"
-        if _complete(batch.sparkSession, target):
-            return
-        finish(batch).write.mode("overwrite").parquet(target)
-
-    writer = (state.writeStream.outputMode("complete").foreachBatch(write_snapshot)
-              .option("checkpointLocation", checkpoint_dir))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime=processing_time or "1 minute")
-    return writer.start()
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _complete(spark: SparkSession, folder: str) -> bool:
-    """True when a replayed batch already wrote its whole snapshot."""
-    jvm, p, fs = _fs(spark, folder)
-    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
-
-
-def latest_snapshot(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The newest complete snapshot written by :func:`run_snapshots`."""
-    jvm, path, fs = _fs(spark, output_dir)
-    done = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith(SNAPSHOT_PREFIX) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            done.append(name)
-    if not done:
-        raise FileNotFoundError(f"no complete snapshot under {output_dir}")
-    return spark.read.parquet(f"{output_dir.rstrip('/')}/{max(done)}")
+    def add(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if not any(first <= batch_id <= last for first, last in _complete_parts(spark, output_dir)):
+            ledger(batch, dates, windows, kinds).write.mode("overwrite").parquet(_path(output_dir, (batch_id, batch_id)))
+        parts = current_parts(spark, output_dir)
+        while len(parts) > 1 and parts[-1][1] - parts[-1][0] == parts[-2][1] - parts[-2][0]:
+            old = parts[-2:]
+            merged = (old[0][0], old[1][1])
+            rows = spark.read.schema(LEDGER_SCHEMA).parquet(*[_path(output_dir, p) for p in old])
+            merge_ledgers(rows).write.mode("overwrite").parquet(_path(output_dir, merged))
+            parts[-2:] = [merged]
+
+    writer = lines.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint_dir)
+    trigger = {"availableNow": True} if available_now else {"processingTime": processing_time or "1 minute"}
+    return writer.trigger(**trigger).start()

@@ -70,3 +70,8 @@ def compare(spark_df, expected: pd.DataFrame, keys=None, rel: float = 1e-9, abs_
     for gr, er in zip(g_rows, e_rows):
         for c, a, b in zip(cols, gr, er):
             assert _close(a, b, rel, abs_tol), f"column {c}: spark={a!r} sql={b!r}\nrow spark={gr}\nrow sql={er}"
+
+
+def rows_of(spark_df) -> list[tuple]:
+    """All rows of a Spark result in a fixed order."""
+    return sorted((tuple(r) for r in spark_df.collect()), key=repr)

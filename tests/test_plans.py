@@ -19,8 +19,7 @@ def _plan(df) -> str:
 def purchase_plan(spark, sf0001):
     T = fe.campaign_instant(read_table(spark, sf0001, "members"))
     lines = read_table(spark, sf0001, "purchase_lines")
-    enriched = fe.purchase_enrichment(fe.history_lines(lines, T), read_table(spark, sf0001, "product_catalog"), T)
-    return _plan(fe.profile_columns(fe.client_rollup(enriched), T))
+    return _plan(fe.profile_columns(fe.client_base(lines, T, products=read_table(spark, sf0001, "product_catalog")), T))
 
 
 def test_time_filter_reaches_the_scan(purchase_plan):
@@ -34,6 +33,13 @@ def test_catalog_is_broadcast_and_no_expand_or_python(purchase_plan):
     assert "BatchEvalPython" not in purchase_plan and "ArrowEvalPython" not in purchase_plan
 
 
+def test_purchase_log_is_read_once(spark, sf0001, purchase_plan):
+    assert purchase_plan.count("purchase_lines.parquet") == 1 and purchase_plan.count("product_catalog.parquet") == 1
+    plans = {f: _plan(f(spark, sf0001)) for f in (pf.purchase_distincts, pf.recent_windows, pf.basket_ratios, pf.log_features, pf.spend_trend, pf.top_category_share)}
+    assert all(p.count("purchase_lines.parquet") == 1 for p in plans.values())
+    assert [f for f, p in plans.items() if "product_catalog" in p] == [pf.top_category_share]
+
+
 def test_scan_prunes_columns(spark, sf0001):
     plan = _plan(pf.purchase_recency(spark, sf0001))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "purchase_lines" in line][0]

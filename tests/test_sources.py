@@ -1,5 +1,6 @@
 """Readers and writers: declared schemas, missing-column errors, CSV null tokens, Parquet round trip."""
 
+import csv
 import datetime as dt
 
 import pytest
@@ -14,6 +15,7 @@ from liftwright.sources import (
     write_parquet,
     read_parquet,
 )
+from liftwright.sources.readers import CSV_NULL_TOKENS
 
 
 def test_csv_table_with_null_tokens(spark, scratch):
@@ -36,6 +38,25 @@ def test_csv_table_with_null_tokens(spark, scratch):
     assert rows["a3"]["age"] is None and rows["a3"]["first_issue_date"] is None
 
 
+def test_csv_fields_survive_whole(spark, scratch):
+    # Made-up catalog rows whose texts hold everything that CSV treats specially.
+    texts = ['a,b', 'say "hi"', "two\nlines", "two\r\nlines", "old\rbreak", " outer spaces ", "back\\slash", '"', "NA ", "nul", "#comment", "'", "é\t中"]
+    path = f"{scratch}/catalog.csv"
+    with open(path, "w", newline="") as f:
+        out = csv.writer(f, lineterminator="\n")
+        out.writerow(["ignored", "is_alcohol", "code", *[f"level_{i}" for i in (4, 3, 2, 1)], "segment_id", "brand_id", "vendor_id", "netto", "is_own_trademark"])
+        for i, t in enumerate([*texts, *CSV_NULL_TOKENS]):
+            out.writerow([t, "1.0", i, t, t, t, t, "12", t, t, "0.5", ""])
+    rows = read_csv_table(spark, path, "product_catalog", {"product_id": "code"}).collect()
+    got = {int(r.product_id): r for r in rows}
+    assert len(got) == len(texts) + len(CSV_NULL_TOKENS)
+    assert [got[i].level_1 for i in range(len(texts))] == texts == [got[i].brand_id for i in range(len(texts))]
+    assert all(got[i].level_4 is None for i in range(len(texts), len(got)))
+    assert {(r.segment_id, r.netto, r.is_alcohol, r.is_own_trademark) for r in rows} == {(12, 0.5, 1, None)}
+    with pytest.raises(MissingColumnError, match="product_code"):
+        read_csv_table(spark, path, "product_catalog", {"product_id": "product_code"})
+
+
 def test_missing_columns_fail_clearly(spark):
     df = spark.createDataFrame([("a", "2019-01-01")], "client_id string, first_issue_date string")
     with pytest.raises(MissingColumnError, match="first_redeem_date"):
