@@ -120,74 +120,104 @@ def feature_columns(df: DataFrame, exclude: Sequence[str] = EXCLUDED) -> tuple[l
     return numeric, text
 
 
-def _newton_terms(theta: np.ndarray, x_col: str, y_col: str):
-    """A ``mapInPandas`` function summing objective, gradient and Hessian terms per partition."""
-    k = len(theta)
+class NewtonTerms:
+    """Objective, gradient and Hessian of the log loss, summed over rows.
+
+    The coefficients are an intercept, one for each entry of the feature array, and
+    one for each category of a coded column. No row has two categories, so their
+    part of the Hessian is a diagonal: ``dense`` is the block of the other coefficients,
+    ``mixed`` has a column and ``codes`` a number for each category. All of it grows with the
+    number of categories, not with its square.
+    """
 
-    def terms(batches):
-        f, g, h = 0.0, np.zeros(k), np.zeros((k, k))
+    def __init__(self, k: int, n_codes: int, values: np.ndarray | None = None):
+        self.k, self.n_codes = k, n_codes
+        self.values = np.zeros(1 + k + n_codes + k * k + k * n_codes + n_codes) if values is None else values
+        cuts = np.cumsum([1, k + n_codes, k * k, k * n_codes])
+        objective, self.gradient, dense, mixed, self.codes = np.split(self.values, cuts)
+        self.objective, self.dense, self.mixed = objective, dense.reshape(k, k), mixed.reshape(k, n_codes)
+
+    def add(self, theta: np.ndarray, x: np.ndarray, code: np.ndarray, y: np.ndarray) -> None:
+        k, n = self.k, self.n_codes
+        x = np.column_stack([np.ones(len(x)), x])
+        z = x @ theta[:k] + (theta[k:][code] if n else 0.0)
+        p = 0.5 * (1.0 + np.tanh(0.5 * z))
+        w = p * (1.0 - p)
+        self.objective += np.sum(np.logaddexp(0.0, z) - y * z)
+        self.gradient[:k] += x.T @ (p - y)
+        self.dense += (x * w[:, None]).T @ x
+        if n:
+            self.gradient[k:] += np.bincount(code, p - y, n)
+            self.codes += np.bincount(code, w, n)
+            self.mixed += [np.bincount(code, w * column, n) for column in x.T]
+
+    def step(self, gradient: np.ndarray, penalty: np.ndarray) -> np.ndarray:
+        """Solve (Hessian + penalty) step = gradient: first for the dense coefficients, with the categories eliminated."""
+        k = self.k
+        codes = self.codes + penalty[k:]
+        share = self.mixed / codes
+        left = self.dense + np.diag(penalty[:k]) - share @ self.mixed.T
+        scale = 1.0 / np.sqrt(np.maximum(np.diag(left), 1e-300))
+        dense = scale * np.linalg.solve(left * scale[:, None] * scale[None, :], (gradient[:k] - share @ gradient[k:]) * scale)
+        return np.concatenate([dense, (gradient[k:] - self.mixed.T @ dense) / codes])
+
+
+def _sum_terms(rows: DataFrame, theta: np.ndarray, k: int) -> NewtonTerms:
+    n_codes = len(theta) - k
+
+    def run(batches):
+        part = NewtonTerms(k, n_codes)
         for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            X = np.column_stack([np.ones(len(pdf)), np.stack(pdf[x_col].to_numpy())])
-            y = pdf[y_col].to_numpy(dtype=float)
-            z = X @ theta
-            p = 0.5 * (1.0 + np.tanh(0.5 * z))
-            f += float(np.sum(np.logaddexp(0.0, z) - y * z))
-            g += X.T @ (p - y)
-            h += (X * (p * (1.0 - p))[:, None]).T @ X
-        yield pd.DataFrame({"terms": [np.concatenate([[f], g, h.ravel()]).tolist()]})
-    return terms
-
-
-def _sum_terms(rows: DataFrame, theta: np.ndarray, x_col: str, y_col: str):
-    k = len(theta)
-    parts = rows.mapInPandas(_newton_terms(theta, x_col, y_col), "terms array<double>")
-    total = parts.select(F.posexplode("terms").alias("i", "v")).groupBy("i").agg(F.sum("v").alias("v")).collect()
-    vec = np.zeros(1 + k + k * k)
-    for r in total:
-        vec[r["i"]] = r["v"]
-    return vec[0], vec[1:1 + k], vec[1 + k:].reshape(k, k)
-
-
-def fit_logistic(rows: DataFrame, x_col: str, y_col: str = "target", max_iter: int = MAX_ITER,
-                 tol: float = TOLERANCE) -> tuple[float, np.ndarray, int]:
+            if len(pdf):
+                part.add(theta, np.stack(pdf["x"].to_numpy()).reshape(len(pdf), k - 1), pdf["code"].to_numpy(int), pdf["y"].to_numpy(float))
+        at = np.flatnonzero(part.values)
+        yield pd.DataFrame({"i": at, "v": part.values[at]})
+
+    total = rows.select("x", "code", "y").mapInPandas(run, "i bigint, v double").groupBy("i").agg(F.sum("v").alias("v")).toPandas()
+    values = NewtonTerms(k, n_codes).values
+    values[total["i"].to_numpy(int)] = total["v"].to_numpy(float)
+    return NewtonTerms(k, n_codes, values)
+
+
+def fit_logistic(rows: DataFrame, x_col: str, y_col: str = "target", max_iter: int = MAX_ITER, tol: float = TOLERANCE,
+                 code_col: str | None = None, n_codes: int = 0) -> tuple[float, np.ndarray, int]:
     """Minimise ``sum(log(1 + e^z) - y z) + 0.5 * ||w||^2``, ``z = b + w.x``, by damped Newton.
 
-    ``rows`` holds an array-of-double feature column and a 0/1 label. The
+    ``rows`` holds an array-of-double feature column and a 0/1 label.
+    ``code_col`` may hold a category from 0 to ``n_codes - 1``, which adds a coefficient for each
+    category after the others, as indicators would; thousands of them are no burden. The
     intercept is not penalised and the features are not scaled. Returns the
     intercept, the coefficients and the number of passes.
     """
-    first = rows.select(F.size(x_col).alias("k")).first()
+    rows = rows.select(F.col(x_col).alias("x"), F.col(y_col).alias("y"), (F.col(code_col) if code_col else F.lit(0)).cast("int").alias("code"))
+    first = rows.select(F.size("x").alias("k")).first()
     if first is None:
         raise ValueError("no rows to fit")
     k = int(first["k"]) + 1
-    pen = np.ones(k)
+    pen = np.ones(k + n_codes)
     pen[0] = 0.0
-    theta = np.zeros(k)
-    f, g, h = _sum_terms(rows, theta, x_col, y_col)
-    obj = f + 0.5 * float(np.sum(pen * theta ** 2))
+    theta = np.zeros(k + n_codes)
+    terms = _sum_terms(rows, theta, k)
+    obj = float(terms.objective[0])
     passes = 1
     for _ in range(max_iter):
-        grad = g + pen * theta
-        hess = h + np.diag(pen)
-        scale = 1.0 / np.sqrt(np.maximum(np.diag(hess), 1e-300))
-        step = scale * np.linalg.solve(hess * scale[:, None] * scale[None, :], grad * scale)
+        grad = terms.gradient + pen * theta
+        step = terms.step(grad, pen)
         decrement = float(grad @ step)
         if decrement <= tol * max(abs(obj), 1.0):
             break
         t = 1.0
         while True:
             cand = theta - t * step
-            f2, g2, h2 = _sum_terms(rows, cand, x_col, y_col)
+            found = _sum_terms(rows, cand, k)
             passes += 1
-            obj2 = f2 + 0.5 * float(np.sum(pen * cand ** 2))
+            obj2 = float(found.objective[0]) + 0.5 * float(np.sum(pen * cand ** 2))
             if obj2 <= obj - 1e-4 * t * decrement or t < 1e-8:
                 break
             t *= 0.5
         if obj2 > obj + 1e-9 * max(abs(obj), 1.0):
             raise RuntimeError("the response model does not converge: no step lowers its objective")
-        theta, f, g, h, obj = cand, f2, g2, h2, obj2
+        theta, terms, obj = cand, found, obj2
     else:
         raise RuntimeError(f"the response model has not converged after {max_iter} passes")
     return float(theta[0]), theta[1:], passes
@@ -253,7 +283,7 @@ def scoring_stage(arm: int, numeric: Sequence[str], labels: dict[str, list[str]]
     """A saveable stage adding ``p_arm<a>``, the model's probability of ``target = 1``.
 
     The linear predictor is written out over the filled columns, so scoring is
-    one JVM-side projection.
+    one JVM-side projection. A category's coefficient is looked up by its index; an unseen one has the last index and counts 0.
     """
     sfx = f"__arm{arm}"
     terms = [f"{_sql_literal(intercept)}"]
@@ -263,10 +293,9 @@ def scoring_stage(arm: int, numeric: Sequence[str], labels: dict[str, list[str]]
         terms.append(f"{_sql_literal(coefs[i])} * CAST({_quoted(c + sfx)} AS DOUBLE)")
         i += 1
     for c, labs in labels.items():
-        for v in labs:
-            terms.append(f"{_sql_literal(coefs[i])} * CASE WHEN {_quoted(c + sfx)} = "
-                         f"{_sql_literal(CATEGORY_PREFIX + v)} THEN 1.0 ELSE 0.0 END")
-            i += 1
+        weights = ", ".join(_sql_literal(float(w)) for w in [*coefs[i : i + len(labs)], 0.0])
+        terms.append(f"element_at(array({weights}), CAST({_quoted(f'{c}{sfx}_index')} AS INT) + 1)")
+        i += len(labs)
     z = " + ".join(terms)
     return SQLTransformer(statement=f"SELECT *, 1.0 / (1.0 + exp(-({z}))) AS {_quoted(f'p_arm{arm}')} "
                                     "FROM __THIS__")
@@ -289,12 +318,19 @@ def fit_arm(train: DataFrame, arm: int, numeric: Sequence[str], text: Sequence[s
     medians = exact_medians(rows, numeric)
     modes = {c: mode_value(rows, c) for c in text}
     prep = preprocessing_pipeline(arm, numeric, text, medians, modes).fit(rows)
-    design = (prep.transform(rows)
-              .select(vector_to_array(f"features_arm{arm}").alias("x"), F.col(target_col).cast("double").alias("y"))
-              .checkpoint(eager=True))
-    intercept, coefs, _ = fit_logistic(design, "x", "y", max_iter, tol)
     indexers = [s for s in prep.stages if s.__class__.__name__ == "StringIndexerModel"]
     labels = {c: [v[len(CATEGORY_PREFIX):] for v in m.labels] for c, m in zip(text, indexers)}
+    # The text column with the most categories is fitted by its codes, the others by indicators.
+    sfx = f"__arm{arm}"
+    coded = max(text, key=lambda c: len(labels[c]), default=None)
+    dense = [F.array(*[F.col(c + sfx).cast("double") for c in numeric]).cast("array<double>")]
+    dense += [vector_to_array(f"{c}{sfx}_onehot") for c in text if c != coded]
+    code = F.col(f"{coded}{sfx}_index") if coded else F.lit(0)
+    design = prep.transform(rows).select(F.concat(*dense).alias("x"), F.col(target_col).cast("double").alias("y"), code.alias("code")).checkpoint(eager=True)
+    intercept, fitted, _ = fit_logistic(design, "x", "y", max_iter, tol, "code", len(labels[coded]) if coded else 0)
+    pieces = dict(zip([*numeric, *[c for c in text if c != coded]], np.split(fitted, np.cumsum([1] * len(numeric) + [len(labels[c]) for c in text if c != coded]))))
+    pieces[coded] = fitted[len(fitted) - (len(labels[coded]) if coded else 0):]
+    coefs = np.concatenate([pieces[c] for c in [*numeric, *text]]) if numeric or text else fitted
     stage = scoring_stage(arm, numeric, labels, intercept, coefs)
     return ArmModel(arm, PipelineModel(list(prep.stages) + [stage]), list(numeric), list(text),
                     intercept, [float(c) for c in coefs])

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
@@ -37,13 +39,14 @@ def table_overview(df: DataFrame, name: str, duplicates_col: str = "duplicates")
     """One row: ``table, rows, cols, duplicates, missing_total``.
 
     Duplicates are rows minus distinct whole rows, a null equal to a null.
-    Grouping by every column does that (``count(DISTINCT a, b)`` would skip
-    rows holding a null); partial aggregation collapses repeats before the
-    shuffle, and the null count is weighted by each group's size.
+    Rows are told apart by two 64-bit hashes of all values and of where nulls are, so 32 bytes a row are
+    shuffled, however wide the table; repeats are collapsed before that. Two different
+    rows among a trillion share both hashes with a chance below 1 in 10^14.
     """
     cols = [F.col(c) for c in df.columns]
-    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).select(
-        "_n", _missing_cells(df).alias("_missing"))
+    gaps = [c.isNull() for c in cols]  # a null leaves a hash as it is, so its place is hashed too
+    groups = df.select(F.xxhash64(*gaps, *cols).alias("_a"), F.xxhash64(F.lit(1), *reversed(cols), *gaps).alias("_b"), _missing_cells(df).alias("_missing"))
+    groups = groups.groupBy("_a", "_b").agg(F.count(F.lit(1)).alias("_n"), F.max("_missing").alias("_missing"))
     return groups.agg(
         F.lit(name).alias("table"),
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
@@ -197,28 +200,40 @@ def _describe_text(df: DataFrame, text: Sequence[str], feature_col: str) -> Data
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair over pairwise-complete rows, long form.
 
-    Null with fewer than two rows or a zero variance; never an error (ANSI
-    ``corr`` would divide by zero, so it is built from the co-moments). Each
-    unordered pair is computed once and mirrored, so the matrix is exactly
-    symmetric, and a defined diagonal entry is exactly 1.
+    Null with fewer than two rows or a zero variance. The matrix is exactly
+    symmetric, and a defined diagonal entry is exactly 1. Each task adds up its
+    rows as matrix products, missing values masked, and sends one row for each pair, so
+    the plan does not grow with the number of columns.
     """
     columns = list(columns)
-    pairs = []
-    for i, a in enumerate(columns):
-        for b in columns[i:]:
-            xa, xb = F.col(a).cast("double"), F.col(b).cast("double")
-            both = xa.isNotNull() & xb.isNotNull() & ~F.isnan(xa) & ~F.isnan(xb)
-            x, y = F.when(both, xa), F.when(both, xb)
-            sxx, syy, sxy = F.regr_sxx(y, x), F.regr_syy(y, x), F.regr_sxy(y, x)
-            defined = (F.regr_count(y, x) >= 2) & (sxx > 0) & (syy > 0)
-            r = F.lit(1.0) if a == b else F.least(F.greatest(
-                F.try_divide(sxy, F.sqrt(sxx * syy)), F.lit(-1.0)), F.lit(1.0))
-            pairs.append(F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"),
-                                  F.when(defined, r).alias("corr")))
-    upper = df.agg(F.array(*pairs).alias("_s")).select(F.inline("_s"))
-    lower = upper.where(F.col("feature_a") != F.col("feature_b")).select(
-        F.col("feature_b").alias("feature_a"), F.col("feature_a").alias("feature_b"), "corr")
-    return upper.unionByName(lower)
+    k = len(columns)
+    clean = [F.when(~is_missing(df, c), F.col(c).cast("double")) for c in columns]
+    # Sums are taken around each column's mean, which keeps their digits; a constant column is taken from its value, which leaves zeros.
+    centre = df.agg(F.array(*[F.when(F.min(v) == F.max(v), F.min(v)).otherwise(F.avg(v)) for v in clean]).alias("c")).first()["c"]
+    centre = np.array([c or 0.0 for c in centre])
+
+    def run(batches):
+        sums = np.zeros((6, k, k))
+        for batch in batches:
+            x = batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(-1, k) - centre
+            seen = ~np.isnan(x)
+            x, seen = np.where(seen, x, 0.0), seen.astype(float)
+            sums += [seen.T @ seen, x.T @ seen, seen.T @ x, (x * x).T @ seen, seen.T @ (x * x), x.T @ x]
+        a, b = np.indices((k, k)).reshape(2, -1)
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (a, b, *sums.reshape(6, -1))], ["a", "b", *names])
+
+    names = ["n", "x", "y", "xx", "yy", "xy"]
+    parts = df.select(F.array(*clean).alias("v")).mapInArrow(run, "a bigint, b bigint, " + ", ".join(f"{c} double" for c in names))
+    total = parts.where("a <= b").groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in names])
+    spread = lambda c: F.col(c * 2) - F.try_divide(F.col(c) * F.col(c), "n")
+    varies = lambda c: spread(c) > F.col(c * 2) * 1e-13  # less is rounding
+    shared = F.col("xy") - F.try_divide(F.col("x") * F.col("y"), "n")
+    r = F.least(F.greatest(F.try_divide(shared, F.sqrt(spread("x")) * F.sqrt(spread("y"))), F.lit(-1.0)), F.lit(1.0))
+    r = F.when((F.col("n") >= 2) & varies("x") & varies("y"), F.when(F.col("a") == F.col("b"), 1.0).otherwise(r))
+    label = F.array(*[F.lit(c) for c in columns])
+    upper = total.select("a", "b", r.alias("corr"))
+    both = upper.select(F.inline(F.array(F.struct("a", "b", "corr"), F.when(F.col("a") != F.col("b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"), "corr")))))
+    return both.where("a is not null").select(label[F.col("a")].alias("feature_a"), label[F.col("b")].alias("feature_b"), "corr")
 
 
 def feature_sample(df: DataFrame, wanted: Sequence[str], order: Sequence[Column], n: int = 50) -> DataFrame:

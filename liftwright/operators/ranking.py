@@ -106,7 +106,7 @@ def approx_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Seque
 
 
 def _interpolate(lo_val: float, hi_val: float, frac: float) -> float:
-    return lo_val + (hi_val - lo_val) * frac
+    return lo_val if lo_val == hi_val or not frac else (1 - frac) * lo_val + frac * hi_val  # rounded as Spark's percentile does
 
 
 def exact_quantiles(
@@ -121,50 +121,60 @@ def exact_quantiles(
 
     Nulls and NaN are ignored. Small inputs use Spark's exact ``percentile``
     aggregate in one pass; above ``in_memory_limit`` values over all columns the
-    value buffers would not fit one task, so equal values are counted, the
-    counts are summed in order with :func:`running_totals`, and the two order
-    statistics around each position are read back. Both ways give the same
-    result. Only the resulting numbers reach the driver. ``tie_break`` has no
+    value buffers would not fit one task, and :func:`order_statistics` finds the two values
+    around each position by counting. Both ways give the same result. ``tie_break`` has no
     effect: equal values are interchangeable.
     """
     columns = list(columns)
     probabilities = [float(p) for p in probabilities]
     clean = {c: F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")) for c in columns}
-    counts_row = df.agg(*[F.count(clean[c]).alias(c) for c in columns]).first()
-    counts = {c: int(counts_row[c]) for c in columns}
+    counts = df.agg(*[F.count(clean[c]).alias(c) for c in columns]).first().asDict()
     if sum(counts.values()) <= in_memory_limit:
         row = df.agg(*[F.percentile(clean[c], probabilities).alias(c) for c in columns]).first()
         return {c: (list(row[c]) if counts[c] else [None] * len(probabilities)) for c in columns}
+    spots = {c: [p * (counts[c] - 1) for p in probabilities] for c in columns if counts[c]}
+    values = order_statistics(df.select(*[clean[c].alias(c) for c in columns]),
+                              {(c, end) for c, hs in spots.items() for h in hs for end in (math.floor(h), math.ceil(h))})
+    return {c: [_interpolate(values[c, math.floor(h)], values[c, math.ceil(h)], h - math.floor(h)) for h in spots[c]] if c in spots
+            else [None] * len(probabilities) for c in columns}
 
-    long = df.select(
-        F.inline(F.array(*[F.struct(F.lit(c).alias("_feature"), clean[c].alias("_value")) for c in columns])),
-    ).where(F.col("_value").isNotNull())
-    ranked = _value_totals(long, ["_feature"], rows_per_bucket)
-    wanted = []
-    for c in columns:
-        n = counts[c]
-        if n == 0:
-            continue
-        for p in probabilities:
-            h = p * (n - 1)
-            wanted.extend([(c, math.floor(h) + 1), (c, math.ceil(h) + 1)])
-    spots = F.array(*[F.struct(F.lit(c).alias("f"), F.lit(pos).cast("bigint").alias("p")) for c, pos in sorted(set(wanted))])
-    held = F.filter(spots, lambda s: (s["f"] == F.col("_feature")) & s["p"].between(F.col("_upto") - F.col("_copies") + 1, F.col("_upto")))
-    picked = ranked.select("_feature", "_value", F.explode(held).alias("_spot"))
-    values = {(r["_feature"], r["_spot"]["p"]): r["_value"] for r in picked.collect()}
-    out: dict[str, list[float | None]] = {}
-    for c in columns:
-        n = counts[c]
-        if n == 0:
-            out[c] = [None] * len(probabilities)
-            continue
-        res = []
-        for p in probabilities:
-            h = p * (n - 1)
-            lo, hi = math.floor(h), math.ceil(h)
-            res.append(_interpolate(values[(c, lo + 1)], values[(c, hi + 1)], h - lo))
-        out[c] = res
-    return out
+
+def order_statistics(df: DataFrame, wanted: set[tuple[str, int]], ranges: int = 1024) -> dict[tuple[str, int], float]:
+    """The value at each wanted (column, position from 0) of the column's values in ascending order, without sorting them.
+
+    Each pass cuts the stretch that holds a wanted position into ``ranges`` equal
+    ranges and counts the values in each; the next pass looks at that range alone, from its smallest to its
+    largest value, until these are equal. So a pass sends at most ``ranges`` counts for each stretch from a task, whatever the
+    number of values, and few passes are needed. Columns are doubles without NaN; nulls are skipped.
+    """
+    found: dict[tuple[str, int], float] = {}
+    stretches = {(c, None, None): [(i, i) for of, i in wanted if of == c] for c in {c for c, _ in wanted}}  # position overall, and inside
+    while stretches:
+        keys = list(stretches)
+        rows = []
+        for k, (c, low, high) in enumerate(keys):
+            v = F.col(c)
+            if low is None:  # first the extremes
+                rows.append(F.when(v.isNotNull(), F.struct(F.lit(k).alias("k"), F.lit(0).alias("range"), v.alias("v"))))
+                continue
+            half = lambda x: x / 2  # so that the width of any stretch can be held
+            place = F.floor(F.nanvl((half(v) - half(low)) / (half(F.lit(high)) - half(low)), F.lit(1.0 / ranges)) * ranges)
+            place = F.when(v <= low, 0).when(v >= high, ranges - 1).otherwise(F.least(place, F.lit(ranges - 1)).cast("int"))
+            rows.append(F.when(v.between(low, high), F.struct(F.lit(k).alias("k"), place.alias("range"), v.alias("v"))))
+        held = df.select(F.inline(F.array_compact(F.array(*rows))))
+        counts = held.groupBy("k", "range").agg(F.count("v").alias("n"), F.min("v").alias("low"), F.max("v").alias("high")).collect()
+        following: dict[tuple[str, float, float], list[tuple[int, int]]] = {}
+        for k, key in enumerate(keys):
+            before = 0
+            for r in sorted((r for r in counts if r["k"] == k), key=lambda r: r["range"]):
+                inside = [(i, at - before) for i, at in stretches[key] if before <= at < before + r["n"]]
+                if inside and r["low"] == r["high"]:
+                    found |= {(key[0], i): r["low"] for i, _ in inside}
+                elif inside:
+                    following[key[0], r["low"], r["high"]] = inside
+                before += r["n"]
+        stretches = following
+    return found
 
 
 def _value_totals(long: DataFrame, group: Sequence[str], rows_per_bucket: int) -> DataFrame:

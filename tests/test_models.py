@@ -53,6 +53,26 @@ def test_fit_reaches_the_exact_optimum(spark, experiment):
         np.testing.assert_allclose(np.r_[b, w], th, rtol=1e-5, atol=1e-8)
 
 
+def test_thousands_of_categories(spark):
+    rng = np.random.default_rng(4)
+    n, codes = 6000, 3000
+    # Made-up clients with free text in the gender field and a second text column.
+    pdf = pd.DataFrame({"client_id": [f"{i:06x}" for i in range(n)], "treatment_flg": np.arange(n) % 2, "spend": rng.normal(size=n),
+                        "gender": [f"it's code {i}" for i in rng.integers(0, codes, n)], "city": rng.choice(["x", "y", "z"], n)})
+    pdf["target"] = (rng.random(n) < 1 / (1 + np.exp(-pdf.spend - (pdf.city == "x")))).astype(int)
+    experiment = spark.createDataFrame(pdf)
+    models = mo.fit_two_models(experiment)
+    rows = pdf[pdf.treatment_flg == 1]
+    labels = models[1].labels()
+    X = np.column_stack([rows.spend, *[(rows[c] == v).astype(float) for c in ("gender", "city") for v in labels[c]]])
+    th, _ = _numpy_optimum(X, rows.target.to_numpy(float))
+    b, w = models[1].coefficients()
+    assert len(labels["gender"]) > 1500 and models[1].terms()[1].startswith("gender=")
+    np.testing.assert_allclose(np.r_[b, w], th, rtol=1e-5, atol=1e-7)
+    scores = mo.score(models, experiment.where("treatment_flg = 1")).toPandas().set_index("client_id").p_treated
+    np.testing.assert_allclose(scores[rows.client_id], 1 / (1 + np.exp(-(th[0] + X @ th[1:]))), atol=1e-6)
+
+
 def test_planted_effect_is_recovered(spark, experiment):
     models = mo.fit_two_models(experiment)
     scored = mo.score(models, experiment, keep=("client_id", "gender")).toPandas()
