@@ -343,6 +343,20 @@ def fit_two_models(train: DataFrame, exclude: Sequence[str] = EXCLUDED, treatmen
     return {arm: fit_arm(train, arm, numeric, text, treatment_col, target_col, max_iter, tol) for arm in ARMS}
 
 
+def fit_class_transformation(train: DataFrame, exclude: Sequence[str] = EXCLUDED, treatment_col: str = "treatment_flg",
+                             target_col: str = "target", max_iter: int = MAX_ITER, tol: float = TOLERANCE) -> ArmModel:
+    """One response model of whether outcome and arm agree, fitted on both arms together.
+
+    With arms of equal size, twice its probability less one is the uplift. Rows that lack an arm or an outcome raise ``ValueError``.
+    """
+    for column in (treatment_col, target_col):
+        if {r[0] for r in train.select(column).distinct().collect()} != {0, 1}:
+            raise ValueError(f"{column} must hold both 0 and 1, and nothing else, in the rows to be fitted")
+    numeric, text = feature_columns(train, exclude)
+    agrees = train.withColumn(target_col, (F.col(target_col) == F.col(treatment_col)).cast("int")).withColumn(treatment_col, F.lit(1))
+    return fit_arm(agrees, 1, numeric, text, treatment_col, target_col, max_iter, tol)
+
+
 def coefficients(models: dict[int, ArmModel], spark=None) -> DataFrame:
     """``arm, term, coefficient``: the intercept, then one row per feature term."""
     rows = []

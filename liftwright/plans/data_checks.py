@@ -1,14 +1,18 @@
-"""Checks of the raw tables before features are built: join keys and receipt totals."""
+"""Jobs on receipts and keys of the raw tables: checks before features are built, repair of the log, campaign revenue."""
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftwright.functions import as_exact
-from liftwright.sources import read_table
+from liftwright.functions import as_exact, exact_sum, ntz_literal
+from liftwright.operators.features import campaign_instant
+from liftwright.plans.features_sql import CAMPAIGN_DATE_SQL
+from liftwright.session import new_run_dir
+from liftwright.sources import read_table, write_parquet
 
 KEY_PAIRS = (
     ("campaign_train", "members", "client_id"),
@@ -65,6 +69,69 @@ def receipt_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return receipt_totals(read_table(spark, data_dir, "purchase_lines"))
 
 
+def repair_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The purchase log without lines that were sent twice, and the receipts where that can't be decided.
+
+    Equal lines are either a product scanned twice or one line sent twice; the receipt's total
+    tells which. A receipt keeps all its lines if they add up to the total, and
+    one of each if that adds up. Otherwise, if dropping copies of exactly one line closes the gap, these go; if
+    not, all stay and the receipt is returned with its gap. Amounts are compared in whole cents. No line vanishes altogether.
+    """
+    cents = lambda value: F.round(value * 100).cast("long")
+    amount = cents(as_exact("trn_sum_from_iss") + as_exact("trn_sum_from_red")).alias("_amount")
+    rows = lines.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("_copies")).select("*", amount)
+    receipts = rows.groupBy("transaction_id").agg(
+        cents(as_exact(F.max("purchase_sum"))).alias("_total"), F.sum("_amount").alias("_once"), F.sum(F.col("_amount") * F.col("_copies")).alias("_all"))
+    gap = F.col("_all") - F.col("_total")
+    open_gap = (gap != 0) & (F.col("_once") != F.col("_total"))
+    receipts = receipts.select("transaction_id", gap.alias("_gap"), open_gap.alias("_open"))
+    sent = F.try_divide(F.col("_gap"), F.col("_amount"))  # copies of this line that would explain the gap
+    explains = F.coalesce(F.col("_open") & (sent == F.floor(sent)) & sent.between(1, F.col("_copies") - 1), F.lit(False))
+    rows = rows.join(receipts, "transaction_id").select("*", F.when(explains, sent.cast("long")).alias("_sent"))
+    settled = rows.where("_open").groupBy("transaction_id", "_gap").agg((F.count("_sent") == 1).alias("_one"))
+    kept = F.when(~F.col("_open") & (F.col("_gap") != 0), 1).when(F.col("_one"), F.col("_copies") - F.coalesce("_sent", F.lit(0))).otherwise(F.col("_copies"))
+    repaired = rows.join(settled.select("transaction_id", "_one"), "transaction_id", "left").select(
+        *lines.columns, F.explode(F.sequence(F.lit(1).cast("long"), kept.cast("long"))).alias("_copy")).drop("_copy")
+    return repaired, settled.where("not _one").select("transaction_id", (F.col("_gap") / 100).alias("gap"))
+
+
+def purchase_log_repair(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the repaired purchase log to ``output/purchase_lines`` and return it; unresolved receipts go to ``output/unresolved``.
+
+    What is there is replaced; without ``output`` a new run folder is used.
+    """
+    run = output or new_run_dir(spark, "repaired-log")
+    repaired, unresolved = repair_lines(read_table(spark, data_dir, "purchase_lines"))
+    write_parquet(unresolved, f"{run}/unresolved")
+    return spark.read.parquet(write_parquet(repaired, f"{run}/purchase_lines"))
+
+
+def revenue_effect(lines: DataFrame, train: DataFrame, T: dt.datetime) -> DataFrame:
+    """Mean spend per treated and control client on receipts from ``T`` on, and the difference with its 95% interval.
+
+    A receipt's total counts once, however many lines repeat it; clients without a receipt count with 0.
+    """
+    receipts = lines.groupBy("transaction_id").agg(
+        F.max("client_id").alias("client_id"), F.max("transaction_datetime").alias("time"), F.max("purchase_sum").alias("total"))
+    spend = receipts.where(F.col("time") >= ntz_literal(T)).groupBy("client_id").agg(exact_sum("total").cast("double").alias("spend"))
+    clients = train.join(spend, "client_id", "left").select(F.col("treatment_flg").alias("t"), F.col("spend").isNotNull().alias("bought"), F.coalesce("spend", F.lit(0.0)).alias("spend"))
+    arms = [(1, "treated"), (0, "control")]
+    each = {"clients": lambda t: F.count_if(t), "buyers": lambda t: F.count_if(t & F.col("bought")),
+            "spend": lambda t: F.avg(F.when(t, F.col("spend"))), "variance": lambda t: F.var_samp(F.when(t, F.col("spend")))}
+    row = clients.agg(*[of(F.col("t") == arm).alias(f"{name}_{what}") for what, of in each.items() for arm, name in arms])
+    extra = F.col("treated_spend") - F.col("control_spend")
+    margin = F.when(F.least("treated_clients", "control_clients") >= 2, 1.96 * F.sqrt(
+        F.try_divide("treated_variance", "treated_clients") + F.try_divide("control_variance", "control_clients")))
+    return row.select(*[f"{name}_{what}" for what in ("clients", "buyers", "spend") for _, name in arms], extra.alias("extra_spend"),
+                      (extra - margin).alias("lower"), (extra + margin).alias("upper"))
+
+
+def campaign_revenue_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the campaign earned: `revenue_effect` over the training clients since the campaign date."""
+    T = campaign_instant(read_table(spark, data_dir, "members"))
+    return revenue_effect(read_table(spark, data_dir, "purchase_lines"), read_table(spark, data_dir, "campaign_train"), T)
+
+
 JOIN_KEY_SQL = " UNION ALL ".join(f"""
 SELECT '{a}' AS left_table, '{b}' AS right_table, '{key}' AS key_column, count(*) AS left_rows,
        count(*) FILTER ({key} IS NULL) AS null_keys, count(*) FILTER ({key} IN (SELECT {key} FROM {b})) AS matched_rows,
@@ -83,3 +150,18 @@ kinds AS (SELECT transaction_id, count(*) AS n FROM (SELECT DISTINCT * FROM purc
 SELECT sums.transaction_id, client_id, transaction_datetime, store_id, receipt_total, line_count, line_count - n AS repeated_lines,
        round(total, 2)::DOUBLE AS line_total, round(total - receipt_total::DECIMAL(22, 6), 2)::DOUBLE AS gap
 FROM sums JOIN kinds ON sums.transaction_id IS NOT DISTINCT FROM kinds.transaction_id"""
+
+
+# T, the campaign date, is taken from CAMPAIGN_DATE_SQL.
+REVENUE_SQL = f"""
+WITH receipts AS (
+  SELECT max(client_id) AS client_id, max(transaction_datetime) AS time, max(purchase_sum) AS total FROM purchase_lines GROUP BY transaction_id),
+spend AS (
+  SELECT client_id, sum(coalesce(total, 0)::DECIMAL(22, 6))::DOUBLE AS spend FROM receipts
+  WHERE time >= (SELECT campaign_date FROM ({CAMPAIGN_DATE_SQL})) GROUP BY 1),
+clients AS (SELECT treatment_flg AS t, spend IS NOT NULL AS bought, coalesce(spend, 0) AS spend FROM campaign_train LEFT JOIN spend USING (client_id)),
+arms AS (SELECT t, count(*) AS n, count(*) FILTER (bought) AS buyers, avg(spend) AS mean, var_samp(spend) AS s2 FROM clients GROUP BY 1)
+SELECT a.n AS treated_clients, b.n AS control_clients, a.buyers AS treated_buyers, b.buyers AS control_buyers, a.mean AS treated_spend,
+       b.mean AS control_spend, a.mean - b.mean AS extra_spend, a.mean - b.mean - 1.96 * sqrt(a.s2 / a.n + b.s2 / b.n) AS lower,
+       a.mean - b.mean + 1.96 * sqrt(a.s2 / a.n + b.s2 / b.n) AS upper
+FROM arms a, arms b WHERE a.t = 1 AND b.t = 0"""

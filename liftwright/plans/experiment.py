@@ -105,9 +105,12 @@ def write_reports(reports: dict[str, DataFrame], out_dir: str) -> dict[str, str]
             for name, df in reports.items()}
 
 
-def experiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size, share, conversion and positives per arm; the balance reports are written as CSV."""
-    write_reports(experiment_reports(spark, data_dir), new_run_dir(spark, "experiment-reports"))
+def experiment_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Size, share, conversion and positives per arm; the balance reports are written as CSV.
+
+    Each goes to ``output/<report name>``, replacing what is there; without ``output`` a new run folder is used.
+    """
+    write_reports(experiment_reports(spark, data_dir), output or new_run_dir(spark, "experiment-reports"))
     return ex.experiment_summary(_train(spark, data_dir))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,8 +67,21 @@ def uplift_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.uplift_by_tenth(_outcomes(models, train))
 
 
-def uplift_cross_validation(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
-    """uplift@30% and area under the Qini curve on clients the learner was not fitted on, fold by fold.
+def _two_models(fitted: DataFrame, held_out: DataFrame) -> DataFrame:
+    return _outcomes(mo.fit_two_models(fitted), held_out)
+
+
+def _class_transformation(fitted: DataFrame, held_out: DataFrame) -> DataFrame:
+    model = mo.fit_class_transformation(fitted)
+    return model.model.transform(held_out).select(
+        "client_id", F.col("target").alias("y"), F.col("treatment_flg").alias("t"), (2 * F.col(model.probability_col) - 1).alias("score")).checkpoint()
+
+
+LEARNERS = {"two_model": _two_models, "class_transformation": _class_transformation}
+
+
+def _cross_validate(spark: SparkSession, data_dir: str, learners: Sequence[str], folds: int) -> list[tuple[str, int, int, float, float]]:
+    """learner, fold, clients, uplift@30% and area under the Qini curve, each on clients the learner was not fitted on.
 
     Clients are dealt to the folds in turn, in order of their ids.
     """
@@ -74,12 +89,42 @@ def uplift_cross_validation(spark: SparkSession, data_dir: str, folds: int = 5)
     dealt = running_totals(train, [F.col("client_id")]).withColumn("_fold", (F.col(POSITION) - 1) % folds + 1).drop(POSITION).checkpoint()
     rows = []
     for fold in range(1, folds + 1):
-        models = mo.fit_two_models(dealt.where(F.col("_fold") != fold).drop("_fold"))
-        scored = _outcomes(models, dealt.where(F.col("_fold") == fold).drop("_fold"))
-        rows.append((fold, scored.count(), metrics.uplift_at_k(scored, 0.3).first()["uplift_at_k"], metrics.auuc(scored).first()["auuc"]))
+        fitted, held_out = (dealt.where(c).drop("_fold") for c in (F.col("_fold") != fold, F.col("_fold") == fold))
+        for learner in learners:
+            scored = LEARNERS[learner](fitted, held_out)
+            rows.append((learner, fold, scored.count(), metrics.uplift_at_k(scored, 0.3).first()["uplift_at_k"], metrics.auuc(scored).first()["auuc"]))
+    return rows
+
+
+def uplift_cross_validation(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """uplift@30% and area under the Qini curve on clients the learner was not fitted on, fold by fold."""
+    rows = [r[1:] for r in _cross_validate(spark, data_dir, ["two_model"], folds)]
     return spark.createDataFrame(rows, "fold int, clients bigint, uplift_at_30 double, auuc double")
 
 
+def uplift_learner_comparison(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """Mean and deviation over the folds of both ranking metrics, for each learner, to decide which one to use."""
+    rows = spark.createDataFrame(_cross_validate(spark, data_dir, list(LEARNERS), folds),
+                                 "learner string, fold int, clients bigint, uplift_at_30 double, auuc double")
+    spread = [f(c).alias(c + end) for c in ("uplift_at_30", "auuc") for f, end in ((F.avg, ""), (F.stddev_samp, "_std"))]
+    return rows.groupBy("learner").agg(F.sum("clients").alias("clients"), *spread)
+
+
+def campaign_target_list(spark: SparkSession, data_dir: str, share: float = 0.3, output: str | None = None) -> DataFrame:
+    """The ``share`` of the test clients with the highest predicted uplift, best first, ties by client id.
+
+    At least one client is chosen, if there are any. The list is written as CSV to ``output/target_list`` beside the models and all
+    scores, replacing what is there; without ``output`` a new run folder is used.
+    """
+    run = output or new_run_dir(spark, "target-list")
+    scores = uplift_submission(spark, data_dir, run)
+    chosen = max(1, int(scores.count() * share))
+    ranked = running_totals(scores, [F.desc("uplift_score"), F.asc("client_id")], position_col="position").where(F.col("position") <= chosen)
+    targets = ranked.select("position", "client_id", "uplift_score").orderBy("position")
+    write_csv_report(targets, f"{run}/target_list", single_file=False)
+    return targets
+
+
 def uplift_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """uplift@30% and the area under the Qini curve of the learner's scores on its training rows."""
     train, _, models = fit_from_store(spark, data_dir)

@@ -27,10 +27,13 @@ def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return pr.data_dictionary(_small(spark, data_dir))
 
 
-def raw_table_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profiles of the four small tables; the profile and the data dictionary are written as CSV."""
+def raw_table_profiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Profiles of the four small tables; they and the data dictionary are written as CSV.
+
+    They go to ``output/table_profiles`` and ``output/data_dictionary``, replacing what is there; without ``output`` a new run folder is used.
+    """
     tables = _small(spark, data_dir)
-    run = new_run_dir(spark, "table-profiles")
+    run = output or new_run_dir(spark, "table-profiles")
     profiles = pr.table_profiles(tables)
     write_csv_report(profiles, f"{run}/table_profiles")
     write_csv_report(pr.data_dictionary(tables), f"{run}/data_dictionary")
@@ -58,9 +61,12 @@ def purchase_log_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return pr.table_overview(read_table(spark, data_dir, "purchase_lines"), "purchase_lines")
 
 
-def csv_report_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the overview and the data dictionary of the small tables as CSV; return what was read back."""
-    run = new_run_dir(spark, "csv-reports")
+def csv_report_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the overview and the data dictionary of the small tables as CSV; return the overview as read back.
+
+    They go to ``output/table_overview`` and ``output/data_dictionary``, replacing what is there; without ``output`` a new run folder is used.
+    """
+    run = output or new_run_dir(spark, "csv-reports")
     tables = _small(spark, data_dir)
     write_csv_report(table_overview(spark, data_dir), f"{run}/table_overview")
     write_csv_report(pr.data_dictionary(tables), f"{run}/data_dictionary")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from liftwright.operators.features import SEGMENT_COLUMNS
 from liftwright.operators.store import SPLIT_COL, numeric_columns, split_filter
 from liftwright.plans.features import build_feature_store, feature_store, client_features as client_features_job
 from liftwright.session import ensure_checkpoint_dir
+from liftwright.sources import write_csv_report
 
 KEY_FEATURES = ["total_spent", "transaction_cnt", "unique_product_cnt", "days_since_last_purchase",
                 "spent_last_30d", "spent_last_90d"]
@@ -22,6 +25,50 @@ SAMPLE_COLUMNS = ["client_id", "dataset_split", "treatment_flg", "target", "tota
 APPROX_ACCURACY = 10_000
 
 
+def _sample(store: DataFrame) -> DataFrame:
+    order = [F.when(F.col("dataset_split") == "train", 0).otherwise(1), F.col("client_id").asc(),
+             *[F.col(c).asc() for c in ("treatment_flg", "target") if c in store.columns]]
+    return pr.feature_sample(store, SAMPLE_COLUMNS, order, 50)
+
+
+def _on(report: Callable[..., DataFrame], columns: Sequence[str], *more: str) -> Callable[[DataFrame], DataFrame]:
+    """The report over those of the columns that a store has."""
+    return lambda store: report(store, [c for c in columns if c in store.columns], *more)
+
+
+# Reports on a finished store, by name. Listed columns that a store lacks are left out.
+REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "feature_missing_report": pr.missing_report,
+    "constant_features": pr.constant_features,
+    "feature_sample": _sample,
+    "summary_stats": _on(pr.summary_stats, KEY_FEATURES),
+    "feature_histogram": _on(dist.histogram, KEY_FEATURES),
+    "feature_density": _on(dist.density_curve, KEY_FEATURES),
+    "feature_box_stats": lambda store: _on(dist.box_stats, KEY_FEATURES, "treatment_flg")(split_filter(store, "train")),
+    "segment_counts": _on(dist.segment_counts, SEGMENT_COLUMNS),
+    "feature_correlation": _on(pr.correlation_matrix, KEY_FEATURES + SEGMENT_COLUMNS),
+}
+
+
+def store_profile(store: DataFrame) -> DataFrame:
+    """One row per column: share of missing values, whether it is constant, and summary figures of numbers."""
+    constant = pr.constant_features(store).select(F.col("constant_features").alias("feature"), F.lit(1).alias("is_constant"))
+    figures = pr.summary_stats(store, numeric_columns(store))
+    profile = pr.missing_report(store).join(constant, "feature", "left").join(figures, "feature", "left")
+    return profile.select("feature", "missing_ratio", "missing_pct", F.coalesce("is_constant", F.lit(0)).alias("is_constant"), *pr.SUMMARY_COLUMNS)
+
+
+def feature_store_report(spark: SparkSession, store_path: str, report_dir: str) -> DataFrame:
+    """Write all `REPORTS` on the store at ``store_path`` as CSV to ``report_dir/<name>`` and return its `store_profile`.
+
+    Only the written store is read, not the raw tables. Reports of an earlier run are replaced.
+    """
+    store = spark.read.parquet(store_path)
+    for name, report in REPORTS.items():
+        write_csv_report(report(store), f"{report_dir.rstrip('/')}/{name}")
+    return store_profile(store)
+
+
 def _store(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The named store columns (all, if none are named), built once for a report; no store is written."""
     ensure_checkpoint_dir(spark)
@@ -60,10 +107,7 @@ def describe_client_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 50 store rows: train before test, each by client id."""
-    store = _store(spark, data_dir, *SAMPLE_COLUMNS)
-    order = [F.when(F.col("dataset_split") == "train", 0).otherwise(1), F.col("client_id").asc(),
-             F.col("treatment_flg").asc(), F.col("target").asc()]
-    return pr.feature_sample(store, SAMPLE_COLUMNS, order, 50)
+    return _sample(_store(spark, data_dir, *SAMPLE_COLUMNS))
 
 
 def feature_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

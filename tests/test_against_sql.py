@@ -14,6 +14,7 @@ from oracle import compare, run_sql
 CASES = {
     "join_key_check": (dc.join_key_check, dc.JOIN_KEY_SQL),
     "receipt_reconciliation": (dc.receipt_reconciliation, dc.RECEIPT_SQL),
+    "campaign_revenue_effect": (dc.campaign_revenue_effect, dc.REVENUE_SQL),
     "campaign_date": (fe.campaign_date, fsql.CAMPAIGN_DATE_SQL),
     "members_scan": (fe.members_scan_job, fsql.MEMBERS_SCAN_SQL),
     "client_features": (fe.client_features, fsql.CLIENT_FEATURES_SQL),
