@@ -1,8 +1,8 @@
 """Turn chat records of many layouts into marked training text, and read it back.
 
 A record is JSON. The set of its nested field paths is hashed; the hash selects
-a mapping that says which fields hold the turns. Adding a layout means adding a
-`Layout`, no code.
+a mapping that says which fields hold the turns. Fields that a layout does not name
+make no difference to it. Adding a layout means adding a `Layout`, no code.
 """
 
 from __future__ import annotations
@@ -24,6 +24,11 @@ ESCAPED = regex.compile(r"(?<=<)\\(\\*)(?=\||/?s>|<SYS>>|</SYS>>)|(?<=\[)\\(\\*)
 ROLES = {"human": "user", "prompter": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 
 
+def as_text(value) -> str:
+    """Text as it is, null as empty text, any other JSON value as JSON."""
+    return value if isinstance(value, str) else "" if value is None else json.dumps(value)
+
+
 @dataclass(frozen=True)
 class Layout:
     """Where a record's turns are.
@@ -44,10 +49,14 @@ class Layout:
         listed = {self.each, f"{self.each}[].{self.role}", f"{self.each}[].{self.text}"} if self.each else set()
         return listed | {f for _, names in self.fields for f in names} | set(self.optional)
 
-    def turns(self, record: dict) -> list[tuple[str, str]]:
+    def turns(self, record: dict) -> list[tuple[str, str]] | None:
+        """The record's turns, or None if its list holds anything but objects."""
         if self.each:
-            return [(t.get(self.role), t.get(self.text)) for t in record.get(self.each) or []]
-        joined = ((role, [record[f] for f in names if record.get(f)]) for role, names in self.fields)
+            items = record[self.each]
+            if items is not None and not (isinstance(items, list) and all(isinstance(t, dict) for t in items)):
+                return None
+            return [(as_text(t.get(self.role)), as_text(t.get(self.text))) for t in items or []]
+        joined = ((role, [text for f in names if (text := as_text(record.get(f)))]) for role, names in self.fields)
         return [(role, "\n\n".join(texts)) for role, texts in joined if texts or role != "system"]
 
 
@@ -55,7 +64,7 @@ LAYOUTS = (
     Layout("turns", each="turns", role="role", text="text"),
     Layout("messages", each="messages", role="role", text="content"),
     Layout("conversations", each="conversations", role="from", text="value"),
-    Layout("prompt_completion", fields=(("user", ("prompt",)), ("assistant", ("completion",)))),
+    Layout("prompt_completion", fields=(("system", ("system",)), ("user", ("prompt",)), ("assistant", ("completion",))), optional=("system",)),
     Layout("prompt_response", fields=(("system", ("system",)), ("user", ("prompt",)), ("assistant", ("response",))), optional=("system",)),
     Layout("instruction", fields=(("system", ("system",)), ("user", ("instruction", "input")), ("assistant", ("output",))),
            optional=("system", "input")),
@@ -76,14 +85,26 @@ def fingerprint(paths: set[str]) -> int:
     return xxhash.xxh3_64_intdigest("\n".join(sorted(paths)))
 
 
-def _by_fingerprint(layouts: tuple[Layout, ...]) -> dict[int, Layout]:
-    """Each layout under the hash of every set of paths it may show, lists without items included."""
-    found = {}
-    for layout in layouts:
-        absent = chain.from_iterable(combinations(layout.optional, n) for n in range(len(layout.optional) + 1))
-        shown = [layout.paths() - set(x) for x in absent] + ([{layout.each}] if layout.each else [])
-        found |= {fingerprint(p): layout for p in shown}
-    return found
+class LayoutTable:
+    """Layouts by the hashes of the path sets that show them."""
+
+    def __init__(self, layouts: tuple[Layout, ...], limit: int = 10_000):
+        self.limit, self.chosen = limit, {}
+        self.shown = []
+        for layout in layouts:
+            absent = chain.from_iterable(combinations(layout.optional, n) for n in range(len(layout.optional) + 1))
+            sets = [layout.paths() - set(x) for x in absent] + ([{layout.each}] if layout.each else [])  # a list may be empty
+            self.shown.append((layout, layout.paths(), {fingerprint(p) for p in sets}))
+
+    def find(self, paths: set[str]) -> Layout | None:
+        """The layout whose named fields the record has; of several, the one with the most. Each path set is looked up once."""
+        key = fingerprint(paths)
+        if key not in self.chosen:
+            if len(self.chosen) >= self.limit:
+                self.chosen.clear()
+            fits = [(len(paths & named), layout) for layout, named, prints in self.shown if fingerprint(paths & named) in prints]
+            self.chosen[key] = max(fits, key=lambda f: f[0], default=(0, None))[1]
+        return self.chosen[key]
 
 
 def escape(text: str) -> str:
@@ -118,29 +139,28 @@ def format_chats(records: DataFrame, id_col: str, record_col: str, layouts: tupl
 
     Returns ``id_col``, layout (the mapping used), formatted, and loss_spans,
     the assistant texts' start and end in code points of ``formatted``. Null
-    roles and texts count as empty; a record without turns gives empty text. A
-    record whose layout is unknown, or that is no JSON object, keeps its row
+    roles and texts count as empty, numbers and other values as their JSON text; a record without turns gives empty text. A
+    record whose layout is unknown, whose list of turns holds anything but objects, or that is no JSON object, keeps its row
     with nulls. Repeated records stay; other columns are dropped.
     """
 
-    def one(record: str, known: dict[int, Layout]) -> dict:
+    def one(record: str, known: LayoutTable) -> dict:
         try:
             value = json.loads(record or "null")
-        except ValueError:
+        except (ValueError, RecursionError):
             value = None
-        layout = known.get(fingerprint(field_paths(value))) if isinstance(value, dict) else None
-        if layout is None:
+        layout = known.find(field_paths(value)) if isinstance(value, dict) else None
+        turns = layout.turns(value) if layout else None
+        if turns is None:
             return {"layout": None, "formatted": None, "loss_spans": None}
-        text = lambda x: x if isinstance(x, str) else "" if x is None else json.dumps(x)
-        turns = [(ROLES.get(text(role), text(role)), text(body)) for role, body in layout.turns(value)]
-        formatted, spans = marked(turns)
+        formatted, spans = marked([(ROLES.get(role, role), body) for role, body in turns])
         return {"layout": layout.name, "formatted": formatted, "loss_spans": spans}
 
     fields = [("layout", pa.string()), ("formatted", pa.string()),
               ("loss_spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))]
 
     def run(batches):
-        known = _by_fingerprint(layouts)
+        known = LayoutTable(layouts)
         for batch in batches:
             for start in range(0, len(batch), 1000):
                 part = batch.slice(start, 1000)

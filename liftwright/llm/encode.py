@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -11,25 +13,31 @@ from pyspark.sql import functions as F
 
 from liftwright.llm.words import ADDED, UnitTable, WordSplitter, per_word, read_text_file, slices, splitter
 
-_tables: dict[int, UnitTable] = {}
+# Words whose ids a worker keeps.
+KNOWN_WORDS = 300_000
+_tables: dict[int, tuple[UnitTable, dict[str, list[int]]]] = {}
 
 
-def _unit_ids(split: WordSplitter) -> UnitTable:
-    """Token ids of each unit, by the vocabulary's own merges."""
+def _word_ids(split: WordSplitter, words: list[str]) -> list[list[int]]:
+    """Token ids of each word, by the vocabulary's own merges; words that this worker has met before are looked up."""
     if id(split) not in _tables:
         merge = split.tokenizer.model.tokenize
-        _tables[id(split)] = UnitTable(
-            lambda u: [split.added[u[1:]]] if u.startswith(ADDED) else [t.id for t in merge(u)]
-        )
-    return _tables[id(split)]
+        _tables[id(split)] = UnitTable(lambda u: [split.added[u[1:]]] if u.startswith(ADDED) else [t.id for t in merge(u)]), {}
+    units, known = _tables[id(split)]
+    new = [w for w in words if w not in known]
+    if len(known) + len(new) > KNOWN_WORDS:
+        known.clear()
+        new = words
+    known.update(zip(new, ([i for u in own for i in units[u]] for own in split.units(new))))
+    return [known[w] for w in words]
 
 
 def encode_texts(texts: pa.Array, split: WordSplitter) -> pa.ListArray:
     """Token ids of each text; every distinct word among the texts is encoded once."""
-    table = _unit_ids(split)
-
     def ids(words: list[str]) -> pa.Array:
-        return pa.array([[i for u in units for i in table[u]] for units in split.units(words)], pa.list_(pa.int32()))
+        found = _word_ids(split, words)
+        ends = np.cumsum([0, *map(len, found)])
+        return pa.ListArray.from_arrays(ends.astype(np.int32), np.fromiter(chain.from_iterable(found), np.int32, ends[-1]))
 
     found = per_word(texts, ids)
     tokens = found.values

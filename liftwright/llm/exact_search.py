@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from liftwright.session import ensure_checkpoint_dir
+
 # Queries sent to all tasks at once; more queries are searched block by block.
 BLOCK = 8192
 # Numbers of segments a vector is cut into, coarse to fine.
@@ -57,7 +63,7 @@ def best(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, row_ids:
             if len(scores) == k:
                 for of_query, of_rows in levels:
                     bound = of_rows[left] @ of_query[q]
-                    left = left[bound * (1 + 1e-9) + 1e-6 >= scores[-1]]
+                    left = left[bound + 1e-9 * np.abs(bound) + 1e-6 >= scores[-1]]
             scores = np.concatenate([scores, rows[left] @ query])
             ids = np.concatenate([ids, row_ids[left]])
             top = np.lexsort((ids, -scores))[:k]
@@ -75,13 +81,13 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, scale: int = 256, id_c
     length. Vectors that are null, empty or hold null or non-finite components
     take no part. Returns query_id, rank (from 1), ``id_col`` and score; ties go
     to the smaller id, repeated rows count each; a query id that repeats is asked once. Queries are read in blocks of
-    `BLOCK` rows, each compared with all vectors in one pass.
+    `BLOCK` rows, each compared with all vectors in one pass and finished before the next is read.
     """
     spark = vectors.sparkSession
     picked = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
     asked = query_rows(queries, id_col, vector_col)
 
-    def search(block: pa.Table) -> DataFrame:
+    def search(block: pa.Table) -> tuple[DataFrame, Broadcast]:
         sent = spark.sparkContext.broadcast(block)
 
         def run(batches):
@@ -98,15 +104,29 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, scale: int = 256, id_c
                             [pa.array(query_ids[np.array(at, int)]), pa.array(ids_, pa.int64()), pa.array(np.array(scores, np.int64))],
                             ["query_id", "id", "score"])
 
-        return picked.where("id is not null").mapInArrow(run, "query_id bigint, id bigint, score bigint")
+        return picked.where("id is not null").mapInArrow(run, "query_id bigint, id bigint, score bigint"), sent
+
+    best_first = search_in_blocks(asked, search, [F.desc("score"), F.col("id")], k, "bigint")
+    return best_first.select("query_id", "rank", F.col("id").alias(id_col), "score")
 
-    found = None
+
+def search_in_blocks(asked: DataFrame, search: Callable[[pa.Table], tuple[DataFrame, Broadcast]], order: Sequence[Column], k: int,
+                     score: str) -> DataFrame:
+    """query_id, id, score and rank of the first k rows in ``order`` for every query, one block of queries after the other.
+
+    ``search`` returns what it finds for a block and the queries it has sent to all
+    tasks. A block's result is stored and its queries are dropped before the next is read, so driver and
+    tasks hold one block, however many queries there are.
+    """
+    spark = asked.sparkSession
+    ensure_checkpoint_dir(spark)
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(*order))
+    done = [spark.createDataFrame([], f"query_id bigint, id bigint, score {score}, rank int")]
     for block in blocks(asked):
-        found = search(block) if found is None else found.union(search(block))
-    if found is None:
-        found = spark.createDataFrame([], "query_id bigint, id bigint, score bigint")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_col), "score")
+        found, sent = search(block)
+        done.append(found.withColumn("rank", rank).where(F.col("rank") <= k).checkpoint())
+        sent.destroy()
+    return reduce(DataFrame.union, done)
 
 
 def query_rows(queries: DataFrame, id_col: str, vector_col: str) -> DataFrame:

@@ -6,10 +6,11 @@ from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftwright.llm.exact_search import blocks, matrices, query_rows
+from liftwright.llm.exact_search import matrices, query_rows, search_in_blocks
 
 # Rows, about, from which each query's distance to its neighbours is estimated.
 FIT_ROWS = 2000
@@ -106,13 +107,13 @@ def near_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col:
     Vectors that are null, empty, zero or hold null or non-finite components
     take no part. Returns query_id, rank (from 1), ``id_col`` and score, the
     distance; ties go to the smaller id, repeated rows count each. Queries are
-    read in blocks, each compared with all vectors in one pass.
+    read in blocks, each compared with all vectors in one pass and finished before the next is read.
     """
     spark = vectors.sparkSession
     picked = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector")).where("id is not null")
     sample = _sample(picked)
 
-    def search(block: pa.Table) -> DataFrame:
+    def search(block: pa.Table) -> tuple[DataFrame, Broadcast]:
         asked = {}
         for n, (at, x) in matrices(block.column("vector").combine_chunks()).items():
             at, x = at[x.any(1)], x[x.any(1)]
@@ -132,15 +133,10 @@ def near_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col:
                     for cell, *queries_ in sent.value.get(n, []) if some.any() else []:
                         yield from _search(own[at[some]], x[some], Tables(n, tables, projections, cell), *queries_, k)
 
-        return picked.mapInArrow(run, "query_id bigint, id bigint, score double")
+        return picked.mapInArrow(run, "query_id bigint, id bigint, score double"), sent
 
-    found = None
-    for block in blocks(query_rows(queries, id_col, vector_col)):
-        found = search(block) if found is None else found.union(search(block))
-    if found is None:
-        found = spark.createDataFrame([], "query_id bigint, id bigint, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_col), "score")
+    nearest = search_in_blocks(query_rows(queries, id_col, vector_col), search, [F.col("score"), F.col("id")], k, "double")
+    return nearest.select("query_id", "rank", F.col("id").alias(id_col), "score")
 
 
 def _search(ids: np.ndarray, x: np.ndarray, hashes: Tables, query_ids: np.ndarray, queries: np.ndarray, visits: np.ndarray, k: int):

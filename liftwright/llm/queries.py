@@ -60,6 +60,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, by a model fitted to the labelled documents that are not held out."""
     ensure_checkpoint_dir(spark)
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    if docs.isEmpty():
+        return docs.select("doc_id", held_out().alias("held_out"), F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
     model = toxicity.fit_toxicity(docs.where(~held_out()).join(_table(spark, data_dir, "labels").select("doc_id", "toxic"), "doc_id"))
     scored = toxicity.score_toxicity(docs, model, out="score")
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
@@ -109,7 +111,7 @@ def token_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_documents(docs: DataFrame) -> DataFrame:
     """Length bucket and batch of every document, by its number of tokens."""
     ensure_checkpoint_dir(docs.sparkSession)
-    sizes = encode.encode(docs, tokenizer_path()).select("doc_id", F.size("ids").cast("long").alias("n_tokens"))
+    sizes = token_counts.count_tokens(docs, tokenizer_path()).select("doc_id", "n_tokens")
     return packing.pack(sizes.checkpoint(), BATCH_TOKENS)
 
 

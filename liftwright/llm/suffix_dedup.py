@@ -161,14 +161,15 @@ def _settle(units: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split units (runs of windows of one document) into those that repeat as a whole and those still open.
 
     ``core`` stands for the bytes that all windows of a unit share, ``whole``
-    for all bytes in them, ``copies`` for how many such units there are. If
-    ``whole`` occurs twice, all its windows repeat; equal wholes have equal
-    cores, so one number names a unit's bytes. If a core has several wholes, some windows may repeat: one unit of each whole stays open.
+    for all bytes in them, ``copies`` for how many such units there are. If a
+    pair of both occurs twice, all its windows repeat; with 128 bits, chance
+    matches, which would cut text, are out of the question. If a core has several
+    wholes, some windows may repeat: one unit of each whole stays open.
     """
     several = units.groupBy("core").agg(F.sum("copies").alias("n")).where("n > 1").select("core")
     place = F.min(F.struct(*UNIT)).alias("unit")
     grouped = units.join(_sized(several), "core", "left_semi").groupBy("core", "whole").agg(F.sum("copies").alias("copies"), place).checkpoint()
-    repeated = units.join(_sized(grouped.where("copies > 1").select("whole")), "whole", "left_semi")
+    repeated = units.join(_sized(grouped.where("copies > 1").select("core", "whole")), ["core", "whole"], "left_semi")
     mixed = grouped.groupBy("core").count().where("count > 1").select("core")
     return repeated.select(*UNIT), grouped.join(_sized(mixed), "core", "left_semi").select("unit.*", "copies")
 

@@ -1,5 +1,6 @@
 """Text operators against the tokenizer library and brute force, on rows made up for the tests."""
 
+import json
 import os
 import random
 
@@ -163,6 +164,25 @@ def test_chats_of_many_layouts(spark):
     assert all(mark not in chat.escape(mark) for mark in ("<|turn|>", "</s>", "<s>", "[INST]", "[/INST]"))
 
 
+@pytest.mark.parametrize("record, layout, turns", [
+    # Made-up records with numbers, plain strings, nulls and fields that no layout names.
+    ({"instruction": "add", "output": 3}, "instruction", [("user", "add"), ("assistant", "3")]),
+    ({"instruction": 0, "input": False, "output": None, "text": "whole prompt"}, "instruction", [("user", "0\n\nfalse"), ("assistant", "")]),
+    ({"id": 7, "conversations": [{"from": "human", "value": "hi", "weight": 1}, {"from": "gpt", "value": {"a": 1}}]}, "conversations",
+     [("user", "hi"), ("assistant", '{"a": 1}')]),
+    ({"messages": [{"role": "user", "content": "q", "name": "ann"}, {"role": None}], "prompt": "q"}, "messages", [("user", "q"), ("", "")]),
+    ({"messages": [], "prompt": "p", "completion": "c"}, "prompt_completion", [("user", "p"), ("assistant", "c")]),
+    ({"messages": None}, "messages", []),
+    ({"messages": ["hello"]}, None, None), ({"messages": "hello"}, None, None), ({"messages": {"role": "user"}}, None, None),
+    ({"unknown": 1}, None, None), ([1], None, None), (3, None, None),
+])
+def test_no_record_stops_chat_formatting(spark, record, layout, turns):
+    rows = chat.format_chats(spark.createDataFrame([(1, json.dumps(record))], "id int, record string"), "id", "record")
+    assert rows.first().layout == layout
+    read = chat.read_chats(rows, "id").first().turns
+    assert (read and [tuple(t) for t in read]) == turns if turns else not read
+
+
 def test_toxicity_sample_thins_out_copies(spark, monkeypatch):
     # Made-up texts; a third are null and a third are copies of one text.
     rows = [(i, [None, "blorg snark", f"plain {i % 7}"][i % 3], int(i % 3 == 1)) for i in range(6000)]

@@ -16,6 +16,14 @@ def table(spark):
     return x.astype(float), spark.createDataFrame(rows, "vec_id long, embedding array<float>").repartition(5)
 
 
+@pytest.mark.parametrize("value", [-1.0, 1.0])
+def test_equal_scores_go_to_smaller_ids(spark, value):
+    rows = [(1000, [value, 1.0])] + [(i, [1.0, -2.0]) for i in range(600)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>").repartition(3)
+    got = exact_search.top_k(vectors, vectors.where("vec_id = 1000"), k=5).orderBy("rank").collect()
+    assert [r.vec_id for r in got] == [0, 1, 2, 3, 4] and len({r.score for r in got}) == 1 and got[0].score < 0
+
+
 def test_inner_products_are_exact(table, monkeypatch):
     monkeypatch.setattr(exact_search, "BLOCK", 20)
     x, vectors = table
