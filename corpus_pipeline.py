@@ -12,14 +12,23 @@ from pyspark.sql import functions as F
 from liftwright.llm import queries, simhash, suffix_dedup, toxicity
 from liftwright.session import ensure_checkpoint_dir, new_run_dir
 
+# 98 of 100 runs of 50 words are at least this long; single repeated lines are shorter.
+PASSAGE = 256
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that a model fitted to the labels finds toxic; each row is judged by its own text, with or without an id."""
+    """Drop documents that a model fitted to the labels finds toxic; each row is judged by its own text, with or without an id.
+
+    An empty table stays empty.
+    """
+    if docs.isEmpty():
+        return docs
     ensure_checkpoint_dir(spark)
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
     model = toxicity.fit_toxicity(docs.where(~queries.held_out()).select("doc_id", "text").join(labels, "doc_id"))
     rest = [c for c in docs.columns if c != "doc_id"]
-    return toxicity.score_toxicity(docs, model, out="_toxicity", keep=rest).where("_toxicity < 0.5").select(docs.columns)
+    score = max(docs.columns, key=len) + "_score"  # no column of the documents has this name
+    return toxicity.score_toxicity(docs, model, out=score, keep=rest).where(F.col(score) < 0.5).select(docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -28,10 +37,10 @@ def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages of 400 or more bytes that occur more than once, and characters broken by a cut."""
+    """Cut passages of `PASSAGE` or more bytes that occur more than once, and characters broken by a cut."""
     rest = F.struct(*[c for c in docs.columns if c not in ("doc_id", "text")])
     rows = docs.select("doc_id", "text", rest.alias("rest"), F.col("text").isNull().alias("blank"))
-    cut = suffix_dedup.remove_repeats(rows, keep=["rest", "blank"], characters=True)
+    cut = suffix_dedup.remove_repeats(rows, match=PASSAGE, keep=["rest", "blank"], characters=True)
     cut = cut.select("doc_id", F.when(~F.col("blank"), F.col("kept").cast("string")).alias("text"), "rest")
     own = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return cut.select(*[own.get(c, F.col("rest").getField(c)).alias(c) for c in docs.columns])
