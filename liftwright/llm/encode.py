@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from liftwright.llm.words import ADDED, UnitTable, WordSplitter, per_word, read_text_file, slices, splitter
 
 # Words whose ids a worker keeps.
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 700_000
 _tables: dict[int, tuple[UnitTable, dict[str, list[int]]]] = {}
 
 
