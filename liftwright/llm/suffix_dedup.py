@@ -29,6 +29,8 @@ from liftwright.session import new_run_dir
 HEAD = 32
 # Tables of up to this many short rows are sent to all tasks; larger ones are joined by a shuffle.
 SENT_ROWS = 1_000_000
+# Texts are sampled in runs of about this many bytes; sampling needs some 80 times as much memory.
+SAMPLED_BYTES = 1 << 20
 # Windows settled at once before they are looked at one by one.
 STEP = 16
 KEY = ["doc_a", "doc_b"]  # 96 bits that stand for a document: its id and text
@@ -102,7 +104,7 @@ def suffixes(keyed: DataFrame, match: int) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SAMPLED_BYTES):
                 texts = [t.encode() for t in part.column(2).to_pylist()]
                 data, ends = b"".join(texts), np.cumsum([len(t) for t in texts])
                 anchor, first, last = sampled(data, ends, match)
@@ -179,7 +181,7 @@ def _split(regions: DataFrame, match: int, step: int) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            for part in (batch.slice(i, 2000) for i in range(0, len(batch), 2000)):
+            for part in (batch.slice(i, 400) for i in range(0, len(batch), 400)):
                 out = []
                 columns = (part.column(c).to_pylist() for c in (*UNIT, "copies", "origin", "region"))
                 for a, b, anchor, first, last, copies, origin, region in zip(*columns):

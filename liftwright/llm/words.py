@@ -124,12 +124,12 @@ def splitter(tokenizer_json: str) -> WordSplitter:
     return WordSplitter(tokenizer_json)
 
 
-def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """The batch in runs of rows whose texts hold about `SLICE_BYTES`; a longer text is a run of its own."""
+def slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of rows whose texts hold about ``size`` bytes; a longer text is a run of its own."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()
     start = held = 0
     for i, n in enumerate(sizes):
-        if held and held + n > SLICE_BYTES:
+        if held and held + n > size:
             yield batch.slice(start, i - start)
             start, held = i, 0
         held += n
