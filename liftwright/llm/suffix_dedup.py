@@ -13,12 +13,13 @@ reaches is then settled exactly, in `repeated_starts`.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
 from xxhash import xxh3_64_intdigest
@@ -39,9 +40,16 @@ UNIT = [*KEY, "anchor", "first", "last"]
 UNIT_SCHEMA = "doc_a bigint, doc_b int, anchor int, first int, last int"
 
 
-def _sized(rows: DataFrame) -> DataFrame:
-    """The rows, computed once, and sent to all tasks of the next join if they are few."""
-    rows = rows.checkpoint()
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    """The rows, computed once and written below ``folder``."""
+    path = f"{folder}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _sized(rows: DataFrame, folder: str) -> DataFrame:
+    """The rows, written once, and sent to all tasks of the next join if they are few."""
+    rows = _stored(rows, folder)
     return F.broadcast(rows) if rows.count() <= SENT_ROWS else rows
 
 
@@ -153,13 +161,19 @@ class SuffixIndex:
         for _, level in self.levels:
             found.append(self.spark.read.parquet(level).select(*HEADS).distinct().join(own, HEADS, "left_semi"))
         self.levels.append((1, path))
-        return reduce(DataFrame.union, found).checkpoint()
+        return _stored(reduce(DataFrame.union, found), self.folder)
 
     def suffixes(self) -> DataFrame:
         return self.spark.read.parquet(*(path for _, path in self.levels))
 
 
-def _settle(units: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _recurring(units: DataFrame, folder: str) -> DataFrame:
+    """The units whose core occurs more than once; windows of all others occur nowhere else."""
+    several = units.groupBy("core").agg(F.sum("copies").alias("n")).where("n > 1").select("core")
+    return _stored(units.join(_sized(several, folder), "core", "left_semi"), folder)
+
+
+def _settle(units: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Split units (runs of windows of one document) into those that repeat as a whole and those still open.
 
     ``core`` stands for the bytes that all windows of a unit share, ``whole``
@@ -168,12 +182,11 @@ def _settle(units: DataFrame) -> tuple[DataFrame, DataFrame]:
     matches, which would cut text, are out of the question. If a core has several
     wholes, some windows may repeat: one unit of each whole stays open.
     """
-    several = units.groupBy("core").agg(F.sum("copies").alias("n")).where("n > 1").select("core")
     place = F.min(F.struct(*UNIT)).alias("unit")
-    grouped = units.join(_sized(several), "core", "left_semi").groupBy("core", "whole").agg(F.sum("copies").alias("copies"), place).checkpoint()
-    repeated = units.join(_sized(grouped.where("copies > 1").select("core", "whole")), ["core", "whole"], "left_semi")
+    grouped = _stored(units.groupBy("core", "whole").agg(F.sum("copies").alias("copies"), place), folder)
+    repeated = units.join(_sized(grouped.where("copies > 1").select("core", "whole"), folder), ["core", "whole"], "left_semi")
     mixed = grouped.groupBy("core").count().where("count > 1").select("core")
-    return repeated.select(*UNIT), grouped.join(_sized(mixed), "core", "left_semi").select("unit.*", "copies")
+    return repeated.select(*UNIT), grouped.join(_sized(mixed, folder), "core", "left_semi").select("unit.*", "copies")
 
 
 def _split(regions: DataFrame, match: int, step: int) -> DataFrame:
@@ -206,18 +219,30 @@ def repeated_starts(keyed: DataFrame, found: DataFrame, match: int, folder: str)
     to units that repeat as a whole. The rest lie where a repeat begins or ends;
     they are cut into runs of `STEP` windows and these, where still open, into single windows.
     """
-    whole, still = _settle(found.drop("head").withColumn("copies", F.lit(1).cast("long")))
+    whole, still = _settle(found.drop("head").withColumn("copies", F.lit(1).cast("long")), folder)
     size = F.col("last") - F.col("first") + match
     # Bytes, not characters: positions count bytes.
     region = F.substring(F.encode("text", "UTF-8"), F.col("first") + 1, size)
-    keyed.select(*KEY, "text").join(_sized(still), KEY).select(*UNIT, "copies", F.col("first").alias("origin"), region.alias("region")).write.parquet(f"{folder}/regions")
-    regions = keyed.sparkSession.read.parquet(f"{folder}/regions")
-    runs, still = _settle(_split(regions, match, STEP))
+    still = _stored(still, folder)
+    texts = keyed.select(*KEY, "text").join(_sized(still.select(*KEY).distinct(), folder), KEY, "left_semi")
+    regions = _stored(texts.join(still, KEY).select(*UNIT, "copies", F.col("first").alias("origin"), region.alias("region")), folder)
+    runs, still = _settle(_recurring(_split(regions, match, STEP), folder), folder)
     texts = regions.select(*KEY, "anchor", "origin", "region")
-    single, _ = _settle(_split(texts.join(_sized(still), [*KEY, "anchor"]), match, 1))
+    single, _ = _settle(_recurring(_split(texts.join(_sized(still, folder), [*KEY, "anchor"]), match, 1), folder), folder)
     return reduce(DataFrame.union, [whole, runs, single])
 
 
+def _spans(starts: DataFrame, match: int) -> DataFrame:
+    """For each document, the runs of windows whose bytes overlap or adjoin, joined; each run is first << 32 | last."""
+    in_order = Window.partitionBy(*KEY).orderBy("first")
+    before = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.coalesce(F.col("first") > before + match, F.lit(True)).cast("int")
+    longest = starts.groupBy(*KEY, "first").agg(F.max("last").alias("last"))  # rows that repeat have the same runs
+    runs = longest.withColumn("apart", apart).withColumn("run", F.sum("apart").over(in_order))
+    joined = runs.groupBy(*KEY, "run").agg(F.min("first").cast("long").alias("first"), F.max("last").alias("last"))
+    return joined.groupBy(*KEY).agg(F.collect_list(F.shiftleft("first", 32) + F.col("last")).alias("spans"))
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", match: int = 400, batches: int = 4,
                    keep: Sequence[str] = (), characters: bool = False) -> DataFrame:
     """Cut every byte that lies in a ``match``-byte string which also starts elsewhere, in any document or the same.
@@ -237,10 +262,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     index = SuffixIndex(spark, folder, match)
     heads = [index.add(keyed.where(F.pmod("doc_a", F.lit(batches)) == i)) for i in range(batches)]
     # The core covers the head, so it is enough to find a suffix by.
-    found = index.suffixes().join(_sized(reduce(DataFrame.union, heads).select("core").distinct()), "core", "left_semi")
-    starts = repeated_starts(keyed, found, match, folder).checkpoint()
-    few = starts.count() <= SENT_ROWS
-    spans = starts.groupBy(*KEY).agg(F.collect_list(F.shiftleft(F.col("first").cast("long"), 32) + F.col("last")).alias("spans"))  # one number for a run
+    cores = reduce(DataFrame.union, heads).select("core").distinct()
+    found = _stored(index.suffixes().join(_sized(cores, folder), "core", "left_semi"), folder)
+    spans = _stored(_spans(repeated_starts(keyed, found, match, folder), match), folder)
+    few = (spans.agg(F.sum(F.size("spans") + 1)).first()[0] or 0) <= SENT_ROWS
 
     def run(batches_):
         for batch in batches_:
