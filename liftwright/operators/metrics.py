@@ -46,6 +46,22 @@ def _qini(c_nt="n_t", c_nc="n_c", c_yt="y_t", c_yc="y_c") -> Column:
     return F.when(nc > 0, yt - yc * nt / nc).otherwise(F.lit(0.0))
 
 
+def _area(n: int) -> Column:
+    """Area under the Qini curve of ``n`` ranked rows, as an aggregate over their running totals.
+
+    The points are evenly spaced, so the trapezoids add up to ``(sum(q) - (q_1 + q_N) / 2) / N``.
+    """
+    q, pos = _qini(), F.col(POSITION)
+    area = (F.sum(q) - (F.max(F.when(pos == 1, q)) + F.max(F.when(pos == n, q))) / 2) / F.lit(float(max(n, 1)))
+    return F.when(F.lit(n) > 1, area).otherwise(F.lit(0.0))
+
+
+def _uplift() -> Column:
+    """Treated mean minus control mean over all rows up to this one; an arm without rows counts as 0."""
+    means = [F.coalesce(F.try_divide(F.col(y).cast("double"), F.col(n).cast("double")), F.lit(0.0)) for y, n in (("y_t", "n_t"), ("y_c", "n_c"))]
+    return means[0] - means[1]
+
+
 def qini_curve(scored: DataFrame, y_col: str = "y", t_col: str = "t", score_col: str = "score",
                id_col: str = "client_id", rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """``position, id, population_share, qini``: one point per row, no (0, 0) point.
@@ -62,16 +78,9 @@ def qini_curve(scored: DataFrame, y_col: str = "y", t_col: str = "t", score_col:
 
 def auuc(scored: DataFrame, y_col: str = "y", t_col: str = "t", score_col: str = "score",
          id_col: str = "client_id", rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """Trapezoid area under the Qini curve from ``1/N`` to 1, unnormalised; 0 for one row.
-
-    The points are evenly spaced, so the area is ``(sum(q) - (q_1 + q_N) / 2) / N``
-    in a single aggregation over the curve.
-    """
-    n = scored.count()
-    curve = qini_curve(scored, y_col, t_col, score_col, id_col, rows_per_bucket)
-    q, pos = F.col("qini"), F.col("position")
-    area = (F.sum(q) - (F.max(F.when(pos == 1, q)) + F.max(F.when(pos == n, q))) / 2) / F.lit(float(max(n, 1)))
-    return curve.agg(F.when(F.lit(n) > 1, area).otherwise(F.lit(0.0)).alias("auuc"))
+    """Trapezoid area under the Qini curve from ``1/N`` to 1, unnormalised; 0 for one row."""
+    ranked = ranked_totals(scored, y_col, t_col, score_col, id_col, rows_per_bucket)
+    return ranked.agg(_area(scored.count()).alias("auuc"))
 
 
 def top_count(n_rows: int, k: float) -> int:
@@ -94,9 +103,7 @@ def uplift_at_ks(scored: DataFrame, ks: Sequence[float], y_col: str = "y", t_col
     ranked = ranked_totals(scored, y_col, t_col, score_col, id_col, rows_per_bucket)
     wanted = spark.createDataFrame(cuts, "k double, n bigint")
     at = ranked.join(F.broadcast(wanted), ranked[POSITION] == wanted["n"], "inner")
-    treated = F.coalesce(F.try_divide(F.col("y_t").cast("double"), F.col("n_t").cast("double")), F.lit(0.0))
-    control = F.coalesce(F.try_divide(F.col("y_c").cast("double"), F.col("n_c").cast("double")), F.lit(0.0))
-    return at.select("k", "n", (treated - control).alias("uplift_at_k")).orderBy("k")
+    return at.select("k", "n", _uplift().alias("uplift_at_k")).orderBy("k")
 
 
 def uplift_at_k(scored: DataFrame, k: float = 0.3, **kwargs) -> DataFrame:
@@ -104,6 +111,13 @@ def uplift_at_k(scored: DataFrame, k: float = 0.3, **kwargs) -> DataFrame:
     return uplift_at_ks(scored, [k], **kwargs)
 
 
+def ranking_quality(scored: DataFrame, k: float = 0.3, **kwargs) -> DataFrame:
+    """One row ``clients, uplift_at_k, auuc``: both metrics from one ranking; without rows the uplift is null."""
+    n = scored.count()
+    at_cut = F.max(F.when(F.col(POSITION) == top_count(n, k), _uplift()))
+    return ranked_totals(scored, **kwargs).agg(F.count(F.lit(1)).alias("clients"), at_cut.alias("uplift_at_k"), _area(n).alias("auuc"))
+
+
 def uplift_by_tenth(scored: DataFrame, id_col: str = "client_id") -> DataFrame:
     """Size, arms, conversion per arm and their difference for each tenth of the ranking, best scores first.
 

@@ -91,8 +91,7 @@ def _cross_validate(spark: SparkSession, data_dir: str, learners: Sequence[str],
     for fold in range(1, folds + 1):
         fitted, held_out = (dealt.where(c).drop("_fold") for c in (F.col("_fold") != fold, F.col("_fold") == fold))
         for learner in learners:
-            scored = LEARNERS[learner](fitted, held_out)
-            rows.append((learner, fold, scored.count(), metrics.uplift_at_k(scored, 0.3).first()["uplift_at_k"], metrics.auuc(scored).first()["auuc"]))
+            rows.append((learner, fold, *metrics.ranking_quality(LEARNERS[learner](fitted, held_out), 0.3).first()))
     return rows
 
 
@@ -128,21 +127,7 @@ def campaign_target_list(spark: SparkSession, data_dir: str, share: float = 0.3,
 def uplift_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """uplift@30% and the area under the Qini curve of the learner's scores on its training rows."""
     train, _, models = fit_from_store(spark, data_dir)
-    scored = _outcomes(models, train)
-    at30 = metrics.uplift_at_k(scored, 0.3).select(F.col("uplift_at_k").alias("uplift_at_30"))
-    area = metrics.auuc(scored)
-    return _one_row(spark, at30, area)
-
-
-def _one_row(spark: SparkSession, *frames: DataFrame) -> DataFrame:
-    """Place one-row results side by side (each frame is a single row)."""
-    values, fields = [], []
-    for f in frames:
-        row = f.first()
-        for field in f.schema.fields:
-            values.append(row[field.name])
-            fields.append(f"{field.name} {field.dataType.simpleString()}")
-    return spark.createDataFrame([tuple(values)], ", ".join(fields))
+    return metrics.ranking_quality(_outcomes(models, train), 0.3).select(F.col("uplift_at_k").alias("uplift_at_30"), "auuc")
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

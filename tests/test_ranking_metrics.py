@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from liftwright.operators import metrics
 from liftwright.operators.ranking import exact_quantiles, grouped_quantiles, running_totals
+from liftwright.plans import models as plans
 
 SIX = [("1", 0.9, 1, 1), ("2", 0.8, 0, 0), ("3", 0.7, 1, 1), ("4", 0.6, 0, 1), ("5", 0.5, 1, 0), ("6", 0.4, 0, 0)]
 SCHEMA = "client_id string, score double, t int, y int"
@@ -22,6 +23,8 @@ def test_qini_six_rows(spark, rows_per_bucket):
     at = {r["k"]: (r["n"], r["uplift_at_k"]) for r in
           metrics.uplift_at_ks(df, [0.3, 0.7], rows_per_bucket=rows_per_bucket).collect()}
     assert at[0.3] == (1, 1.0) and at[0.7] == (4, 0.5)
+    both = metrics.ranking_quality(df, 0.7, rows_per_bucket=rows_per_bucket).first()
+    assert tuple(both) == (6, 0.5, pytest.approx(5 / 6))
 
 
 def test_ties_order_by_id_and_one_row(spark):
@@ -30,6 +33,8 @@ def test_ties_order_by_id_and_one_row(spark):
     assert [r["client_id"] for r in curve] == ["a", "b", "c"]
     one = spark.createDataFrame([("a", 0.5, 1, 1)], SCHEMA)
     assert metrics.auuc(one).first()["auuc"] == 0.0
+    assert tuple(metrics.ranking_quality(one).first()) == (1, 1.0, 0.0)
+    assert tuple(metrics.ranking_quality(one.limit(0)).first()) == (0, None, 0.0)
 
 
 def test_top_count_truncates_the_double():
@@ -103,3 +108,14 @@ def test_grouped_quantiles_both_paths(spark):
     for g, part in pdf.groupby("g"):
         want = np.percentile(part.v, [25, 90])
         assert a[g] == pytest.approx(want) and b[g] == pytest.approx(want)
+
+
+def test_evaluation_of_the_fitted_learner(spark, sf0001):
+    scores = plans.predict_uplift(spark, sf0001).select("client_id", F.col("uplift").alias("score")).toPandas()
+    outcomes = spark.read.parquet(f"{sf0001}/campaign_train.parquet").selectExpr("client_id", "treatment_flg AS t", "target AS y").toPandas()
+    rows = scores.merge(outcomes, on="client_id").sort_values(["score", "client_id"], ascending=[False, True])
+    top = rows.iloc[: int(len(rows) * 0.3)]
+    curve = _brute_curve(rows).qini.to_numpy()
+    got = plans.uplift_evaluation(spark, sf0001).first()
+    assert got.uplift_at_30 == pytest.approx(top[top.t == 1].y.mean() - top[top.t == 0].y.mean())
+    assert got.auuc == pytest.approx(np.trapezoid(curve, dx=1 / len(rows)))
