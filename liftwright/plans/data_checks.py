@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from liftwright.functions import as_exact, exact_sum, ntz_literal
@@ -69,6 +69,21 @@ def receipt_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return receipt_totals(read_table(spark, data_dir, "purchase_lines"))
 
 
+def _cents(value: Column) -> Column:
+    return F.round(value * 100).cast("long")
+
+
+def _paid() -> Column:
+    """What was paid for a line, in cents."""
+    return _cents(as_exact("trn_sum_from_iss") + as_exact("trn_sum_from_red"))
+
+
+def open_receipts(lines: DataFrame) -> DataFrame:
+    """Receipts whose lines don't add up to their total, with the gap."""
+    sums = lines.groupBy("transaction_id").agg((F.sum(_paid()) - _cents(as_exact(F.max("purchase_sum")))).alias("_gap"))
+    return sums.where("_gap != 0").select("transaction_id", (F.col("_gap") / 100).alias("gap"))
+
+
 def repair_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The purchase log without lines that were sent twice, and the receipts where that can't be decided.
 
@@ -76,23 +91,22 @@ def repair_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     tells which. A receipt keeps all its lines if they add up to the total, and
     one of each if that adds up. Otherwise, if dropping copies of exactly one line closes the gap, these go; if
     not, all stay and the receipt is returned with its gap. Amounts are compared in whole cents. No line vanishes altogether.
+
+    Lines are dealt out by receipt once, and all sums are taken there. Whatever could be decided adds up
+    afterwards, so the undecided receipts are the open ones of the repaired log.
     """
-    cents = lambda value: F.round(value * 100).cast("long")
-    amount = cents(as_exact("trn_sum_from_iss") + as_exact("trn_sum_from_red")).alias("_amount")
-    rows = lines.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("_copies")).select("*", amount)
-    receipts = rows.groupBy("transaction_id").agg(
-        cents(as_exact(F.max("purchase_sum"))).alias("_total"), F.sum("_amount").alias("_once"), F.sum(F.col("_amount") * F.col("_copies")).alias("_all"))
-    gap = F.col("_all") - F.col("_total")
-    open_gap = (gap != 0) & (F.col("_once") != F.col("_total"))
-    receipts = receipts.select("transaction_id", gap.alias("_gap"), open_gap.alias("_open"))
-    sent = F.try_divide(F.col("_gap"), F.col("_amount"))  # copies of this line that would explain the gap
-    explains = F.coalesce(F.col("_open") & (sent == F.floor(sent)) & sent.between(1, F.col("_copies") - 1), F.lit(False))
-    rows = rows.join(receipts, "transaction_id").select("*", F.when(explains, sent.cast("long")).alias("_sent"))
-    settled = rows.where("_open").groupBy("transaction_id", "_gap").agg((F.count("_sent") == 1).alias("_one"))
-    kept = F.when(~F.col("_open") & (F.col("_gap") != 0), 1).when(F.col("_one"), F.col("_copies") - F.coalesce("_sent", F.lit(0))).otherwise(F.col("_copies"))
-    repaired = rows.join(settled.select("transaction_id", "_one"), "transaction_id", "left").select(
-        *lines.columns, F.explode(F.sequence(F.lit(1).cast("long"), kept.cast("long"))).alias("_copy")).drop("_copy")
-    return repaired, settled.where("not _one").select("transaction_id", (F.col("_gap") / 100).alias("gap"))
+    receipt = Window.partitionBy("transaction_id")
+    amount, copies, gap = F.col("_amount"), F.col("_copies"), F.col("_gap")
+    rows = lines.repartition("transaction_id").groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("_copies")).select("*", _paid().alias("_amount"))
+    total = _cents(as_exact(F.max("purchase_sum").over(receipt)))
+    rows = rows.select("*", (F.sum(amount * copies).over(receipt) - total).alias("_gap"), (F.sum(amount).over(receipt) == total).alias("_once"))
+    sent = F.try_divide(gap, amount)  # copies of this line that would explain the gap
+    explains = (gap != 0) & ~F.col("_once") & (sent == F.floor(sent)) & sent.between(1, copies - 1)
+    rows = rows.select("*", F.when(explains, sent.cast("long")).alias("_sent"))
+    rows = rows.select("*", (F.count("_sent").over(receipt) == 1).alias("_one"))
+    kept = F.when((gap != 0) & F.col("_once"), 1).when(F.col("_one"), copies - F.coalesce("_sent", F.lit(0))).otherwise(copies)
+    repaired = rows.select(*lines.columns, F.explode(F.sequence(F.lit(1).cast("long"), kept.cast("long"))).alias("_copy")).drop("_copy")
+    return repaired, open_receipts(repaired)
 
 
 def purchase_log_repair(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -101,9 +115,10 @@ def purchase_log_repair(spark: SparkSession, data_dir: str, output: str | None =
     What is there is replaced; without ``output`` a new run folder is used.
     """
     run = output or new_run_dir(spark, "repaired-log")
-    repaired, unresolved = repair_lines(read_table(spark, data_dir, "purchase_lines"))
-    write_parquet(unresolved, f"{run}/unresolved")
-    return spark.read.parquet(write_parquet(repaired, f"{run}/purchase_lines"))
+    repaired, _ = repair_lines(read_table(spark, data_dir, "purchase_lines"))
+    written = spark.read.parquet(write_parquet(repaired, f"{run}/purchase_lines"))
+    write_parquet(open_receipts(written), f"{run}/unresolved")
+    return written
 
 
 def revenue_effect(lines: DataFrame, train: DataFrame, T: dt.datetime) -> DataFrame:

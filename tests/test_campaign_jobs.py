@@ -63,6 +63,12 @@ def test_repair_of_the_odd_log(spark, odd, scratch):
     assert rows_of(dc.repair_lines(repaired)[0]) == rows_of(repaired)
 
 
+def test_repair_deals_the_log_out_once(spark, odd):
+    repaired, _ = dc.repair_lines(read_table(spark, odd, "purchase_lines"))
+    plan = repaired._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
+
+
 @pytest.fixture(scope="module")
 def store(spark, odd):
     return pf.write_new_feature_store(spark, odd)
