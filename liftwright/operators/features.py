@@ -236,7 +236,7 @@ def client_base(lines: DataFrame, T: dt.datetime, windows: Sequence[int] = DEFAU
 
     Only the ``kinds`` of items that are asked for are counted, others come out as 0; the catalog is read only if ``products`` is given.
     """
-    items = ledger.item_totals(ledger.line_items(history_lines(lines, T), kinds), T, windows)
+    items = ledger.item_totals(ledger.line_items(history_lines(lines, T), [T], windows, kinds), T, windows)
     return ledger.client_totals(items, T, windows, None if products is None else catalog_side(products, broadcast_rows=broadcast_rows))
 
 

@@ -8,8 +8,7 @@ at several dates serves a profile for each of them, and a stream only adds ledge
 rows for the lines that are new.
 
 Rows are keyed by client, kind of item and item, so one card that holds a large
-share of all lines is spread over many tasks, and each task sums its lines before any
-are shuffled. Money is summed in millionths, as whole numbers.
+share of all lines is spread over many tasks. Money is summed in millionths, as whole numbers.
 """
 
 from __future__ import annotations
@@ -41,21 +40,41 @@ def window_start(T: dt.datetime, days: int) -> dt.datetime:
     return T - dt.timedelta(days=days + 1)
 
 
-def line_items(lines: DataFrame, kinds: Sequence[int] = ALL_KINDS, ts_col: str = "transaction_datetime") -> DataFrame:
+def _last_mark(ts: str, dates: Sequence[dt.datetime], windows: Sequence[int]) -> Column:
+    """The last date or first instant of a look-back window that a time has reached; the earliest time there is, if none."""
+    marks = {*dates, *[window_start(T, w) + dt.timedelta(microseconds=1) for T in dates for w in windows]}
+    reached = F
+    for mark in sorted(marks, reverse=True):
+        reached = reached.when(F.col(ts) >= ntz_literal(mark), ntz_literal(mark))
+    return reached.otherwise(F.lit("0001-01-01").cast("timestamp_ntz"))
+
+
+def line_items(lines: DataFrame, dates: Sequence[dt.datetime], windows: Sequence[int], kinds: Sequence[int] = ALL_KINDS,
+               ts_col: str = "transaction_datetime") -> DataFrame:
     """One row for each line and kind of item, in the ledger's columns.
 
-    The line itself is counted and summed in its row of the first kind only; lines without a card are left out.
+    A line is counted in its row of the first kind only, and summed in its receipt's row: there are fewer receipts than
+    products, so fewer rows carry sums. Only these rows carry the line's time; the others tell no more than which of ``dates``
+    and their look-back windows it has reached, as equal times shuffle well. Lines without a card are left out.
+
+    Lines are dealt out by receipt before each becomes several rows. So rows of the same item meet early, and what a task adds
+    up fits its memory however large the files are; the lines of a receipt are much alike and take little room in a shuffle.
     """
     items = {LINE: F.lit(None).cast("string"), PRODUCT: F.col("product_id"), RECEIPT: F.col("transaction_id"), STORE: F.col("store_id"),
-             DAY: F.to_date(ts_col).cast("string")}
+             DAY: F.to_date("last_ts").cast("string")}
     pairs = F.array(*[F.struct(F.lit(k).alias("kind"), items[k].alias("item")) for k in kinds])
     amounts = {"spent": ["purchase_sum"], "qty": ["product_quantity"], "pts_in": ["regular_points_received", "express_points_received"],
                "pts_out": ["regular_points_spent", "express_points_spent"], "iss": ["trn_sum_from_iss"], "red": ["trn_sum_from_red"]}
-    columns = [c for parts in amounts.values() for c in parts]
-    rows = lines.where(F.col("client_id").isNotNull()).select("client_id", F.col(ts_col).alias("last_ts"), *columns, F.inline(pairs))
-    own = F.col("kind") == kinds[0]
-    sums = [F.when(own, sum((_millionths(c) for c in parts[1:]), _millionths(parts[0]))).alias(s) for s, parts in amounts.items()]
-    return rows.select("client_id", "kind", "item", F.when(own, F.lit(1).cast("long")).alias("n"), *sums, F.col("last_ts").alias("first_ts"), "last_ts")
+    sums = [sum((_millionths(c) for c in parts[1:]), _millionths(parts[0])).alias(s) for s, parts in amounts.items()]
+    ids = {PRODUCT: "product_id", RECEIPT: "transaction_id", STORE: "store_id"}
+    rows = lines.where(F.col("client_id").isNotNull()).select("client_id", *[c for k, c in ids.items() if k in kinds], F.col(ts_col).alias("last_ts"), *sums)
+    if RECEIPT in kinds:
+        rows = rows.repartition("client_id", "transaction_id")
+    rows = rows.select("client_id", "last_ts", *SUMS, F.inline(pairs))
+    counted = F.when(F.col("kind") == kinds[0], F.lit(1).cast("long")).alias("n")
+    summed = F.col("kind") == (RECEIPT if RECEIPT in kinds else kinds[0])
+    return rows.select("client_id", "kind", "item", counted, *[F.when(summed, F.col(s)).alias(s) for s in SUMS],
+                       F.when(summed, F.col("last_ts")).alias("first_ts"), F.when(summed, F.col("last_ts")).otherwise(_last_mark("last_ts", dates, windows)).alias("last_ts"))
 
 
 def _added() -> list[Column]:
@@ -73,7 +92,7 @@ def ledger(lines: DataFrame, dates: Sequence[dt.datetime], windows: Sequence[int
     slot = sum((F.col("last_ts") >= ntz_literal(T)).cast("int") for T in dates)
     for start in {window_start(T, w) for T in dates for w in windows}:
         slot = slot + (F.col("last_ts") > ntz_literal(start)).cast("int")
-    rows = line_items(lines.where(F.col(ts_col) < ntz_literal(max(dates))), kinds, ts_col)
+    rows = line_items(lines.where(F.col(ts_col) < ntz_literal(max(dates))), dates, windows, kinds, ts_col)
     return rows.groupBy("client_id", "kind", "item", slot.alias("slot")).agg(*_added())
 
 

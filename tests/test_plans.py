@@ -40,6 +40,17 @@ def test_purchase_log_is_read_once(spark, sf0001, purchase_plan):
     assert [f for f, p in plans.items() if "product_catalog" in p] == [pf.top_category_share]
 
 
+def test_lines_of_a_receipt_meet_before_they_become_items(purchase_plan):
+    assert "REPARTITION_BY_COL" in purchase_plan[purchase_plan.index("Generate"):]
+
+
+def test_only_receipts_carry_sums_and_exact_times(spark, sf0001):
+    T = dt.datetime(2023, 7, 1)
+    items = ledger.line_items(read_table(spark, sf0001, "purchase_lines").where("transaction_datetime < '2023-07-01'"), [T], [30])
+    others = items.where(F.col("kind") != ledger.RECEIPT)
+    assert others.where("spent is not null or first_ts is not null").isEmpty() and others.select("last_ts").distinct().count() == 2
+
+
 def test_scan_prunes_columns(spark, sf0001):
     plan = _plan(pf.purchase_recency(spark, sf0001))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "purchase_lines" in line][0]
