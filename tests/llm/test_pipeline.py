@@ -64,5 +64,7 @@ def test_all_stages_together(spark, scratch):
     assert len(packed) == len(kept) + 1  # one of the copies
     docs = spark.read.parquet(f"{scratch}/documents.parquet").where(~F.col("doc_id").isin([i for i in range(300) if i not in kept]))
     cut = {r.doc_id: r.text for r in corpus_pipeline.cut_repeats(spark, docs, scratch).collect()}
-    # Letters before the passage that happen to be the same in two texts go with it.
-    assert all(texts[i].startswith(cut[i].strip()) and len(texts[i]) - len(cut[i]) < 8 for i in kept)
+    # Letters before the passage that happen to be the same in two texts go with it, and no others.
+    before = {i: f"{texts[i]} " for i in kept}
+    shared = {i: max(len(os.path.commonprefix([before[i][::-1], before[j][::-1]])) for j in kept if j != i) for i in kept}
+    assert cut == {i: before[i][:-shared[i]] for i in kept}

@@ -4,9 +4,10 @@ import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from liftwright.operators import features as fe
-from liftwright.operators import metrics
+from liftwright.operators import ledger, metrics
 from liftwright.plans import features as pf
 from liftwright.sources import read_table
 
