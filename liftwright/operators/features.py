@@ -236,8 +236,13 @@ def client_base(lines: DataFrame, T: dt.datetime, windows: Sequence[int] = DEFAU
 
     Only the ``kinds`` of items that are asked for are counted, others come out as 0; the catalog is read only if ``products`` is given.
     """
-    items = ledger.item_totals(ledger.line_items(history_lines(lines, T), [T], windows, kinds), T, windows)
-    return ledger.client_totals(items, T, windows, None if products is None else catalog_side(products, broadcast_rows=broadcast_rows))
+    catalog = None if products is None else catalog_side(products, broadcast_rows=broadcast_rows)
+
+    def totals(lines: DataFrame, deal: Sequence) -> DataFrame:
+        items = ledger.line_items(lines, [T], windows, kinds, deal=deal)
+        return ledger.client_totals(ledger.item_totals(items, T, windows), T, windows, catalog)
+
+    return ledger.per_client(history_lines(lines, T), kinds, totals)
 
 
 def profile_columns(base: DataFrame, T: dt.datetime | Column, windows: Sequence[int] = DEFAULT_WINDOWS) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from liftwright.functions import exact_sum, ntz_literal, whole_days
 from liftwright.operators import features as fe
-from liftwright.operators.ledger import ALL_KINDS, DAY, LINE, PRODUCT, RECEIPT, client_totals, item_totals, ledger
+from liftwright.operators.ledger import ALL_KINDS, DAY, LINE, PRODUCT, RECEIPT, before_each, client_totals, item_totals, ledger, per_client
 from liftwright.operators.store import (
     SPLIT_COL,
     assemble_feature_store,
@@ -261,17 +261,22 @@ BACKFILL_DATES = (dt.datetime(2023, 5, 1), dt.datetime(2023, 6, 1), dt.datetime(
 def stores_as_of(tables: Mapping[str, DataFrame], dates: Sequence[dt.datetime], windows: Sequence[int] = fe.DEFAULT_WINDOWS) -> list[DataFrame]:
     """The feature store as of each date, in order of dates, with the date as campaign_date.
 
-    The purchase log is read once for all dates: its lines are summed between the
+    The purchase log is shuffled once for all dates: a task sums its clients' lines between the
     dates, and each date adds up the sums before it. A date without purchase history raises an error.
     """
     ensure_checkpoint_dir(tables["purchase_lines"].sparkSession)
     dates = sorted(set(dates))
-    sums = ledger(tables["purchase_lines"], dates, windows).checkpoint()
     catalog = fe.catalog_side(tables["product_catalog"])
+
+    def totals(lines: DataFrame, deal: Sequence) -> DataFrame:
+        sums = before_each(ledger(lines, dates, windows, deal=deal), dates, "campaign_date")
+        return client_totals(item_totals(sums, "campaign_date", windows), "campaign_date", windows, catalog)
+
+    bases = per_client(fe.history_lines(tables["purchase_lines"], dates[-1]), ALL_KINDS, totals).checkpoint()
     median = fe.median_age(tables["members"])
     stores = []
     for T in dates:
-        base = client_totals(item_totals(sums, T, windows), T, windows, catalog)
+        base = bases.where(F.col("campaign_date") == ntz_literal(T))
         store = assemble_store(tables, T, fe.finish_profile(base, T, windows), median)
         stores.append(store.withColumn("campaign_date", ntz_literal(T)))
     return stores
@@ -295,13 +300,15 @@ def feature_store_from_csv(spark: SparkSession, paths: Mapping[str, str], output
     ``paths`` gives a file or folder for each raw table. ``names`` maps standard
     column names, such as client_id or purchase_sum, to those in the files; store columns
     that come from such a column keep the caller's name. A rerun replaces what ``output`` holds. See
-    :func:`liftwright.sources.read_csv_table` for how fields are read.
+    :func:`liftwright.sources.read_csv_table` for how fields are read. The purchase log is parsed once and kept as Parquet in a new run folder.
     """
     names = names or {}
     columns = [names.get(c, c) for c in FEATURE_STORE_COLUMNS]
     if repeated := {c for c in columns if columns.count(c) > 1}:
         raise ValueError(f"store columns need names of their own, but {sorted(repeated)} would occur twice")
-    store = assemble_store({n: read_csv_table(spark, paths[n], n, names) for n in SCHEMAS})
+    tables = {n: read_csv_table(spark, paths[n], n, names) for n in SCHEMAS}
+    lines = write_parquet(tables["purchase_lines"], new_run_dir(spark, "csv-lines"))
+    store = assemble_store(tables | {"purchase_lines": read_parquet(spark, lines)})
     write_parquet(store.toDF(*columns), output, partition_by=names.get(SPLIT_COL, SPLIT_COL))
     return read_parquet(spark, output, [f"`{c}`" for c in columns])
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from liftwright.operators import features as fe
-from liftwright.operators.ledger import ALL_KINDS, LINE, PRODUCT, RECEIPT, client_totals, item_totals
+from liftwright.operators.ledger import ALL_KINDS, LINE, PRODUCT, RECEIPT, client_totals, item_totals, per_client
 from liftwright.session import new_run_dir
 from liftwright.sources import read_table
 from liftwright.streaming import purchases as sp
@@ -30,9 +30,14 @@ def _start(spark: SparkSession, lines_folder: str, members: DataFrame, output_di
     return sp.run_ledger(lines, [fe.campaign_instant(members)], windows, output_dir, checkpoint_dir, kinds, **trigger)
 
 
-def _clients(spark: SparkSession, output_dir: str, members: DataFrame, windows: Sequence[int], catalog: DataFrame | None = None) -> DataFrame:
+def _clients(spark: SparkSession, output_dir: str, members: DataFrame, windows: Sequence[int], catalog: DataFrame | None = None,
+             kinds: Sequence[int] = ALL_KINDS) -> DataFrame:
     T = fe.campaign_instant(members)
-    return client_totals(item_totals(sp.read_ledger(spark, output_dir), T, windows), T, windows, catalog)
+
+    def totals(rows: DataFrame, deal: Sequence) -> DataFrame:
+        return client_totals(item_totals(rows.repartition(*deal) if deal else rows, T, windows), T, windows, catalog)
+
+    return per_client(sp.read_ledger(spark, output_dir), kinds, totals, item_col="item")
 
 
 def stream_purchase_totals(spark: SparkSession, lines_folder: str, members: DataFrame, output_dir: str, checkpoint_dir: str,
@@ -43,7 +48,7 @@ def stream_purchase_totals(spark: SparkSession, lines_folder: str, members: Data
 
 def purchase_totals_snapshot(spark: SparkSession, output_dir: str, members: DataFrame) -> DataFrame:
     """Totals per client over all lines that a totals stream has read."""
-    return _clients(spark, output_dir, members, ()).select("client_id", *fe.TOTAL_COLUMNS)
+    return _clients(spark, output_dir, members, (), kinds=(LINE,)).select("client_id", *fe.TOTAL_COLUMNS)
 
 
 def stream_recent_windows(spark: SparkSession, lines_folder: str, members: DataFrame, output_dir: str, checkpoint_dir: str,

@@ -19,9 +19,11 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from liftwright.operators.ledger import ALL_KINDS, LEDGER_SCHEMA, ledger, merge_ledgers
+from liftwright.functions import ntz_literal
+from liftwright.operators.ledger import ALL_KINDS, LEDGER_SCHEMA, ledger, merge_ledgers, per_client
 from liftwright.sources.schemas import PURCHASE_LINES
 
 
@@ -83,7 +85,9 @@ def run_ledger(lines: DataFrame, dates: Sequence[dt.datetime], windows: Sequence
     def add(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if not any(first <= batch_id <= last for first, last in _complete_parts(spark, output_dir)):
-            ledger(batch, dates, windows, kinds).write.mode("overwrite").parquet(_path(output_dir, (batch_id, batch_id)))
+            before = batch.where(F.col("transaction_datetime") < ntz_literal(max(dates)))
+            sums = per_client(before, kinds, lambda lines, deal: ledger(lines, dates, windows, kinds, deal=deal))
+            sums.write.mode("overwrite").parquet(_path(output_dir, (batch_id, batch_id)))
         parts = current_parts(spark, output_dir)
         while len(parts) > 1 and parts[-1][1] - parts[-1][0] == parts[-2][1] - parts[-2][0]:
             old = parts[-2:]

@@ -45,6 +45,11 @@ def test_lines_of_a_receipt_meet_before_they_become_items(purchase_plan):
     assert "REPARTITION_BY_COL" in purchase_plan[purchase_plan.index("Generate"):]
 
 
+def test_lines_are_shuffled_once_by_client(purchase_plan):
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", purchase_plan)
+    assert [re.sub(r"#\d+", "", s) for s in shuffles] == ["client_id"]
+
+
 def test_only_receipts_carry_sums_and_exact_times(spark, sf0001):
     T = dt.datetime(2023, 7, 1)
     items = ledger.line_items(read_table(spark, sf0001, "purchase_lines").where("transaction_datetime < '2023-07-01'"), [T], [30])

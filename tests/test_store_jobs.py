@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from liftwright.operators import features as fe
+from liftwright.operators import ledger
 from liftwright.plans import features as pf
+from liftwright.plans import streaming as st
 from liftwright.sources import SCHEMAS, MissingColumnError, read_table
 from oracle import rows_of
 
@@ -25,6 +27,21 @@ def test_each_date_matches_a_store_of_its_own(spark, odd, tables):
         assert rows_of(store.drop("campaign_date")) == rows_of(pf.build_feature_store(spark, odd, T))
 
 
+def test_clients_spread_over_tasks_have_the_same_features(spark, odd, tables, scratch, monkeypatch):
+    members, T = tables["members"], fe.campaign_instant(tables["members"])
+
+    def results(run):
+        st.stream_purchase_features(spark, f"{odd}/{st.PURCHASE_FILES}", members, f"{run}/o", f"{run}/c").awaitTermination()
+        streamed = st.purchase_features_snapshot(spark, f"{run}/o", members, tables["product_catalog"])
+        return [rows_of(df) for df in (fe.purchase_features(tables["purchase_lines"], tables["product_catalog"], T), streamed, *pf.stores_as_of(tables, DATES))]
+
+    together = results(f"{scratch}/together")
+    monkeypatch.setattr(ledger, "CLIENT_LINES", 30)
+    monkeypatch.setattr(ledger, "TASK_LINES", 50)
+    largest = tables["purchase_lines"].where("client_id is not null").groupBy("client_id").count().agg(F.max("count")).first()[0]
+    assert largest > 30 and results(f"{scratch}/spread") == together
+
+
 def test_a_date_without_history_is_an_error(tables):
     with pytest.raises(ValueError, match="2001-01-01"):
         pf.stores_as_of(tables, [DATES[0], dt.datetime(2001, 1, 1)])
