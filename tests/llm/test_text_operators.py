@@ -1,15 +1,17 @@
 """Text operators against the tokenizer library and brute force, on rows made up for the tests."""
 
+import gc
 import json
 import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from liftwright.llm import chat, encode, packing, simhash, suffix_dedup, token_counts, token_files, toxicity
+from liftwright.llm import chat, encode, packing, simhash, suffix_dedup, token_counts, token_files, toxicity, words
 
 VOCABULARY = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 ODD_TEXTS = [None, "", " \n\t", "Hello  World's 123", "a<|endoftext|>b <|startoftext|> <|ENDOFTEXT|>", "é é İ ΑΣ 中文 हिन्दी 👍🏽",
@@ -206,3 +208,17 @@ def test_toxicity_learns_words_that_matter_only_together(spark, docs):
     assert toxicity.score_toxicity(docs, model).count() == 13
     with pytest.raises(ValueError, match="both labels"):
         toxicity.fit_toxicity(table.where(F.col("toxic") == 0))
+
+
+def test_known_words_are_kept_in_arrays_and_forgotten_when_there_are_too_many(library, monkeypatch):
+    with open(VOCABULARY) as f:
+        split = words.splitter(f.read())
+    texts = [" ".join(f"w{i}x{j}" for j in range(50)) + " Ünder <|endoftext|>" for i in range(40)]  # made-up words
+    expected = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+    gc.collect()
+    before = len(gc.get_objects())
+    assert encode.encode_texts(pa.array(texts), split).to_pylist() == expected
+    gc.collect()
+    assert len(gc.get_objects()) - before < 500  # not one for each of 2,000 words
+    monkeypatch.setattr(encode, "KNOWN_WORDS", 120)
+    assert [encode.encode_texts(pa.array([t]), split).to_pylist()[0] for t in texts * 2] == expected * 2
