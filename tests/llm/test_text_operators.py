@@ -215,6 +215,7 @@ def test_known_words_are_kept_in_arrays_and_forgotten_when_there_are_too_many(li
         split = words.splitter(f.read())
     texts = [" ".join(f"w{i}x{j}" for j in range(50)) + " Ünder <|endoftext|>" for i in range(40)]  # made-up words
     expected = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+    encode.encode_texts(pa.array(["first"]), split)  # loads what is loaded only once
     gc.collect()
     before = len(gc.get_objects())
     assert encode.encode_texts(pa.array(texts), split).to_pylist() == expected
