@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from liftwright.operators import profiling as pr
+from liftwright.operators import ranking
 from liftwright.operators.ranking import exact_quantiles, order_statistics
 
 
@@ -73,3 +74,12 @@ def test_duplicates_are_found_by_hashes(spark):
     shuffled = [line for line in overview._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line]
     assert shuffled and all("hashpartitioning(_a" in line for line in shuffled)
     assert tuple(pr.table_overview(df.limit(0), "none").first()) == ("none", 0, 3, 0, 0)
+
+
+def test_exact_quantiles_look_closely_at_few_values(spark, monkeypatch):
+    df = spark.range(100_000).selectExpr("double(id * 7919 % 100003) as x")
+    ((_, low, high), spots), = ranking._sketched_stretches(df, {("x", 49_999), ("x", 50_000)}, {"x": 100_000}).items()
+    assert df.where(df.x.between(low, high)).count() < 3_000 and [at for at, _ in spots] == [49_999, 50_000]
+    right = exact_quantiles(df, ["x"], [0.1, 0.5])
+    monkeypatch.setattr(ranking, "SKETCH_ERROR", -0.1)  # stretches that miss the wanted positions
+    assert exact_quantiles(df, ["x"], [0.1, 0.5], in_memory_limit=0) == right
